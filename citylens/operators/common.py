@@ -1,0 +1,20 @@
+"""Small planning helpers shared by operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Row bound under which a lookup side is broadcast explicitly.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (``limit(max_rows + 1)``).  Above the bound the
+    side is left to the planner, which uses a shuffled join (and AQE may still
+    convert it at run time from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
