@@ -51,13 +51,11 @@ def merge_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, *,
     data_path, log_path = f"{table}/data", f"{table}/deliveries"
     incoming = (deliveries.dropDuplicates(["file_path", "landed_at", "line_no"])
                           .withColumn("bucket", bucket_of("file_path", buckets)))
-    if transform is not None:
-        incoming = transform(incoming)
     touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return
     log = incoming.select("bucket", "file_path", "landed_at")
-    rows = incoming
+    rows = transform(incoming) if transform is not None else incoming
     if _exists(spark, log_path):
         log = log.unionByName(spark.read.parquet(log_path).where(F.col("bucket").isin(touched)))
     if _exists(spark, data_path):

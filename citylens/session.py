@@ -70,3 +70,35 @@ def is_local(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``citylens`` importable in executor Python workers (once per context).
+
+    Jobs with executor-side Python (file copies, named-file reads, writers) need the
+    package on the workers; this zips it into the shared checkpoint folder and adds it
+    with ``addPyFile``, as ``--py-files`` would.  Installing the package on the cluster
+    image makes this a no-op cost.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    folder = scratch_dir(spark, "pyfiles")
+    ensure_local_dir(folder)
+    target = f"{folder}/citylens.zip"
+    with zipfile.ZipFile(local_path(target), "w") as zf:
+        for dirpath, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
