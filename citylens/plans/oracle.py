@@ -1,3 +1,267 @@
-"""DuckDB SQL stating the results of the jobs, over the stored tables as views."""
+"""DuckDB SQL stating the results of the jobs, over the stored tables as views.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement reads the raw tables (``city_lines``, ``region_lines``, ``sample_points``,
+``word_requests``) and re-derives what it needs, so it checks the Spark jobs end to end.
+Keys are the query names of the catalog.
+"""
+
+from __future__ import annotations
+
+#: City records: latest copy of each data line, seven comma-separated fields, strict parsing.
+CITIES = r"""
+cities AS (
+  SELECT file_path, line_no,
+         nullif(p[1], '') AS country, nullif(p[2], '') AS city,
+         nullif(p[3], '') AS accent_city, nullif(p[4], '') AS region,
+         CASE WHEN regexp_full_match(p[5], '-?[0-9]+') THEN TRY_CAST(p[5] AS BIGINT) END AS population,
+         CASE WHEN regexp_full_match(p[6], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+               AND isfinite(TRY_CAST(trim(p[6], E' \t\n\r\f') AS DOUBLE))
+              THEN TRY_CAST(trim(p[6], E' \t\n\r\f') AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(p[7], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+               AND isfinite(TRY_CAST(trim(p[7], E' \t\n\r\f') AS DOUBLE))
+              THEN TRY_CAST(trim(p[7], E' \t\n\r\f') AS DOUBLE) END AS longitude,
+         p[6] AS latitude_text, p[7] AS longitude_text, text
+  FROM (SELECT file_path, line_no, text, string_split(text, ',') AS p
+        FROM (SELECT file_path, line_no,
+                     regexp_replace(arg_max(line, landed_at), '\r$', '') AS text
+              FROM city_lines WHERE line_no > 1 GROUP BY file_path, line_no)))"""
+
+#: Region lookup records, one per line.
+REGIONS = r"""
+regions AS (
+  SELECT file_path, line_no, nullif(p[1], '') AS country, nullif(p[2], '') AS region,
+         nullif(p[3], '') AS region_name
+  FROM (SELECT file_path, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS p
+        FROM region_lines))"""
+
+#: Lookup keyed as the sorted join keys it: upper-cased country, region as written.
+LOOKUP = r"""
+lookup AS (
+  SELECT upper(coalesce(country, '')) AS country_key, coalesce(region, '') AS region_key,
+         min(region_name) AS region_name, count(*) AS lines,
+         count(DISTINCT region_name) AS distinct_names
+  FROM regions GROUP BY ALL)"""
+
+CITY_KEYS = r"""
+city_keys AS (
+  SELECT *, upper(coalesce(country, '')) AS country_key, coalesce(region, '') AS region_key
+  FROM cities)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
+
+def _class10(x: str) -> str:
+    return f"CAST(pow(10, length(CAST({x} AS VARCHAR))) AS BIGINT)"
+
+
+_FRACTIONAL = """
+CAST(trunc(pow(1.5, e + 1)) AS BIGINT)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "parse_city_records": _with(CITIES) + """
+SELECT file_path, line_no, country, city, accent_city, region, population, latitude, longitude
+FROM cities""",
+    "parse_region_records": _with(REGIONS) + "SELECT * FROM regions",
+    "city_quality_counters": _with(CITIES) + """
+SELECT count(city) AS nb_cities, count(*) FILTER (WHERE population >= 1) AS nb_pop,
+       CAST(coalesce(sum(population) FILTER (WHERE population >= 1), 0) AS BIGINT) AS total_pop
+FROM cities""",
+    "clean_cities": _with(CITIES) + """
+SELECT file_path, line_no, city, latitude, longitude, population FROM cities
+WHERE population >= 1 AND longitude IS NOT NULL""",
+    "sorted_clean_cities": _with(CITIES) + """
+SELECT row_number() OVER (ORDER BY coalesce(city, '') || ',' || latitude_text || ',' || longitude_text,
+                                   population, file_path, line_no) AS pos,
+       city, latitude, longitude, population
+FROM cities WHERE population >= 1 AND longitude IS NOT NULL""",
+    "count_named_populated_cities": _with(CITIES) + """
+SELECT count(*) AS n FROM cities
+WHERE city IS NOT NULL AND population IS NOT NULL AND population <> -1""",
+    "valid_city_flags": _with(CITIES) + """
+SELECT file_path, line_no,
+       coalesce(population >= 1 AND longitude IS NOT NULL, false) AS clean,
+       coalesce(population >= 1, false) AS histogram,
+       coalesce(city IS NOT NULL AND population IS NOT NULL AND population <> -1, false) AS stats,
+       coalesce(population >= 0, false) AS decade,
+       coalesce(city IS NOT NULL AND population >= 1 AND longitude IS NOT NULL, false) AS ranking
+FROM cities""",
+    "normalize_join_keys": _with(CITIES, REGIONS) + """
+SELECT 'city' AS side, file_path, line_no, upper(coalesce(country, '')) AS country_key,
+       upper(coalesce(region, '')) AS region_key FROM cities
+UNION ALL
+SELECT 'region', file_path, line_no, upper(coalesce(country, '')), upper(coalesce(region, ''))
+FROM regions""",
+    "duplicate_city_lines": _with(CITIES) + """
+SELECT text AS line, count(*) AS occurrences, count(DISTINCT file_path) AS files
+FROM cities GROUP BY text HAVING count(*) >= 2""",
+    "line_counts_per_file": r"""
+WITH d AS (SELECT DISTINCT file_path, landed_at, line_no, line, written_at FROM city_lines),
+per AS (SELECT file_path, landed_at, count(DISTINCT line_no) AS lines,
+               count(DISTINCT line_no) FILTER (WHERE regexp_full_match(regexp_replace(line, '\r$', ''), ' *')) AS blank_lines,
+               max(written_at) AS written_at
+        FROM d GROUP BY file_path, landed_at)
+SELECT file_path, count(*) AS deliveries, arg_max(lines, landed_at) AS lines,
+       arg_max(lines, landed_at) - 1 AS data_lines, arg_max(blank_lines, landed_at) AS blank_lines,
+       arg_max(written_at, landed_at) AS written_at, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM per GROUP BY file_path""",
+    "validate_city_lines": _with(CITIES) + r"""
+SELECT file_path, line_no,
+  CASE WHEN regexp_full_match(text, '[ ,]*') THEN 'blank'
+       WHEN len(string_split(text, ',')) - 1 < 6 THEN 'short'
+       WHEN len(string_split(text, ',')) - 1 > 6 THEN 'long'
+       WHEN p[5] <> '' AND NOT regexp_full_match(p[5], '-?[0-9]+') THEN 'bad_population'
+       WHEN p[6] = '' OR p[7] = '' OR latitude IS NULL OR longitude IS NULL
+            OR latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180 THEN 'bad_coordinate'
+       WHEN p[2] = '' THEN 'no_city'
+       ELSE 'ok' END AS reason,
+  text AS line
+FROM (SELECT *, string_split(text, ',') AS p FROM cities)""",
+    "top_k_cities": _with(CITIES) + """
+SELECT CAST(row_number() OVER (ORDER BY population DESC, city DESC) AS INTEGER) AS rank, city, population
+FROM (SELECT DISTINCT population, city FROM cities
+      WHERE city IS NOT NULL AND population >= 1 AND longitude IS NOT NULL)
+ORDER BY population DESC, city DESC LIMIT 100""",
+    "top_k_per_country": _with(CITIES) + """
+SELECT country, rank, city, population FROM (
+  SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY population DESC, city DESC) AS INTEGER) AS rank,
+         city, population
+  FROM (SELECT DISTINCT upper(country) AS country, population, city FROM cities
+        WHERE country IS NOT NULL AND city IS NOT NULL AND population >= 1 AND longitude IS NOT NULL))
+WHERE rank <= 10""",
+    "region_lookup_join": _with(CITIES, REGIONS) + """
+SELECT c.file_path, c.line_no, l.region_name, c.city
+FROM cities c JOIN (SELECT coalesce(country, '') AS ck, coalesce(region, '') AS rk,
+                           min(region_name) AS region_name FROM regions GROUP BY ALL) l
+  ON upper(coalesce(c.country, '')) = l.ck AND coalesce(c.region, '') = l.rk""",
+    "region_lookup_left_join": _with(CITIES, REGIONS) + """
+SELECT c.file_path, c.line_no, l.region_name, c.city
+FROM cities c LEFT JOIN (SELECT coalesce(country, '') AS ck, coalesce(region, '') AS rk,
+                                min(region_name) AS region_name FROM regions GROUP BY ALL) l
+  ON upper(coalesce(c.country, '')) = l.ck AND coalesce(c.region, '') = l.rk""",
+    "sorted_region_join": _with(CITIES, REGIONS, LOOKUP, CITY_KEYS) + """
+SELECT c.file_path, c.line_no, l.region_name, c.city
+FROM city_keys c JOIN lookup l USING (country_key, region_key)""",
+    "enrich_cities_with_regions": _with(CITIES, REGIONS) + """
+SELECT c.ck AS country_key, c.rk AS region_key, c.file_path, c.line_no, c.city, c.accent_city,
+       c.population, c.latitude, c.longitude, r.file_path AS region_file,
+       r.line_no AS region_line_no, r.region_name
+FROM (SELECT *, upper(coalesce(country, '')) AS ck, upper(coalesce(region, '')) AS rk FROM cities) c
+JOIN (SELECT *, upper(coalesce(country, '')) AS ck, upper(coalesce(region, '')) AS rk FROM regions) r
+  ON c.ck = r.ck AND c.rk = r.rk
+WHERE c.ck <> '' OR c.rk <> ''""",
+    "unmatched_city_keys": _with(CITIES, REGIONS, LOOKUP, CITY_KEYS) + """
+SELECT country_key AS country, region_key AS region, count(*) AS lines
+FROM city_keys c WHERE NOT EXISTS (SELECT 1 FROM lookup l
+  WHERE l.country_key = c.country_key AND l.region_key = c.region_key)
+GROUP BY ALL""",
+    "unused_region_keys": _with(CITIES, REGIONS, LOOKUP, CITY_KEYS) + """
+SELECT country_key AS country, region_key AS region, region_name, lines
+FROM lookup l WHERE NOT EXISTS (SELECT 1 FROM city_keys c
+  WHERE l.country_key = c.country_key AND l.region_key = c.region_key)""",
+    "duplicate_region_keys": _with(REGIONS, LOOKUP) + """
+SELECT country_key AS country, region_key AS region, lines, distinct_names,
+       region_name AS chosen_name
+FROM lookup WHERE lines >= 2""",
+    "regional_population_report": _with(CITIES, REGIONS, LOOKUP, CITY_KEYS) + """
+SELECT country_key AS country, region_key AS region, any_value(l.region_name) AS region_name,
+       count(*) AS cities, count(*) FILTER (WHERE population >= 1) AS populated,
+       CAST(coalesce(sum(population) FILTER (WHERE population >= 1), 0) AS BIGINT) AS total_population,
+       max(population) FILTER (WHERE population >= 1) AS max_population
+FROM city_keys c JOIN lookup l USING (country_key, region_key) GROUP BY ALL""",
+    "region_top_city": _with(CITIES, REGIONS, LOOKUP, CITY_KEYS) + """
+SELECT country_key AS country, region_key AS region, any_value(l.region_name) AS region_name,
+       arg_max(city, (population, city)) AS city, max(population) AS population
+FROM city_keys c JOIN lookup l USING (country_key, region_key)
+WHERE city IS NOT NULL AND population >= 1 GROUP BY ALL""",
+    "population_summary_stats": _with(CITIES) + """
+SELECT max(population) AS max_pop, min(population) AS min_pop,
+       CAST(sum(population) AS BIGINT) AS sum_pop, count(population) AS count_pop,
+       avg(population) AS mean_pop, var_pop(population) AS var_pop
+FROM cities WHERE city IS NOT NULL AND population IS NOT NULL AND population <> -1""",
+    "population_class_counts": _with(CITIES) + f"""
+SELECT {_class10('population')} AS class, count(*) AS count
+FROM cities WHERE population >= 1 GROUP BY ALL""",
+    "population_class_stats": _with(CITIES) + f"""
+SELECT {_class10('population')} AS class, count(*) AS count,
+       CAST(floor(sum(population) / count(*)) AS BIGINT) AS avg, max(population) AS max,
+       min(population) AS min
+FROM cities WHERE population >= 1 GROUP BY ALL""",
+    "population_class_counts_fractional_step": _with(CITIES) + f"""
+SELECT {_FRACTIONAL} AS class, count(*) AS count FROM (
+  SELECT CASE WHEN pow(1.5, e0) > x THEN e0 - 1 ELSE e0 END AS e FROM (
+    SELECT x, CASE WHEN pow(1.5, g + 1) <= x THEN g + 1 ELSE g END AS e0 FROM (
+      SELECT CAST(population AS DOUBLE) AS x, floor(ln(population) / ln(1.5)) AS g
+      FROM cities WHERE population >= 1)))
+GROUP BY ALL""",
+    "subdecade_histogram": _with(CITIES) + """
+SELECT bin, CASE WHEN bin IS NULL THEN 0 ELSE CAST(trunc(pow(10, bin / 10.0)) AS BIGINT) END AS label,
+       count(*) AS count, min(population) AS min, max(population) AS max, avg(population) AS avg
+FROM (SELECT population, CASE WHEN population >= 1
+             THEN CAST(floor(log10(population) * 10) AS INTEGER) END AS bin
+      FROM cities WHERE population >= 0 AND longitude IS NOT NULL)
+GROUP BY bin""",
+    "decade_histogram": _with(CITIES) + """
+SELECT decade, CASE WHEN decade IS NULL THEN 0.0 ELSE pow(10, decade) END AS label,
+       count(*) AS count, min(population) AS min, max(population) AS max,
+       CAST(sum(population) AS BIGINT) AS sum, avg(population) AS mean, var_pop(population) AS var
+FROM (SELECT population, CASE WHEN population >= 1
+             THEN CAST(length(CAST(population AS VARCHAR)) - 1 AS INTEGER) END AS decade
+      FROM cities WHERE population >= 0)
+GROUP BY decade""",
+    "country_population_summary": _with(CITIES) + """
+SELECT upper(country) AS country, count(*) AS lines,
+       count(*) FILTER (WHERE population >= 1) AS populated,
+       CAST(coalesce(sum(population) FILTER (WHERE population >= 1), 0) AS BIGINT) AS total_population,
+       max(population) FILTER (WHERE population >= 1) AS max_population,
+       count(DISTINCT city) AS distinct_cities
+FROM cities WHERE country IS NOT NULL GROUP BY ALL""",
+    "country_class_histogram": _with(CITIES) + f"""
+SELECT upper(country) AS country, {_class10('population')} AS class, count(*) AS count
+FROM cities WHERE country IS NOT NULL AND population >= 1 GROUP BY ALL""",
+    "disc_counts": """
+SELECT count(*) FILTER (WHERE x * x + y * y < 1) AS inside,
+       count(*) FILTER (WHERE NOT (x * x + y * y < 1)) AS outside
+FROM sample_points""",
+    "pi_estimate": """
+SELECT count(*) AS total, count(*) FILTER (WHERE x * x + y * y <= 1) AS inside,
+       CASE WHEN count(*) > 0 THEN 4.0 * count(*) FILTER (WHERE x * x + y * y <= 1) / count(*) END AS pi
+FROM sample_points""",
+    "disc_counts_per_split": """
+SELECT split, count(*) AS points, count(*) FILTER (WHERE x * x + y * y < 1) AS inside,
+       count(*) FILTER (WHERE x * x + y * y = 1) AS on_edge,
+       4.0 * count(*) FILTER (WHERE x * x + y * y <= 1) / count(*) AS pi
+FROM sample_points GROUP BY split""",
+    "seed_pivots": _with(CITIES) + """
+SELECT CAST(row_number() OVER (ORDER BY x) - 1 AS INTEGER) AS cluster, x AS pivot FROM (
+  SELECT CAST(population AS DOUBLE) AS x FROM cities WHERE population IS NOT NULL
+  GROUP BY x ORDER BY min((file_path, line_no)) LIMIT 5)""",
+}
+
+#: Seeds and one assignment round, shared by the clustering statements.
+_SEEDED = _with(CITIES) + """,
+seeds AS (SELECT list(x ORDER BY x) AS p FROM (
+  SELECT CAST(population AS DOUBLE) AS x FROM cities WHERE population IS NOT NULL
+  GROUP BY x ORDER BY min((file_path, line_no)) LIMIT 5)),
+assigned AS (
+  SELECT file_path, line_no, population, CAST(population AS DOUBLE) AS x,
+         CAST(list_min(list_transform(range(1, 6), lambda i: {'d': abs(population - p[i]), 'c': i - 1})).c AS INTEGER) AS cluster
+  FROM cities, seeds WHERE population IS NOT NULL)
+"""
+
+ORACLE_SQL["assign_nearest_pivot"] = _SEEDED + "SELECT file_path, line_no, population, cluster FROM assigned"
+ORACLE_SQL["update_pivots"] = _SEEDED + """
+SELECT cluster, count(*) AS size, any_value(m) AS mean, arg_min(x, (abs(x - m), x)) AS pivot
+FROM (SELECT *, avg(x) OVER (PARTITION BY cluster) AS m FROM assigned) GROUP BY cluster"""
+
+# Streaming jobs converge to the batch results.
+ORACLE_SQL["stream_quality_counters"] = ORACLE_SQL["city_quality_counters"]
+ORACLE_SQL["stream_population_class_stats"] = ORACLE_SQL["population_class_stats"]
+ORACLE_SQL["stream_top_k_cities"] = ORACLE_SQL["top_k_cities"]
+ORACLE_SQL["stream_clean_cities"] = ORACLE_SQL["clean_cities"]
+ORACLE_SQL["stream_region_enrichment"] = ORACLE_SQL["enrich_cities_with_regions"]
+ORACLE_SQL["stream_ingest_city_files"] = ORACLE_SQL["parse_city_records"]
+ORACLE_SQL["stream_disc_counts"] = ORACLE_SQL["pi_estimate"]
+ORACLE_SQL["write_delimited_output"] = ORACLE_SQL["sorted_clean_cities"]
