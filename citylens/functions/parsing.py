@@ -19,7 +19,8 @@ DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+
 
 def strip_one_cr(line: Column) -> Column:
     """Remove a single trailing carriage return (files with CRLF breaks)."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith(F.lit("\r")),
+                  line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -45,8 +46,17 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
 
 
+#: Characters a decimal number may consist of (digits, sign, point, exponent, spaces).
+DECIMAL_CHARS = "0123456789+-.eE \t\n\r\f\u000b"
+
+
 def parse_finite_double(text: Column) -> Column:
-    """Decimal number (spaces and exponent allowed); NaN, infinities and junk give NULL."""
-    core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    value = F.when(core != "", core.try_cast("double"))
+    """Decimal number (spaces and exponent allowed); NaN, infinities and junk give NULL.
+
+    Text made only of decimal characters is cast; anything else (names such as NaN or
+    Infinity, type suffixes, hex) is rejected up front by a character filter, which is
+    cheaper than a regular expression.  Malformed arrangements fail the cast.
+    """
+    plain = F.length(F.translate(text, DECIMAL_CHARS, "")) == 0
+    value = F.when(plain, F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

@@ -123,13 +123,13 @@ def _round(points: DataFrame, pivots: list[float]) -> tuple[list[float], list[in
     assigned = points.selectExpr("x", "w", f"{nearest_cluster_sql('x', pivots)} AS c")
     sums = assigned.selectExpr(
         *[f"sum(CASE WHEN c = {i} THEN x * w END) AS s{i}" for i in range(k)],
-        *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).first()
+        *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
     sizes = [int(sums[f"n{i}"] or 0) for i in range(k)]
     means = [sums[f"s{i}"] / sizes[i] if sizes[i] else pivots[i] for i in range(k)]
     near = assigned.selectExpr("x", "c", f"abs(x - element_at({_array_sql(means)}, c + 1)) AS d")
     best = near.selectExpr(
         *[f"min(CASE WHEN c = {i} THEN named_struct('d', d, 'v', x) END) AS b{i}"
-          for i in range(k)]).first()
+          for i in range(k)]).collect()[0]
     new = [best[f"b{i}"]["v"] if best[f"b{i}"] is not None else pivots[i] for i in range(k)]
     return new, sizes
 
@@ -242,7 +242,7 @@ def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
                 log.save(done, pivots, sizes, sized_for, converged)
         if sized_for != pivots or len(sizes) != k:
             row = points.selectExpr(f"{nearest_cluster_sql('x', pivots)} AS c", "w").selectExpr(
-                *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).first()
+                *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
             sizes = [int(row[f"n{i}"] or 0) for i in range(k)]
     finally:
         points.unpersist()
@@ -269,3 +269,62 @@ def cluster_profiles(labelled: DataFrame, pivots: list[float], x: str = "populat
                     .agg(F.count(F.lit(1)).alias("size"), F.min(x).alias("min_pop"),
                          F.max(x).alias("max_pop"), F.avg(F.col(x).cast("double")).alias("mean_pop"))
                     .select("cluster", pv.alias("pivot"), "size", "min_pop", "max_pop", "mean_pop"))
+
+
+def input_fingerprint(path: str) -> str:
+    """Digest of the names, sizes and modification times of the files under ``path``."""
+    import hashlib
+
+    from pyarrow import fs as pafs
+
+    from citylens.sources import filesystem
+
+    fs, p = filesystem.open_fs(path)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.Directory:
+        infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+    else:
+        infos = [info]
+    parts = sorted(f"{i.path}|{i.size}|{i.mtime_ns}" for i in infos if i.type == pafs.FileType.File)
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
+class ModelStore:
+    """Published clustering results, keyed by job name, parameters and input fingerprint.
+
+    A fit job publishes its final pivots; jobs that only apply a model (labelling,
+    profiles) load the published model for the same input instead of re-fitting.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def _path(self, name: str, key: str) -> str:
+        import hashlib
+
+        return f"{self.folder}/{name}-{hashlib.sha1(key.encode()).hexdigest()[:20]}.json"
+
+    def publish(self, name: str, key: str, fingerprint: str, result: Fit) -> None:
+        from citylens.sources import filesystem
+
+        fs, path = filesystem.open_fs(self._path(name, key))
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        doc = {"fingerprint": fingerprint, "pivots": result.pivots, "sizes": result.sizes,
+               "rounds": result.rounds, "converged": result.converged}
+        with fs.open_output_stream(path + ".tmp") as out:
+            out.write(json.dumps(doc).encode())
+        fs.move(path + ".tmp", path)
+
+    def load(self, name: str, key: str, fingerprint: str) -> Fit | None:
+        from pyarrow import fs as pafs
+
+        from citylens.sources import filesystem
+
+        fs, path = filesystem.open_fs(self._path(name, key))
+        if fs.get_file_info(path).type != pafs.FileType.File:
+            return None
+        with fs.open_input_stream(path) as fin:
+            doc = json.loads(fin.read().decode())
+        if doc.get("fingerprint") != fingerprint:
+            return None
+        return Fit(doc["pivots"], doc["sizes"], doc["rounds"], doc["converged"])

@@ -9,6 +9,8 @@ read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from citylens.operators import cluster, joins, lines, points, quality, ranking, stats, words
 from citylens.operators.partitions import rebalance_report
 from citylens.plans.outputs import read_delimited, write_delimited
-from citylens.session import scratch_dir
+from citylens.session import checkpoint_root, scratch_dir
 from citylens.sources.city_lines import CITY_RECORD_SCHEMA, parse_city_records
 from citylens.sources.regions import parse_region_records
 from citylens.sources.tables import load_table
@@ -334,6 +336,30 @@ def update_pivots(spark, data_dir, k: int = K_CLUSTERS):
     return cluster.update_stats(assigned, "x").select("cluster", "size", "mean", "pivot")
 
 
+def _models(spark: SparkSession) -> cluster.ModelStore:
+    return cluster.ModelStore(f"{checkpoint_root(spark)}/citylens/models")
+
+
+def _model_key(data_dir: str, k: int) -> tuple[str, str]:
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    fingerprint = cluster.input_fingerprint(f"{data_dir.rstrip('/')}/city_lines.parquet")
+    return f"{where}|k={k}", fingerprint
+
+
+def _fit_or_load(spark, data_dir, name, k, fit_fn, refit: bool) -> cluster.Fit:
+    """A fresh fit published for later jobs, or (unless ``refit``) the published model for
+    this exact input when there is one."""
+    key, fingerprint = _model_key(data_dir, k)
+    store = _models(spark)
+    if not refit:
+        found = store.load(name, key, fingerprint)
+        if found is not None:
+            return found
+    result = fit_fn()
+    store.publish(name, key, fingerprint, result)
+    return result
+
+
 def fit_population(spark, data_dir, k: int = K_CLUSTERS, log_dir: str | None = None,
                    stop_after: int | None = None) -> cluster.Fit:
     recs = cities(spark, data_dir)
@@ -342,14 +368,23 @@ def fit_population(spark, data_dir, k: int = K_CLUSTERS, log_dir: str | None = N
                        log=log, stop_after=stop_after)
 
 
+def population_model(spark, data_dir, k: int = K_CLUSTERS, refit: bool = False) -> cluster.Fit:
+    """Fit (or, unless ``refit``, load the published) one-dimensional population model."""
+    def fit_fn():
+        return fit_population(spark, data_dir, k)
+
+    return _fit_or_load(spark, data_dir, "kmeans_1d", k, fit_fn, refit)
+
+
 def kmeans_1d_fit(spark, data_dir, k: int = K_CLUSTERS):
-    """Medoid clustering of population to convergence; pivots of every round are saved."""
-    return cluster.fit_frame(spark, fit_population(spark, data_dir, k))
+    """Medoid clustering of population to convergence; pivots of every round are saved and
+    the final model is published for the labelling jobs."""
+    return cluster.fit_frame(spark, population_model(spark, data_dir, k, refit=True))
 
 
 def kmeans_1d_labels(spark, data_dir, k: int = K_CLUSTERS):
     """Records with a population and their final cluster, also written as text lines."""
-    result = fit_population(spark, data_dir, k)
+    result = population_model(spark, data_dir, k)
     recs = cities(spark, data_dir)
     labelled = cluster.label(recs, _population(recs), result.pivots, keep_missing=False).select(
         "file_path", "line_no", "population", "cluster")
@@ -363,20 +398,25 @@ def kmeans_1d_labels(spark, data_dir, k: int = K_CLUSTERS):
 
 
 def cluster_profiles(spark, data_dir, k: int = K_CLUSTERS):
-    result = fit_population(spark, data_dir, k)
+    """Pivot, size, population range and mean of each cluster of the published model."""
+    result = population_model(spark, data_dir, k)
     recs = cities(spark, data_dir)
     labelled = cluster.label(recs, _population(recs), result.pivots, keep_missing=False)
     return cluster.cluster_profiles(labelled, result.pivots)
 
 
-def fit_sum(spark, data_dir, k: int = K_CLUSTERS) -> cluster.Fit:
-    recs = cities(spark, data_dir)
-    return cluster.fit(recs, _sum_x(), k, FILE_ORDER, tol=0.1, max_rounds=100)
+def fit_sum(spark, data_dir, k: int = K_CLUSTERS, refit: bool = False) -> cluster.Fit:
+    """Fit (or, unless ``refit``, load the published) summed-value model."""
+    def fit_fn():
+        recs = cities(spark, data_dir)
+        return cluster.fit(recs, _sum_x(), k, FILE_ORDER, tol=0.1, max_rounds=100)
+
+    return _fit_or_load(spark, data_dir, "kmeans_sum", k, fit_fn, refit)
 
 
 def kmeans_sum_fit(spark, data_dir, k: int = K_CLUSTERS):
     """Medoid clustering of population + latitude + longitude, tolerance 0.1."""
-    return cluster.fit_frame(spark, fit_sum(spark, data_dir, k))
+    return cluster.fit_frame(spark, fit_sum(spark, data_dir, k, refit=True))
 
 
 def kmeans_sum_labels(spark, data_dir, k: int = K_CLUSTERS):
