@@ -30,3 +30,25 @@ def disc_counts_per_split(points: DataFrame) -> DataFrame:
                                       F.count_if(_r2() == 1).alias("on_edge"))
     pi = F.try_divide((F.col("inside") + F.col("on_edge")) * F.lit(4.0), F.col("points"))
     return agg.select("split", "points", "inside", "on_edge", pi.alias("pi"))
+
+
+def random_points(spark, splits: int, points_per_split: int, seed: int) -> DataFrame:
+    """A table of ``splits * points_per_split`` points uniform on [0, 1)^2.
+
+    Columns: point_id, split, seq (1-based within the split), x, y.  Each coordinate is
+    drawn from a hash of (seed, axis, point_id), so the table is the same on any
+    partitioning and any cluster size.
+    """
+    from citylens.functions.hashing import uniform_double
+
+    if splits <= 0 or points_per_split <= 0:
+        raise ValueError("splits and points_per_split must be positive")
+    ids = spark.range(0, splits * points_per_split, 1, numPartitions=splits)
+    pid = F.col("id")
+    return ids.select(
+        pid.alias("point_id"),
+        (pid / F.lit(points_per_split)).cast("int").alias("split"),
+        (F.pmod(pid, F.lit(points_per_split)) + 1).cast("int").alias("seq"),
+        uniform_double(F.lit(seed), F.lit("x"), pid).alias("x"),
+        uniform_double(F.lit(seed), F.lit("y"), pid).alias("y"),
+    )

@@ -9,7 +9,7 @@ Latitude,Longitude``; the others hold the seven fields by position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,14 +46,15 @@ CITY_RECORD_COLUMNS = ["file_path", "line_no"] + CITY_FIELDS
 def latest_lines(city_lines: DataFrame, *, skip_header: bool = True) -> DataFrame:
     """One row per ``(file_path, line_no)``: the copy with the latest ``landed_at``.
 
-    A single aggregation keyed by the line position; partial aggregation removes
-    repeated copies before the shuffle, and no key can be hot (a key is one line).
+    Planned as a shuffle on the line position with a per-key limit of one row (Spark
+    applies the limit on both sides of the shuffle).  A key is one line, so no key can
+    be hot; copies landed at the same time are identical, so any of them will do.
     """
     src = city_lines.where(F.col("line_no") > 1) if skip_header else city_lines
-    latest = F.max_by(F.struct("line", "written_at", "landed_at"), F.col("landed_at"))
-    return (src.groupBy("file_path", "line_no")
-               .agg(latest.alias("_r"))
-               .select("file_path", "line_no", "_r.line", "_r.written_at", "_r.landed_at"))
+    newest = Window.partitionBy("file_path", "line_no").orderBy(F.col("landed_at").desc())
+    return (src.select("file_path", "line_no", "line", "written_at", "landed_at")
+               .withColumn("_r", F.row_number().over(newest))
+               .where(F.col("_r") == 1).drop("_r"))
 
 
 def data_line_text(line: Column | None = None) -> Column:
@@ -96,3 +97,14 @@ def parse_city_records(city_lines: DataFrame, *, raw_coordinates: bool = False,
     optional minus sign and digits; coordinates must be finite decimal numbers.
     """
     return parse_fields(latest_lines(city_lines), keep=keep, raw_coordinates=raw_coordinates)
+
+
+def read_city_files(spark, folder: str, *, name_glob: str | None = None) -> DataFrame:
+    """City records straight from delivered text files under ``folder`` (any depth).
+
+    Line 1 of every file is the header and is skipped; positions come from the scan.
+    """
+    from citylens.sources.text_files import read_lines
+
+    lines = read_lines(spark, folder, name_glob=name_glob).where(F.col("line_no") > 1)
+    return parse_fields(lines)

@@ -29,3 +29,10 @@ def parse_region_records(region_lines: DataFrame) -> DataFrame:
         blank_to_null(field(fields, 1)).alias("region"),
         blank_to_null(field(fields, 2)).alias("region_name"),
     )
+
+
+def read_region_files(spark, folder: str, *, name_glob: str | None = None) -> DataFrame:
+    """Region lookup records straight from headerless text files under ``folder``."""
+    from citylens.sources.text_files import read_lines
+
+    return parse_region_records(read_lines(spark, folder, name_glob=name_glob))
