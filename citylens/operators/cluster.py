@@ -135,7 +135,7 @@ def _round(points: DataFrame, pivots: list[float]) -> tuple[list[float], list[in
 
 
 #: Distinct values per partition of the persisted table the rounds scan.
-ROWS_PER_PARTITION = 2_000_000
+ROWS_PER_PARTITION = 20_000
 
 
 def reduce_values(df: DataFrame, x: Column) -> DataFrame:
@@ -147,15 +147,18 @@ def reduce_values(df: DataFrame, x: Column) -> DataFrame:
 def persisted_values(df: DataFrame, x: Column) -> DataFrame:
     """The reduced table, persisted with a partition count sized to its row count.
 
-    Each round runs two jobs over it; a small table in one partition makes them
-    single-stage jobs, a large one keeps a partition per ``ROWS_PER_PARTITION`` values.
+    Each round runs two jobs over it.  About ``ROWS_PER_PARTITION`` values per partition
+    keeps a round's tasks short, capped at twice the default parallelism so that a huge
+    table is spread over every core without flooding the scheduler with tiny tasks.
     """
     reduced = reduce_values(df, x).persist()
     n = reduced.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if parts >= reduced.rdd.getNumPartitions():
+    cap = max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    parts = min(cap, max(1, -(-n // ROWS_PER_PARTITION)))
+    current = reduced.rdd.getNumPartitions()
+    if parts == current:
         return reduced
-    sized = reduced.coalesce(parts).persist()
+    sized = (reduced.coalesce(parts) if parts < current else reduced.repartition(parts)).persist()
     sized.count()
     reduced.unpersist()
     return sized

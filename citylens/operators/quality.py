@@ -74,16 +74,16 @@ def count_named_populated(cities: DataFrame) -> DataFrame:
     return filter_valid(cities, "stats").agg(F.count(F.lit(1)).alias("n"))
 
 
-def line_reason(text: Column) -> Column:
-    """First failed check of a data line against the seven-field layout, or 'ok'."""
-    fields = split_fields(text)
+def line_reason(text: Column, fields: Column, lat: Column, lon: Column) -> Column:
+    """First failed check of a data line against the seven-field layout, or 'ok'.
+
+    ``fields`` is the split line and ``lat``/``lon`` the parsed coordinates, computed
+    beforehand so that no branch of the decision repeats them.
+    """
     commas = F.size(fields) - 1
     pop_text = field(fields, 4)
-    lat_text, lon_text = field(fields, 5), field(fields, 6)
-    lat, lon = parse_finite_double(lat_text), parse_finite_double(lon_text)
     bad_coord = (
-        F.coalesce(lat_text, F.lit("")).eqNullSafe("") | F.coalesce(lon_text, F.lit("")).eqNullSafe("")
-        | lat.isNull() | lon.isNull()
+        (field(fields, 5) == "") | (field(fields, 6) == "") | lat.isNull() | lon.isNull()
         | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180)
     )
     return (F.when(text.rlike(r"^[ ,]*\z"), "blank")
@@ -97,8 +97,12 @@ def line_reason(text: Column) -> Column:
 
 def validate_lines(data_lines: DataFrame) -> DataFrame:
     """Reason per data line (``file_path, line_no, line`` with the CR already removed)."""
-    return data_lines.select("file_path", "line_no", line_reason(F.col("line")).alias("reason"),
-                             "line")
+    split = data_lines.select("file_path", "line_no", "line", split_fields(F.col("line")).alias("_f"))
+    parsed = split.select("*", parse_finite_double(field(F.col("_f"), 5)).alias("_lat"),
+                          parse_finite_double(field(F.col("_f"), 6)).alias("_lon"))
+    return parsed.select("file_path", "line_no",
+                         line_reason(F.col("line"), F.col("_f"), F.col("_lat"), F.col("_lon"))
+                         .alias("reason"), "line")
 
 
 __all__ = ["rule", "PRESETS", "valid_city_flags", "filter_valid", "quality_counters",

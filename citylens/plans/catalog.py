@@ -55,20 +55,28 @@ def city_quality_counters(spark, data_dir):
 
 
 def clean_cities_run(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, dict]:
-    """Write kept records as ``city,latitude,longitude<TAB>population`` text lines (original
-    coordinate texts) and return the kept rows and the quality counters of the same run,
-    collected while writing."""
+    """The cleaning job in one pass over the input.
+
+    Kept records are stored once as Parquet (``out/rows``) while the quality counters
+    are collected from the same scan; the text output ``city,latitude,longitude<TAB>
+    population`` (original coordinate texts) is derived from the stored rows, and the
+    counters are saved beside it.  Returns the stored rows and the counters.
+    """
     recs = cities(spark, data_dir, raw_coordinates=True)
     obs = Observation("quality_counters")
     observed = recs.observe(obs, *quality.quality_counter_columns())
-    kept = quality.filter_valid(observed, "clean")
-    key = F.concat_ws(",", F.coalesce("city", F.lit("")), "latitude_text", "longitude_text")
-    kept.select(F.concat_ws("\t", key, F.col("population").cast("string")).alias("value")) \
-        .write.text(out)
+    kept = quality.filter_valid(observed, "clean").select(
+        "file_path", "line_no", "city", "latitude", "longitude", "population",
+        "latitude_text", "longitude_text")
+    kept.write.parquet(f"{out}/rows")
     counters = obs.get
+    stored = spark.read.parquet(f"{out}/rows")
+    key = F.concat_ws(",", F.coalesce("city", F.lit("")), "latitude_text", "longitude_text")
+    stored.select(F.concat_ws("\t", key, F.col("population").cast("string")).alias("value")) \
+          .write.text(f"{out}/text")
     spark.createDataFrame([counters], "nb_cities bigint, nb_pop bigint, total_pop bigint") \
-         .coalesce(1).write.json(out + "_counters")
-    return quality.clean_cities(recs), counters
+         .coalesce(1).write.json(f"{out}/counters")
+    return stored.drop("latitude_text", "longitude_text"), counters
 
 
 def clean_cities(spark, data_dir):
@@ -119,15 +127,26 @@ def count_named_populated_cities(spark, data_dir):
     return quality.count_named_populated(cities(spark, data_dir))
 
 
+REASONS = ["blank", "short", "long", "bad_population", "bad_coordinate", "no_city", "ok"]
+
+
 def validate_city_lines(spark, data_dir):
-    """Reason per data line; non-ok lines go to a quarantine table, counts per reason to a report."""
+    """Reason per data line, in one pass.
+
+    Lines are stored partitioned by a ``quarantined`` flag, so ``out/lines/quarantined=true``
+    is the quarantine table of lines whose reason is not 'ok'; the per-reason counts are
+    observed during the same write and saved to ``out/reasons``.
+    """
     out = scratch_dir(spark, "validate_city_lines")
     checked = quality.validate_lines(lines.data_lines(load_table(spark, data_dir, "city_lines")))
-    checked.write.parquet(f"{out}/checked")
-    result = spark.read.parquet(f"{out}/checked")
-    result.where(F.col("reason") != "ok").write.parquet(f"{out}/quarantine")
-    result.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{out}/reasons")
-    return result
+    obs = Observation("reasons")
+    counted = checked.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    (counted.withColumn("quarantined", F.col("reason") != "ok")
+            .write.partitionBy("quarantined").parquet(f"{out}/lines"))
+    reasons = obs.get
+    spark.createDataFrame([(r, int(reasons[r])) for r in REASONS], "reason string, lines bigint") \
+         .coalesce(1).write.json(f"{out}/reasons")
+    return spark.read.parquet(f"{out}/lines").select("file_path", "line_no", "reason", "line")
 
 
 def convert_city_text_to_table(spark, data_dir):

@@ -70,8 +70,10 @@ def parse_fields(lines: DataFrame, *, keep: list[str] | None = None,
     With ``raw_coordinates`` the untouched latitude and longitude field texts are kept as
     ``latitude_text`` and ``longitude_text`` (used for text sort keys and text output).
     """
-    fields = split_fields(data_line_text())
-    text = [field(fields, i) for i in range(7)]
+    keep = keep or []
+    split = lines.select("file_path", "line_no", *keep,
+                         split_fields(data_line_text()).alias("_fields"))
+    text = [field(F.col("_fields"), i) for i in range(7)]
     cols = [
         F.col("file_path"), F.col("line_no"),
         blank_to_null(text[0]).alias("country"),
@@ -84,8 +86,8 @@ def parse_fields(lines: DataFrame, *, keep: list[str] | None = None,
     ]
     if raw_coordinates:
         cols += [text[5].alias("latitude_text"), text[6].alias("longitude_text")]
-    cols += [F.col(c) for c in (keep or [])]
-    return lines.select(*cols)
+    cols += [F.col(c) for c in keep]
+    return split.select(*cols)
 
 
 def parse_city_records(city_lines: DataFrame, *, raw_coordinates: bool = False,
