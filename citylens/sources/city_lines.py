@@ -63,16 +63,17 @@ def data_line_text(line: Column | None = None) -> Column:
 
 
 def parse_fields(lines: DataFrame, *, keep: list[str] | None = None,
-                 raw_coordinates: bool = False) -> DataFrame:
+                 raw_coordinates: bool = False, strip_cr: bool = True) -> DataFrame:
     """Parse the seven positional fields of every row of ``lines``.
 
     ``keep`` names extra input columns to carry through (e.g. ``landed_at``).
     With ``raw_coordinates`` the untouched latitude and longitude field texts are kept as
     ``latitude_text`` and ``longitude_text`` (used for text sort keys and text output).
+    ``strip_cr=False`` is for lines whose break was already removed by a text scan.
     """
     keep = keep or []
-    split = lines.select("file_path", "line_no", *keep,
-                         split_fields(data_line_text()).alias("_fields"))
+    text_col = data_line_text() if strip_cr else F.col("line")
+    split = lines.select("file_path", "line_no", *keep, split_fields(text_col).alias("_fields"))
     text = [field(F.col("_fields"), i) for i in range(7)]
     cols = [
         F.col("file_path"), F.col("line_no"),
@@ -109,4 +110,4 @@ def read_city_files(spark, folder: str, *, name_glob: str | None = None) -> Data
     from citylens.sources.text_files import read_lines
 
     lines = read_lines(spark, folder, name_glob=name_glob).where(F.col("line_no") > 1)
-    return parse_fields(lines)
+    return parse_fields(lines, strip_cr=False)

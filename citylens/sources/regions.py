@@ -15,14 +15,14 @@ REGION_LINES_SCHEMA = T.StructType([
 ])
 
 
-def parse_region_records(region_lines: DataFrame) -> DataFrame:
+def parse_region_records(region_lines: DataFrame, *, strip_cr: bool = True) -> DataFrame:
     """One row per lookup line: file_path, line_no, country, region, region_name.
 
     No header, no quoting: a name containing a comma keeps only its text before that
     comma.  Empty fields are NULL; case and trailing spaces are kept; repeated lines and
     repeated keys all stay.
     """
-    fields = split_fields(strip_one_cr(F.col("line")))
+    fields = split_fields(strip_one_cr(F.col("line")) if strip_cr else F.col("line"))
     return region_lines.select(
         "file_path", "line_no",
         blank_to_null(field(fields, 0)).alias("country"),
@@ -35,4 +35,4 @@ def read_region_files(spark, folder: str, *, name_glob: str | None = None) -> Da
     """Region lookup records straight from headerless text files under ``folder``."""
     from citylens.sources.text_files import read_lines
 
-    return parse_region_records(read_lines(spark, folder, name_glob=name_glob))
+    return parse_region_records(read_lines(spark, folder, name_glob=name_glob), strip_cr=False)
