@@ -83,3 +83,12 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     # One row per partition: a proven bound, so the broadcast is safe.
     placed = ordered.join(F.broadcast(offsets), "_pid")
     return placed.withColumn(name, F.col("_mid") + F.col("_shift") + 1).drop("_pid", "_mid", "_shift")
+
+
+def sort_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Total order of a result as data: ``df`` with its 1-based position in ``order``.
+
+    Include a unique key in ``order`` for a deterministic position.  Writing the result
+    ordered by ``name`` gives globally sorted part files without a single reducer.
+    """
+    return with_global_position(df, order, name)

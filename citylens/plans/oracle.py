@@ -265,3 +265,55 @@ ORACLE_SQL["stream_region_enrichment"] = ORACLE_SQL["enrich_cities_with_regions"
 ORACLE_SQL["stream_ingest_city_files"] = ORACLE_SQL["parse_city_records"]
 ORACLE_SQL["stream_disc_counts"] = ORACLE_SQL["pi_estimate"]
 ORACLE_SQL["write_delimited_output"] = ORACLE_SQL["sorted_clean_cities"]
+
+
+def _fit_sql(value: str, where: str, tol: float) -> str:
+    """Recursive medoid clustering (k = 5) over ``value``: one row per round until no pivot
+    moves more than ``tol`` or 100 rounds; ``final`` holds the last pivots."""
+    return "WITH RECURSIVE " + CITIES + f""",
+v AS MATERIALIZED (SELECT file_path, line_no, {value} AS x FROM cities WHERE {where}),
+it(n, p, done) AS (
+  SELECT 0, list(x ORDER BY x), false
+  FROM (SELECT x FROM v GROUP BY x ORDER BY min((file_path, line_no)) LIMIT 5)
+  UNION ALL
+  SELECT n + 1, np, list_max(list_transform(range(1, 6), lambda i: abs(np[i] - p[i]))) <= {tol}
+  FROM (SELECT n, p, list(y ORDER BY y) AS np
+        FROM (SELECT n, p, arg_min(x, (abs(x - m), x)) AS y
+              FROM (SELECT *, avg(x) OVER (PARTITION BY c) AS m
+                    FROM (SELECT n, p, x,
+                                 list_min(list_transform(range(1, 6), lambda i: {{'d': abs(x - p[i]), 'c': i}})).c AS c
+                          FROM it, v WHERE NOT done AND n < 100))
+              GROUP BY n, p, c)
+        GROUP BY n, p)),
+final AS (SELECT n, p, done FROM it ORDER BY n DESC LIMIT 1),
+labelled AS (
+  SELECT v.file_path, v.line_no, v.x,
+         CAST(list_min(list_transform(range(1, 6), lambda i: {{'d': abs(v.x - p[i]), 'c': i - 1}})).c AS INTEGER) AS cluster
+  FROM v, final)
+"""
+
+
+_POP_FIT = _fit_sql("CAST(population AS DOUBLE)", "population IS NOT NULL", 0.0)
+_SUM_FIT = _fit_sql("CAST(population AS DOUBLE) + latitude + longitude",
+                    "population IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL", 0.1)
+
+_FIT_ROWS = """
+SELECT CAST(i - 1 AS INTEGER) AS cluster, p[i] AS pivot,
+       (SELECT count(*) FROM labelled l WHERE l.cluster = i - 1) AS size,
+       CAST(n AS INTEGER) AS rounds, done AS converged
+FROM final, range(1, 6) t(i)"""
+
+ORACLE_SQL["kmeans_1d_fit"] = _POP_FIT + _FIT_ROWS
+ORACLE_SQL["kmeans_sum_fit"] = _SUM_FIT + _FIT_ROWS
+ORACLE_SQL["kmeans_1d_labels"] = _POP_FIT + """
+SELECT l.file_path, l.line_no, c.population, l.cluster
+FROM labelled l JOIN cities c USING (file_path, line_no)"""
+ORACLE_SQL["kmeans_sum_labels"] = _SUM_FIT + """
+SELECT c.file_path, c.line_no, l.x, l.cluster
+FROM cities c LEFT JOIN labelled l USING (file_path, line_no)"""
+ORACLE_SQL["cluster_profiles"] = _POP_FIT + """
+SELECT l.cluster, any_value(final.p[l.cluster + 1]) AS pivot, count(*) AS size,
+       min(c.population) AS min_pop, max(c.population) AS max_pop, avg(c.population) AS mean_pop
+FROM labelled l JOIN cities c USING (file_path, line_no), final
+GROUP BY l.cluster"""
+ORACLE_SQL["kmeans_resume_from_pivots"] = ORACLE_SQL["kmeans_1d_fit"]
