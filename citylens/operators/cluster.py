@@ -275,21 +275,10 @@ def cluster_profiles(labelled: DataFrame, pivots: list[float], x: str = "populat
 
 
 def input_fingerprint(path: str) -> str:
-    """Digest of the names, sizes and modification times of the files under ``path``."""
-    import hashlib
-
-    from pyarrow import fs as pafs
-
+    """Digest of the files under ``path`` (names, sizes, modification times)."""
     from citylens.sources import filesystem
 
-    fs, p = filesystem.open_fs(path)
-    info = fs.get_file_info(p)
-    if info.type == pafs.FileType.Directory:
-        infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
-    else:
-        infos = [info]
-    parts = sorted(f"{i.path}|{i.size}|{i.mtime_ns}" for i in infos if i.type == pafs.FileType.File)
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+    return filesystem.fingerprint(path)
 
 
 class ModelStore:

@@ -19,16 +19,18 @@ from citylens.operators import cluster, joins, lines, points, quality, ranking,
 from citylens.operators.partitions import rebalance_report
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.session import checkpoint_root, scratch_dir
-from citylens.sources.city_lines import CITY_RECORD_SCHEMA, parse_city_records
+from citylens.sources.city_lines import CITY_RECORD_SCHEMA
 from citylens.sources.regions import parse_region_records
 from citylens.sources.tables import load_table
+from citylens.sources.typed_store import stored_cities, stored_data_lines
 
 K_CLUSTERS = 5
 FILE_ORDER = ["file_path", "line_no"]
 
 
-def cities(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return parse_city_records(load_table(spark, data_dir, "city_lines"), **kw)
+def cities(spark: SparkSession, data_dir: str, raw_coordinates: bool = False) -> DataFrame:
+    """City records of ``data_dir`` from the typed table (parsed once per input)."""
+    return stored_cities(spark, data_dir, raw_coordinates=raw_coordinates)
 
 
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +140,7 @@ def validate_city_lines(spark, data_dir):
     observed during the same write and saved to ``out/reasons``.
     """
     out = scratch_dir(spark, "validate_city_lines")
-    checked = quality.validate_lines(lines.data_lines(load_table(spark, data_dir, "city_lines")))
+    checked = quality.validate_lines(stored_data_lines(spark, data_dir))
     obs = Observation("reasons")
     counted = checked.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
     (counted.withColumn("quarantined", F.col("reason") != "ok")
@@ -166,7 +168,7 @@ def convert_city_text_to_table(spark, data_dir):
 
 def duplicate_city_lines(spark, data_dir):
     """Data line texts occurring on two or more lines, with occurrence and file counts."""
-    return lines.duplicate_lines(lines.data_lines(load_table(spark, data_dir, "city_lines")))
+    return lines.duplicate_lines(stored_data_lines(spark, data_dir))
 
 
 def line_counts_per_file(spark, data_dir):

@@ -114,3 +114,26 @@ class LineFileWriter:
         if self._stream is not None:
             self._stream.close()
             self._stream = None
+
+
+def fingerprint(path: str) -> str:
+    """Digest of the names, sizes and modification times of the files under ``path``."""
+    import hashlib
+
+    from pyarrow import fs as pafs
+
+    fs, p = open_fs(path)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.Directory:
+        infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+    else:
+        infos = [info]
+    parts = sorted(f"{i.path}|{i.size}|{i.mtime_ns}" for i in infos if i.type == pafs.FileType.File)
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
+def exists(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    fs, p = open_fs(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
