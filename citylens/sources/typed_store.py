@@ -26,11 +26,17 @@ _PARSING_SOURCES = ("city_lines.py", "../functions/parsing.py", "typed_store.py"
 
 
 def _code_digest() -> str:
+    """Digest of the parsing code, so that a table parsed by other code is never reused."""
+    import citylens
+
     here = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
+    h = hashlib.sha1(citylens.__version__.encode())
     for rel in _PARSING_SOURCES:
-        with open(os.path.normpath(os.path.join(here, rel)), "rb") as f:
-            h.update(f.read())
+        try:
+            with open(os.path.normpath(os.path.join(here, rel)), "rb") as f:
+                h.update(f.read())
+        except OSError:  # imported from an archive: the package version alone identifies it
+            pass
     return h.hexdigest()
 
 
