@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 #: An optional minus sign and ASCII digits, nothing else (no spaces, no plus sign).
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
-#: A decimal number with optional sign, fraction and exponent, surrounded by optional spaces.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
-
 
 def strip_one_cr(line: Column) -> Column:
     """Remove a single trailing carriage return (files with CRLF breaks)."""

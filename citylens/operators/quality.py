@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.parsing import (
-    DECIMAL_PATTERN, INTEGER_PATTERN, field, parse_finite_double, split_fields,
+    INTEGER_PATTERN, field, parse_finite_double, split_fields,
 )
 
 def _pop() -> Column:
@@ -107,4 +107,4 @@ def validate_lines(data_lines: DataFrame) -> DataFrame:
 
 __all__ = ["rule", "PRESETS", "valid_city_flags", "filter_valid", "quality_counters",
            "quality_counter_columns", "clean_cities", "count_named_populated",
-           "validate_lines", "line_reason", "DECIMAL_PATTERN"]
+           "validate_lines", "line_reason"]
