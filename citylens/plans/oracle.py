@@ -317,3 +317,8 @@ SELECT l.cluster, any_value(final.p[l.cluster + 1]) AS pivot, count(*) AS size,
 FROM labelled l JOIN cities c USING (file_path, line_no), final
 GROUP BY l.cluster"""
 ORACLE_SQL["kmeans_resume_from_pivots"] = ORACLE_SQL["kmeans_1d_fit"]
+
+ORACLE_SQL["convert_city_text_to_table"] = _with(CITIES) + """
+SELECT file_path, line_no, country, city, accent_city, region, population, latitude, longitude,
+       coalesce(lower(country), '__null__') AS country_part
+FROM cities"""
