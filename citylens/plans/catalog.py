@@ -22,7 +22,7 @@ from citylens.session import checkpoint_root, scratch_dir
 from citylens.sources.city_lines import CITY_RECORD_SCHEMA
 from citylens.sources.regions import parse_region_records
 from citylens.sources.tables import load_table
-from citylens.sources.typed_store import stored_cities, stored_data_lines
+from citylens.sources.typed_store import code_digest, stored_cities, stored_data_lines
 
 K_CLUSTERS = 5
 FILE_ORDER = ["file_path", "line_no"]
@@ -361,10 +361,15 @@ def _models(spark: SparkSession) -> cluster.ModelStore:
     return cluster.ModelStore(f"{checkpoint_root(spark)}/citylens/models")
 
 
+_MODEL_SOURCES = ("city_lines.py", "../functions/parsing.py", "typed_store.py",
+                  "../operators/cluster.py", "../plans/catalog.py")
+
+
 def _model_key(data_dir: str, k: int) -> tuple[str, str]:
+    """Model identity: input folder and k; validity: input files and the fitting code."""
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     fingerprint = cluster.input_fingerprint(f"{data_dir.rstrip('/')}/city_lines.parquet")
-    return f"{where}|k={k}", fingerprint
+    return f"{where}|k={k}", f"{fingerprint}|{code_digest(_MODEL_SOURCES)}"
 
 
 def _fit_or_load(spark, data_dir, name, k, fit_fn, refit: bool) -> cluster.Fit:

@@ -25,13 +25,14 @@ from citylens.sources.city_lines import CITY_RECORD_COLUMNS, data_line_text, lat
 _PARSING_SOURCES = ("city_lines.py", "../functions/parsing.py", "typed_store.py")
 
 
-def _code_digest() -> str:
-    """Digest of the parsing code, so that a table parsed by other code is never reused."""
+def code_digest(sources=_PARSING_SOURCES) -> str:
+    """Digest of the given package sources (paths relative to this folder), so that a
+    result computed by other code is never reused."""
     import citylens
 
     here = os.path.dirname(os.path.abspath(__file__))
     h = hashlib.sha1(citylens.__version__.encode())
-    for rel in _PARSING_SOURCES:
+    for rel in sources:
         try:
             with open(os.path.normpath(os.path.join(here, rel)), "rb") as f:
                 h.update(f.read())
@@ -43,7 +44,7 @@ def _code_digest() -> str:
 def _location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     source = f"{data_dir.rstrip('/')}/city_lines.parquet"
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(f"{where}|{filesystem.fingerprint(source)}|{_code_digest()}".encode()).hexdigest()
+    key = hashlib.sha1(f"{where}|{filesystem.fingerprint(source)}|{code_digest()}".encode()).hexdigest()
     return source, f"{checkpoint_root(spark)}/citylens/typed/city-records-{key[:24]}"
 
 
