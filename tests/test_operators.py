@@ -162,3 +162,19 @@ def test_nearest_ties_go_to_smaller_pivot(spark):
     df = spark.createDataFrame([(5.0,), (15.0,), (None,)], "x double")
     got = [r.c for r in df.select(cluster.nearest_cluster(F.col("x"), [0.0, 10.0, 20.0]).alias("c")).collect()]
     assert got == [0, 1, None]
+
+
+def test_rebalance_keeps_rows_in_equal_partitions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from citylens.operators.partitions import rebalance, rebalance_report
+    from citylens.plans import catalog
+
+    c = catalog.cities(spark, f"{data_root}/sf0.01")
+    moved = rebalance(c, 4)
+    sizes = [r["n"] for r in moved.groupBy(F.spark_partition_id().alias("p"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= c.rdd.getNumPartitions()
+    assert sorted(tuple(r) for r in moved.collect()) == sorted(tuple(r) for r in c.collect())
+    report = rebalance_report(c, 4).collect()[0]
+    assert (report.partitions_after, report.rows) == (4, c.count())
