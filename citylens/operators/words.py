@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 from citylens.functions.hashing import uniform_index
 
-#: The 46 syllables words are drawn from, in the order of the original word list.
-SYLLABLES = ("a i u e o ka ki ku ke ko sa shi su se so ta chi tsu te to na ni nu ne no "
-             "ha hi hu he ho ma mi mu me mo ya yu yo ra ri ru re ro wa wo n").split()
+#: The 46 romanised Japanese syllables words are drawn from, row by row.
+SYLLABLES = (
+    "a", "i", "u", "e", "o",
+    "ka", "ki", "ku", "ke", "ko",
+    "sa", "shi", "su", "se", "so",
+    "ta", "chi", "tsu", "te", "to",
+    "na", "ni", "nu", "ne", "no",
+    "ha", "hi", "hu", "he", "ho",
+    "ma", "mi", "mu", "me", "mo",
+    "ya", "yu", "yo",
+    "ra", "ri", "ru", "re", "ro",
+    "wa", "wo",
+    "n",
+)
 
 DEFAULT_SEED = 42
 
