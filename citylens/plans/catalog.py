@@ -101,6 +101,7 @@ def sorted_clean_rows(spark, data_dir) -> DataFrame:
 
 
 def sorted_clean_cities(spark, data_dir):
+    """Cleaned records with their 1-based position in the text-key order."""
     return sorted_clean_rows(spark, data_dir)
 
 
@@ -179,14 +180,17 @@ def line_counts_per_file(spark, data_dir):
 # --- statistics and histograms -----------------------------------------------------------
 
 def population_summary_stats(spark, data_dir):
+    """Max, min, 64-bit sum, count, mean and population variance over named, populated records."""
     return stats.population_summary_stats(cities(spark, data_dir))
 
 
 def population_class_counts(spark, data_dir):
+    """Records per base-10 class, labelled by the class's exclusive upper bound."""
     return stats.class_counts(cities(spark, data_dir), 10.0)
 
 
 def population_class_counts_fractional_step(spark, data_dir):
+    """Records per logarithmic class of base 1.5 (labels truncated to integers)."""
     return stats.class_counts(cities(spark, data_dir), 1.5)
 
 
@@ -200,40 +204,49 @@ def population_class_stats(spark, data_dir):
 
 
 def subdecade_histogram(spark, data_dir):
+    """Ten bins per power of ten, labelled by lower bound, with count, min, max and average."""
     return stats.subdecade_histogram(cities(spark, data_dir), 10)
 
 
 def decade_histogram(spark, data_dir):
+    """One row per power of ten (and one for zero) with full statistics."""
     return stats.decade_histogram(cities(spark, data_dir))
 
 
 def country_population_summary(spark, data_dir):
+    """Per upper-cased country: records, populated records, total and max population, distinct names."""
     return stats.country_population_summary(cities(spark, data_dir))
 
 
 def country_class_histogram(spark, data_dir):
+    """Base-10 class counts per upper-cased country."""
     return stats.country_class_histogram(cities(spark, data_dir))
 
 
 def approx_population_quantiles(spark, data_dir):
+    """Approximate median, 90th and 99th percentile of population (rank error about 0.01%)."""
     return stats.approx_population_quantiles(cities(spark, data_dir))
 
 
 def approx_distinct_cities_per_country(spark, data_dir):
+    """HyperLogLog estimate of distinct city names per upper-cased country."""
     return stats.approx_distinct_cities_per_country(cities(spark, data_dir))
 
 
 def rebalance_partitions(spark, data_dir, n: int = 4):
+    """Round-robin rebalance into n partitions, reporting partitions before and after and rows."""
     return rebalance_report(cities(spark, data_dir), n)
 
 
 # --- ranking -----------------------------------------------------------------------------
 
 def top_k_cities(spark, data_dir, k: int = 100):
+    """The k most populous distinct (population, city) pairs, ranked, ties by name descending."""
     return ranking.top_k_cities(cities(spark, data_dir), k)
 
 
 def top_k_per_country(spark, data_dir, k: int = 10):
+    """The k most populous distinct (population, city) pairs per upper-cased country."""
     return ranking.top_k_per_country(cities(spark, data_dir), k)
 
 
@@ -255,6 +268,7 @@ def region_lookup_join(spark, data_dir):
 
 
 def region_lookup_left_join(spark, data_dir):
+    """Region name for every city record (NULL when no lookup key matches)."""
     return joins.lookup_join(cities(spark, data_dir), regions(spark, data_dir), "left")
 
 
@@ -279,40 +293,49 @@ def enrich_cities_with_regions(spark, data_dir):
 
 
 def normalize_join_keys(spark, data_dir):
+    """Upper-cased (country, region) key of every city record and region line."""
     return joins.normalize_join_keys(cities(spark, data_dir), regions(spark, data_dir))
 
 
 def unmatched_city_keys(spark, data_dir):
+    """City keys missing from the region lookup, with their record counts."""
     return joins.unmatched_city_keys(cities(spark, data_dir), regions(spark, data_dir))
 
 
 def unused_region_keys(spark, data_dir):
+    """Region lookup keys that no city uses, with the chosen name and line count."""
     return joins.unused_region_keys(cities(spark, data_dir), regions(spark, data_dir))
 
 
 def duplicate_region_keys(spark, data_dir):
+    """Lookup keys given by several lines: line count, distinct names, chosen name."""
     return joins.duplicate_region_keys(regions(spark, data_dir))
 
 
 def regional_population_report(spark, data_dir):
+    """Per matched region key: records, populated records, total and max population."""
     return joins.regional_population_report(cities(spark, data_dir), regions(spark, data_dir))
 
 
 def region_top_city(spark, data_dir):
+    """Most populous named city of each matched region key."""
     return joins.region_top_city(cities(spark, data_dir), regions(spark, data_dir))
 
 
 # --- points and words --------------------------------------------------------------------
 
 def disc_counts(spark, data_dir):
+    """Points strictly inside the unit disc and all others."""
     return points.disc_counts(load_table(spark, data_dir, "sample_points"))
 
 
 def pi_estimate(spark, data_dir):
+    """Points, points inside or on the unit circle, and 4 * inside / total."""
     return points.pi_estimate(load_table(spark, data_dir, "sample_points"))
 
 
 def disc_counts_per_split(spark, data_dir):
+    """Per generator split: points, inside, on the circle, and the split's pi estimate."""
     return points.disc_counts_per_split(load_table(spark, data_dir, "sample_points"))
 
 
@@ -344,6 +367,7 @@ def seed_pivots(spark, data_dir, k: int = K_CLUSTERS):
 
 
 def assign_nearest_pivot(spark, data_dir, k: int = K_CLUSTERS):
+    """Each populated record with the nearest seed pivot (ties to the smaller pivot)."""
     recs = cities(spark, data_dir).where(F.col("population").isNotNull())
     seeds = cluster.seed_values(recs, _population(recs), FILE_ORDER, k)
     return cluster.assign(recs, _population(recs), seeds).select(
@@ -351,6 +375,7 @@ def assign_nearest_pivot(spark, data_dir, k: int = K_CLUSTERS):
 
 
 def update_pivots(spark, data_dir, k: int = K_CLUSTERS):
+    """One update round from the seeds: size, mean and new pivot per cluster."""
     recs = cities(spark, data_dir).where(F.col("population").isNotNull())
     seeds = cluster.seed_values(recs, _population(recs), FILE_ORDER, k)
     assigned = cluster.assign(recs.select(_population(recs).alias("x")), F.col("x"), seeds)
