@@ -1,5 +1,7 @@
-"""Command line: run one job of the catalog over a data folder.
+"""Command line: load raw inputs into a data folder, or run one job of the catalog on it.
 
+    python -m citylens load /data/cities --cities raw/cities --regions raw/regions
+    python -m citylens load /data/cities --points 2 100000 42 --words 3 5 8
     python -m citylens population_class_stats /data/cities --show 20
     python -m citylens top_k_cities /data/cities --out /data/reports/top_k --format parquet
     python -m citylens --list
@@ -40,7 +42,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument("--cities", help="load: folder of city text files to append as a delivery")
+    parser.add_argument("--regions", help="load: folder of region lookup files (replaces the lookup)")
+    parser.add_argument("--points", nargs=3, type=int, metavar=("SPLITS", "PER_SPLIT", "SEED"),
+                        help="load: generate the point table")
+    parser.add_argument("--words", nargs="+", type=int, metavar="N", help="load: word lengths to request")
     args = parser.parse_args(argv)
+    if args.job == "load":
+        return _load(args, parser)
     jobs = _jobs()
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
@@ -62,5 +71,23 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _load(args, parser) -> int:
+    if not args.data_dir:
+        parser.error("load needs a data folder")
+    from citylens.plans import loading
+    from citylens.session import build_session
+
+    spark = build_session(args.master)
+    if args.cities:
+        loading.load_city_text(spark, args.cities, args.data_dir)
+    if args.regions:
+        loading.load_region_text(spark, args.regions, args.data_dir)
+    if args.points:
+        loading.generate_points(spark, args.data_dir, *args.points)
+    if args.words:
+        loading.load_word_requests(spark, args.words, args.data_dir)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

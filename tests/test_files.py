@@ -155,3 +155,23 @@ def test_snapshot_upsert_is_idempotent(spark, tmp_folder):
     merge_deliveries(spark, table, first, buckets=4)
     got = sorted((r.file_path, r.line_no, r.line, r.deliveries) for r in read_snapshot(spark, table).collect())
     assert got == [("f.txt", 1, "h", 2), ("f.txt", 2, "a2", 2), ("g.txt", 1, "h", 1), ("g.txt", 2, "z", 1)]
+
+
+def test_raw_text_to_jobs(spark, tmp_folder):
+    from citylens.plans import catalog, loading
+    from tests.fixtures import CITY_LINES, HEADER, REGION_LINES
+
+    # Made-up city and region files in the original comma-separated layout.
+    _write(tmp_folder, "raw/cities/part-a.txt", ("\r\n".join([HEADER] + CITY_LINES[:5]) + "\r\n").encode())
+    _write(tmp_folder, "raw/cities/more/part-b.txt", "\n".join([HEADER] + CITY_LINES[5:]).encode())
+    _write(tmp_folder, "raw/regions/regions.txt", ("\n".join(REGION_LINES) + "\n").encode())
+    data = tmp_folder + "/data"
+    loading.load_city_text(spark, tmp_folder + "/raw/cities", data)
+    loading.load_region_text(spark, tmp_folder + "/raw/regions", data)
+    loading.generate_points(spark, data, 2, 500, 7)
+    loading.load_word_requests(spark, [3, 0, 2], data)
+    hist = {r["class"]: r["count"] for r in catalog.population_class_counts(spark, data).collect()}
+    assert hist == {10: 1, 1000: 1, 10000: 1, 100000: 3, 10000000: 1}
+    assert catalog.sorted_region_join(spark, data).count() == 6
+    assert catalog.pi_estimate(spark, data).collect()[0].total == 1000
+    assert sorted(r.n_syllables for r in catalog.random_words(spark, data).collect()) == [0, 2, 3]
