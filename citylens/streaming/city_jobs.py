@@ -5,11 +5,12 @@
 * :func:`clean_cities`        – appends kept records of each file's first delivery.
 * :func:`region_enrichment`   – appends enriched records (static lookup) likewise.
 * :func:`quality_counters`, :func:`population_class_stats`, :func:`top_k_cities` –
-  keep a small running state table, merged batch by batch from per-batch partial
-  aggregates (sums, mins and maxes per class; the top k distinct pairs).
+  keep per-file partial aggregates of each file's latest delivery (counters; count,
+  sum, max and min per class; the file's top k pairs), so a redelivered file replaces
+  its earlier contribution; results merge the partials.
 
-Redelivered files are promised to repeat the same lines, so skipping a file already
-applied gives the same result as replacing it, without per-line streaming state.
+The append-only jobs cannot retract rows: they keep each file's first delivery, which
+equals its latest because redelivered files repeat the same lines.
 """
 
 from __future__ import annotations
@@ -80,16 +81,32 @@ def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out
                        max_files_per_trigger, available_now)
 
 
-def _state_job(spark, landing, out, checkpoint, partial, merge, max_files_per_trigger,
-               available_now):
-    log, state = out + "/_deliveries", out + "/state"
+def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
+                        available_now):
+    """Running state as partial aggregates per file, for each file's latest delivery.
+
+    Each batch computes ``partial`` per (file_path, landed_at) of its deliveries; the new
+    state keeps, for every file, only the partials of its latest delivery seen so far, so
+    a redelivered file replaces its earlier contribution (and an older delivery arriving
+    late changes nothing).  State size grows with the number of files, not lines.
+    """
+    deliveries_dir, partials_dir = out + "/deliveries", out + "/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = first_deliveries(spark, batch, batch_id, log)
-        current = partial(_records(rows))
-        previous = latest_state(spark, state, batch_id)
-        merged = merge(current if previous is None else previous.unionByName(current))
-        write_batch(merged, state, batch_id)
+        rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
+        latest = rows.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+        current = partial(_records(rows, keep=["landed_at"]))
+        prev_latest = latest_state(spark, deliveries_dir, batch_id)
+        prev_partials = latest_state(spark, partials_dir, batch_id)
+        if prev_latest is not None:
+            latest = latest.unionByName(prev_latest).groupBy("file_path").agg(
+                F.max("landed_at").alias("landed_at"))
+            current = current.unionByName(prev_partials)
+        write_batch(latest, deliveries_dir, batch_id)
+        newest = spark.read.parquet(f"{deliveries_dir}/batch_id={batch_id}")
+        # A delivery landed twice yields identical partial rows: keep one.
+        kept = current.join(newest, ["file_path", "landed_at"], "left_semi").dropDuplicates()
+        write_batch(kept, partials_dir, batch_id)
 
     return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
                  available_now=available_now)
@@ -97,61 +114,64 @@ def _state_job(spark, landing, out, checkpoint, partial, merge, max_files_per_tr
 
 def quality_counters(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running nb_cities, nb_pop and total_pop."""
-    def merge(df):
-        return df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ("nb_cities", "nb_pop", "total_pop")])
+    """Running nb_cities, nb_pop and total_pop (per-file partials; see :func:`read_counters`)."""
+    def partial(records):
+        return records.groupBy("file_path", "landed_at").agg(*quality.quality_counter_columns())
+
+    return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
+                               available_now)
 
-    return _state_job(spark, landing, out, checkpoint, quality.quality_counters, merge,
-                      max_files_per_trigger, available_now)
+
+def read_counters(spark: SparkSession, out: str) -> DataFrame:
+    return final_state(spark, out + "/state").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("nb_cities", "nb_pop", "total_pop")])
 
 
 def population_class_stats(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Running per-class count, 64-bit sum, max and min (base-10 classes)."""
+    """Running per-class count, 64-bit sum, max and min (base-10 classes), per file."""
     def partial(records):
         x = F.col("population")
-        return (records.where(x >= 1).groupBy(classes.class_upper_label(x, 10.0).alias("class"))
+        return (records.where(x >= 1)
+                       .groupBy("file_path", "landed_at", classes.class_upper_label(x, 10.0).alias("class"))
                        .agg(F.count(F.lit(1)).alias("count"), F.sum(x).alias("sum"),
                             F.max(x).alias("max"), F.min(x).alias("min")))
 
-    def merge(df):
-        return df.groupBy("class").agg(F.sum("count").cast("bigint").alias("count"),
-                                       F.sum("sum").cast("bigint").alias("sum"),
-                                       F.max("max").alias("max"), F.min("min").alias("min"))
-
-    return _state_job(spark, landing, out, checkpoint, partial, merge, max_files_per_trigger,
-                      available_now)
+    return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
+                               available_now)
 
 
 def read_class_stats(spark: SparkSession, out: str) -> DataFrame:
-    st = final_state(spark, out + "/state")
+    st = final_state(spark, out + "/state").groupBy("class").agg(
+        F.sum("count").cast("bigint").alias("count"), F.sum("sum").cast("bigint").alias("sum"),
+        F.max("max").alias("max"), F.min("min").alias("min"))
     return st.select("class", "count", F.floor(F.col("sum") / F.col("count")).cast("bigint").alias("avg"),
                      "max", "min")
 
 
 def top_k_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *, k: int = 100,
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running top k distinct (population, city) pairs; the state holds at most k pairs."""
+    """Running top k distinct (population, city) pairs; the state keeps each file's top k
+    (the global top k is always among them)."""
     order = [F.col("population").desc(), F.col("city").desc()]
 
     def partial(records):
-        pairs = quality.filter_valid(records, "ranking").select("population", "city").distinct()
-        return pairs.orderBy(*order).limit(k)
-
-    def merge(df):
-        return df.distinct().orderBy(*order).limit(k)
+        pairs = quality.filter_valid(records, "ranking").select("file_path", "landed_at", "population", "city")
+        return ranking.top_k_per_group(pairs, ["file_path", "landed_at"], ["population", "city"], order, k) \
+                      .drop("rank")
 
-    return _state_job(spark, landing, out, checkpoint, partial, merge, max_files_per_trigger,
-                      available_now)
+    return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
+                               available_now)
 
 
 def read_top_k(spark: SparkSession, out: str, k: int = 100) -> DataFrame:
-    pairs = final_state(spark, out + "/state")
+    pairs = final_state(spark, out + "/state").select("population", "city").distinct()
     return ranking.top_k(pairs, k, [F.col("population").desc(), F.col("city").desc()],
                          ["city", "population"])
 
 
 def read_state(spark: SparkSession, out: str) -> DataFrame:
+    """The final per-file partials of a running-aggregate job."""
     return final_state(spark, out + "/state")

@@ -84,6 +84,38 @@ def test_streams_restart_and_match_batch(spark, tmp_folder):
 
     assert bag(city_jobs.read_city_table(spark, tmp_folder + "/table")) == bag(batch)
     assert bag(city_jobs.read_appended(spark, tmp_folder + "/clean")) == bag(quality.clean_cities(batch))
-    assert bag(city_jobs.read_state(spark, tmp_folder + "/counters")) == bag(quality.quality_counters(batch))
+    assert bag(city_jobs.read_counters(spark, tmp_folder + "/counters")) == bag(quality.quality_counters(batch))
     assert bag(city_jobs.read_class_stats(spark, tmp_folder + "/hist")) == bag(stats.class_stats(batch))
     assert bag(city_jobs.read_top_k(spark, tmp_folder + "/top", 3)) == bag(ranking.top_k_cities(batch, 3))
+
+
+def test_changed_redelivery_replaces_aggregates(spark, tmp_folder):
+    # Made-up deliveries: file a is redelivered later with different, fewer lines.
+    a_old = (
+        "c/a.txt", T0, [HEADER] + CITY_LINES[:4])
+    a_new = ("c/a.txt", T0 + dt.timedelta(days=1),
+             [HEADER, "aa,alpha,Alpha,01,4000000,10.5,20.25", "aa,omega,Omega,01,12,1.0,1.0"])
+    b = ("c/b.txt", T0 + dt.timedelta(hours=1), [HEADER] + CITY_LINES[4:])
+    landing = tmp_folder + "/landing"
+    _land(landing, [a_old, b], 0)
+    outs = {name: (tmp_folder + f"/{name}", tmp_folder + f"/ck-{name}") for name in ("cnt", "hist", "top")}
+
+    def run():
+        city_jobs.quality_counters(spark, landing, *outs["cnt"], max_files_per_trigger=1)
+        city_jobs.population_class_stats(spark, landing, *outs["hist"], max_files_per_trigger=1)
+        city_jobs.top_k_cities(spark, landing, *outs["top"], k=4, max_files_per_trigger=1)
+
+    run()
+    _land(landing, [a_new], 2)
+    run()
+    rows = [(p, i, line, T0, landed) for p, landed, lines in (a_new, b) for i, line in enumerate(lines, start=1)]
+    rows.append(rows[-1])
+    batch = parse_city_records(spark.createDataFrame(
+        rows, "file_path string, line_no bigint, line string, written_at timestamp, landed_at timestamp"))
+
+    def bag(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert bag(city_jobs.read_counters(spark, outs["cnt"][0])) == bag(quality.quality_counters(batch))
+    assert bag(city_jobs.read_class_stats(spark, outs["hist"][0])) == bag(stats.class_stats(batch))
+    assert bag(city_jobs.read_top_k(spark, outs["top"][0], 4)) == bag(ranking.top_k_cities(batch, 4))
