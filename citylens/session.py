@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,7 @@ def ensure_local_dir(path: str) -> None:
 
 
 _SHIPPED: set[int] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -83,22 +85,32 @@ def ship_package(spark: SparkSession) -> None:
     with ``addPyFile``, as ``--py-files`` would.  Installing the package on the cluster
     image makes this a no-op cost.
     """
-    import zipfile
-
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if key not in _SHIPPED:
+            _ship(spark, sc)
+            _SHIPPED.add(key)
+
+
+def _ship(spark: SparkSession, sc) -> None:
+    import io
+    import zipfile
+
+    from citylens.sources import filesystem
+
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    folder = scratch_dir(spark, "pyfiles")
-    ensure_local_dir(folder)
-    target = f"{folder}/citylens.zip"
-    with zipfile.ZipFile(local_path(target), "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for dirpath, _, names in os.walk(pkg_dir):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, base))
+    target = f"{scratch_dir(spark, 'pyfiles')}/citylens.zip"
+    fs, path = filesystem.open_fs(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(target)
-    _SHIPPED.add(key)
