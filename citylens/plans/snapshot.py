@@ -45,17 +45,36 @@ def merge_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, *,
                      transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Upsert the deliveries in ``deliveries`` (raw line rows) into ``table``.
 
-    ``transform`` maps raw line rows (file_path, line_no, line, written_at, landed_at) to
-    the stored row form; it must keep those key columns.  Identical copies are one.
+    ``transform`` maps raw line rows (file_path, line_no, line, written_at, landed_at,
+    bucket) to the stored row form; it must keep ``file_path``, ``line_no``,
+    ``landed_at`` and ``bucket``.  Identical copies are one.
+    """
+    incoming = deliveries.dropDuplicates(["file_path", "landed_at", "line_no"])
+    rows = transform(_bucketed(incoming, buckets)) if transform is not None else incoming
+    merge_by_file(spark, table, rows, incoming.select("file_path", "landed_at"),
+                  buckets=buckets, key=["file_path", "line_no"])
+
+
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    return df if "bucket" in df.columns else df.withColumn("bucket", bucket_of("file_path", buckets))
+
+
+def merge_by_file(spark: SparkSession, table: str, rows: DataFrame, deliveries: DataFrame, *,
+                  buckets: int = DEFAULT_BUCKETS, key: list[str] | None = None) -> None:
+    """Replace, per file, the stored rows by those of the file's latest delivery.
+
+    ``rows`` carry ``file_path`` and ``landed_at`` (any other columns are stored as they
+    are); ``deliveries`` lists every (file_path, landed_at) applied in this call, also
+    those that produced no rows.  Stored rows of a file are kept only if they belong to
+    its latest delivery so far; ``key`` de-duplicates the kept rows (default: whole rows).
+    Only the buckets of the files in ``deliveries`` are rewritten.
     """
     data_path, log_path = f"{table}/data", f"{table}/deliveries"
-    incoming = (deliveries.dropDuplicates(["file_path", "landed_at", "line_no"])
-                          .withColumn("bucket", bucket_of("file_path", buckets)))
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+    log = _bucketed(deliveries.select("file_path", "landed_at"), buckets).distinct()
+    rows = _bucketed(rows, buckets)
+    touched = sorted(r["bucket"] for r in log.select("bucket").distinct().collect())
     if not touched:
         return
-    log = incoming.select("bucket", "file_path", "landed_at")
-    rows = transform(incoming) if transform is not None else incoming
     if _exists(spark, log_path):
         log = log.unionByName(spark.read.parquet(log_path).where(F.col("bucket").isin(touched)))
     if _exists(spark, data_path):
@@ -64,14 +83,13 @@ def merge_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, *,
     log = log.dropDuplicates(["bucket", "file_path", "landed_at"]).checkpoint(eager=True)
     latest = log.groupBy("bucket", "file_path").agg(F.max("landed_at").alias("_latest"),
                                                     F.count(F.lit(1)).alias("deliveries"))
-    current = (rows.drop("deliveries")
-                   .join(latest, ["bucket", "file_path"])
-                   .where(F.col("landed_at") == F.col("_latest"))
-                   .dropDuplicates(["file_path", "line_no"])
-                   .drop("_latest")
-                   .checkpoint(eager=True))
+    kept = (rows.drop("deliveries")
+                .join(latest, ["bucket", "file_path"])
+                .where(F.col("landed_at") == F.col("_latest"))
+                .drop("_latest"))
+    kept = (kept.dropDuplicates(key) if key else kept.dropDuplicates()).checkpoint(eager=True)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    current.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(data_path)
+    kept.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(data_path)
     log.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(log_path)
 
 

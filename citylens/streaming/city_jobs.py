@@ -21,10 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylens.functions import classes
 from citylens.operators import joins, quality, ranking
-from citylens.plans.snapshot import DEFAULT_BUCKETS, merge_deliveries, read_snapshot
+from citylens.plans.snapshot import DEFAULT_BUCKETS, merge_by_file, merge_deliveries, read_snapshot
 from citylens.sources.city_lines import CITY_RECORD_COLUMNS, parse_fields
 from citylens.streaming.deliveries import (
-    delivery_stream, final_state, first_deliveries, latest_state, read_batches, start, write_batch,
+    delivery_stream, first_deliveries, read_batches, start, write_batch,
 )
 
 
@@ -82,31 +82,21 @@ def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out
 
 
 def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
-                        available_now):
+                        available_now, buckets=DEFAULT_BUCKETS):
     """Running state as partial aggregates per file, for each file's latest delivery.
 
-    Each batch computes ``partial`` per (file_path, landed_at) of its deliveries; the new
-    state keeps, for every file, only the partials of its latest delivery seen so far, so
-    a redelivered file replaces its earlier contribution (and an older delivery arriving
-    late changes nothing).  State size grows with the number of files, not lines.
+    Each batch computes ``partial`` per (file_path, landed_at) of its deliveries and
+    upserts them into the bucketed state table ``out/state``: a file's stored partials
+    are replaced when a newer delivery of it lands, and an older delivery arriving late
+    changes nothing.  Only the buckets of the batch's files are rewritten, and applying
+    a batch again gives the same table, so replays after a failure are harmless.
     """
-    deliveries_dir, partials_dir = out + "/deliveries", out + "/state"
+    table = out + "/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
-        latest = rows.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
         current = partial(_records(rows, keep=["landed_at"]))
-        prev_latest = latest_state(spark, deliveries_dir, batch_id)
-        prev_partials = latest_state(spark, partials_dir, batch_id)
-        if prev_latest is not None:
-            latest = latest.unionByName(prev_latest).groupBy("file_path").agg(
-                F.max("landed_at").alias("landed_at"))
-            current = current.unionByName(prev_partials)
-        write_batch(latest, deliveries_dir, batch_id)
-        newest = spark.read.parquet(f"{deliveries_dir}/batch_id={batch_id}")
-        # A delivery landed twice yields identical partial rows: keep one.
-        kept = current.join(newest, ["file_path", "landed_at"], "left_semi").dropDuplicates()
-        write_batch(kept, partials_dir, batch_id)
+        merge_by_file(spark, table, current, rows.select("file_path", "landed_at"), buckets=buckets)
 
     return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
                  available_now=available_now)
@@ -123,7 +113,7 @@ def quality_counters(spark: SparkSession, landing: str, out: str, checkpoint: st
 
 
 def read_counters(spark: SparkSession, out: str) -> DataFrame:
-    return final_state(spark, out + "/state").agg(
+    return read_snapshot(spark, out + "/state").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("nb_cities", "nb_pop", "total_pop")])
 
@@ -144,7 +134,7 @@ def population_class_stats(spark: SparkSession, landing: str, out: str, checkpoi
 
 
 def read_class_stats(spark: SparkSession, out: str) -> DataFrame:
-    st = final_state(spark, out + "/state").groupBy("class").agg(
+    st = read_snapshot(spark, out + "/state").groupBy("class").agg(
         F.sum("count").cast("bigint").alias("count"), F.sum("sum").cast("bigint").alias("sum"),
         F.max("max").alias("max"), F.min("min").alias("min"))
     return st.select("class", "count", F.floor(F.col("sum") / F.col("count")).cast("bigint").alias("avg"),
@@ -167,11 +157,11 @@ def top_k_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *
 
 
 def read_top_k(spark: SparkSession, out: str, k: int = 100) -> DataFrame:
-    pairs = final_state(spark, out + "/state").select("population", "city").distinct()
+    pairs = read_snapshot(spark, out + "/state").select("population", "city").distinct()
     return ranking.top_k(pairs, k, [F.col("population").desc(), F.col("city").desc()],
                          ["city", "population"])
 
 
 def read_state(spark: SparkSession, out: str) -> DataFrame:
-    """The final per-file partials of a running-aggregate job."""
-    return final_state(spark, out + "/state")
+    """The per-file partials of a running-aggregate job."""
+    return read_snapshot(spark, out + "/state")

@@ -73,30 +73,3 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, log:
     accepted = spark.read.parquet(f"{log}/batch_id={batch_id}")
     rows = batch.join(broadcast_if_small(accepted), ["file_path", "landed_at"], "left_semi")
     return rows.dropDuplicates(["file_path", "line_no"])
-
-
-def latest_state(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """The state written by the latest batch id below ``before`` (None when there is none).
-
-    Batches run in order and each writes its state, so the previous batch's version is
-    read directly; the folder is only scanned when that version is missing.
-    """
-    from citylens.sources import filesystem
-
-    if not _exists(spark, folder):
-        return None
-    previous = f"{folder}/batch_id={before - 1}"
-    if before > 0 and filesystem.exists(f"{previous}/_SUCCESS"):
-        return spark.read.parquet(previous)
-    states = spark.read.parquet(folder).where(F.col("batch_id") < before)
-    last = states.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return states.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def final_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The state of the last completed batch."""
-    states = spark.read.parquet(folder)
-    last = states.agg(F.max("batch_id")).first()[0]
-    return states.where(F.col("batch_id") == last).drop("batch_id")
