@@ -39,10 +39,6 @@ def parse_bigint(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def is_integer_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
-
-
 #: Characters a decimal number may consist of (digits, sign, point, exponent, spaces).
 DECIMAL_CHARS = "0123456789+-.eE \t\n\r\f\u000b"
 

@@ -108,10 +108,6 @@ def update_stats(assigned: DataFrame, x: str = "x", weight: str | None = None) -
     return best.select("cluster", "size", "mean", F.col("_b.v").alias("pivot"))
 
 
-def _means_expr(pivots_mean: list[float]) -> Column:
-    return F.element_at(F.array(*[F.lit(float(m)) for m in pivots_mean]), F.col("cluster") + 1)
-
-
 def _round(points: DataFrame, pivots: list[float]) -> tuple[list[float], list[int]]:
     """One round over the reduced (x, w) table; returns new pivots and sizes by cluster.
 
