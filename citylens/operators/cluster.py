@@ -134,20 +134,33 @@ def _round(points: DataFrame, pivots: list[float]) -> tuple[list[float], list[in
 ROWS_PER_PARTITION = 20_000
 
 
-def reduce_values(df: DataFrame, x: Column) -> DataFrame:
-    """Distinct values with their repeat counts: the only table the rounds scan."""
-    return (df.select(x.alias("x")).where(F.col("x").isNotNull())
-              .groupBy("x").agg(F.count(F.lit(1)).alias("w")))
+def reduce_values(df: DataFrame, x: Column, order: list[str] | None = None) -> DataFrame:
+    """Distinct values with their repeat counts: the only table the rounds scan.
+
+    With ``order``, each value also carries its first position (``_first``), from which
+    the seeds are taken without another pass over the records.
+    """
+    extra = [F.min(F.struct(*order)).alias("_first")] if order else []
+    return (df.select(x.alias("x"), *(order or [])).where(F.col("x").isNotNull())
+              .groupBy("x").agg(F.count(F.lit(1)).alias("w"), *extra))
+
+
+def seeds_from_values(points: DataFrame, k: int) -> list[float]:
+    """The k values met first (by ``_first``), ascending; raises if fewer exist."""
+    seeds = [r["x"] for r in points.orderBy("_first").limit(k).select("x").collect()]
+    if len(seeds) < k:
+        raise ValueError(f"need {k} distinct values to seed, found {len(seeds)}")
+    return sorted(seeds)
 
 
-def persisted_values(df: DataFrame, x: Column) -> DataFrame:
+def persisted_values(df: DataFrame, x: Column, order: list[str] | None = None) -> DataFrame:
     """The reduced table, persisted with a partition count sized to its row count.
 
     Each round runs two jobs over it.  About ``ROWS_PER_PARTITION`` values per partition
     keeps a round's tasks short, capped at twice the default parallelism so that a huge
     table is spread over every core without flooding the scheduler with tiny tasks.
     """
-    reduced = reduce_values(df, x).persist()
+    reduced = reduce_values(df, x, order).persist()
     n = reduced.count()
     cap = max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
     parts = min(cap, max(1, -(-n // ROWS_PER_PARTITION)))
@@ -216,16 +229,21 @@ def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
     early after that round number (a stopped run, to be resumed from ``log``).
     """
     state = log.latest() if log is not None else None
+    points = persisted_values(df, x, None if state is not None else order)
     if state is not None:
         pivots, done = list(state["pivots"]), int(state["round"])
         sizes, sized_for = list(state["sizes"]), state.get("sized_for")
         converged = bool(state.get("converged", False))
     else:
-        pivots, done, converged = seed_values(df, x, order, k), 0, False
+        try:
+            pivots = seeds_from_values(points, k)
+        except ValueError:
+            points.unpersist()
+            raise
+        done, converged = 0, False
         sizes, sized_for = [], None
         if log is not None:
             log.save(0, pivots, [])
-    points = persisted_values(df, x)
     history = [list(pivots)]
     try:
         while not converged and done < max_rounds:
