@@ -175,3 +175,26 @@ def test_raw_text_to_jobs(spark, tmp_folder):
     assert catalog.sorted_region_join(spark, data).count() == 6
     assert catalog.pi_estimate(spark, data).collect()[0].total == 1000
     assert sorted(r.n_syllables for r in catalog.random_words(spark, data).collect()) == [0, 2, 3]
+
+
+def test_delimited_multi_part_keeps_order(spark, tmp_folder):
+    df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("pos"),
+                                     F.when(F.col("id") % 11 == 0, None).otherwise(F.col("id").cast("string")).alias("name"))
+    schema = T.StructType([T.StructField("pos", T.LongType()), T.StructField("name", T.StringType())])
+    out = tmp_folder + "/multi"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_delimited(df.repartition(6), out, header=True, order_by=[F.col("pos")])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    assert len(parts) > 1
+    body = []
+    for n in parts:
+        with open(os.path.join(out, n)) as f:
+            lines = f.read().splitlines()
+        assert lines[0] == "pos\tname"
+        body += [int(x.split("\t")[0]) for x in lines[1:]]
+    assert body == sorted(body) == list(range(5000))
+    back = read_delimited(spark, out, schema, header=True)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
