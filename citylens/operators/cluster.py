@@ -14,6 +14,7 @@ k rows.  Pivots of every round can be saved, so a stopped run resumes where it e
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -220,6 +221,20 @@ class PivotLog:
                     .select(F.col("round").cast("int"), F.col("cluster").cast("int"), "pivot"))
 
 
+@contextmanager
+def _without_adaptive_planning(spark: SparkSession):
+    """Round jobs are single-stage aggregates over a persisted table with no shuffle to
+    re-optimise; adaptive planning only adds per-job overhead there.  The session's
+    setting is restored afterwards."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
         max_rounds: int = 100, log: PivotLog | None = None, stop_after: int | None = None) -> Fit:
     """Iterate rounds from the seeds (or from the last round saved in ``log``).
@@ -246,21 +261,22 @@ def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
             log.save(0, pivots, [])
     history = [list(pivots)]
     try:
-        while not converged and done < max_rounds:
-            if stop_after is not None and done >= stop_after:
-                break
-            new, sizes = _round(points, pivots)
-            sized_for = pivots
-            done += 1
-            converged = max(abs(a - b) for a, b in zip(new, pivots)) <= tol
-            pivots = new
-            history.append(list(pivots))
-            if log is not None:
-                log.save(done, pivots, sizes, sized_for, converged)
-        if sized_for != pivots or len(sizes) != k:
-            row = points.selectExpr(f"{nearest_cluster_sql('x', pivots)} AS c", "w").selectExpr(
-                *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
-            sizes = [int(row[f"n{i}"] or 0) for i in range(k)]
+        with _without_adaptive_planning(df.sparkSession):
+            while not converged and done < max_rounds:
+                if stop_after is not None and done >= stop_after:
+                    break
+                new, sizes = _round(points, pivots)
+                sized_for = pivots
+                done += 1
+                converged = max(abs(a - b) for a, b in zip(new, pivots)) <= tol
+                pivots = new
+                history.append(list(pivots))
+                if log is not None:
+                    log.save(done, pivots, sizes, sized_for, converged)
+            if sized_for != pivots or len(sizes) != k:
+                row = points.selectExpr(f"{nearest_cluster_sql('x', pivots)} AS c", "w").selectExpr(
+                    *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
+                sizes = [int(row[f"n{i}"] or 0) for i in range(k)]
     finally:
         points.unpersist()
     order_idx = sorted(range(k), key=lambda i: pivots[i])

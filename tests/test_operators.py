@@ -140,6 +140,7 @@ def test_fit_matches_brute_force(spark, tmp_folder):
     log = cluster.PivotLog(spark, tmp_folder + "/rounds")
     fit = cluster.fit(c, F.col("population").cast("double"), 4, ["file_path", "line_no"], log=log)
     assert (fit.pivots, fit.rounds, fit.converged) == (want_p, want_rounds, want_conv)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     stopped = cluster.fit(c, F.col("population").cast("double"), 4, ["file_path", "line_no"],
                           log=cluster.PivotLog(spark, tmp_folder + "/r2"), stop_after=2)
     assert stopped.rounds == 2
