@@ -1,7 +1,6 @@
 """Physical plans have the intended shape."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from citylens.operators import joins, quality, ranking, stats
 from citylens.sources.city_lines import parse_city_records
