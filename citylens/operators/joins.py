@@ -54,17 +54,23 @@ def sorted_join(cities: DataFrame, regions: DataFrame) -> DataFrame:
     return joined.select("file_path", "line_no", "region_name", "city")
 
 
-def enrich_join(cities: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every (city record, region line) pair on fully upper-cased keys; all-blank keys dropped."""
+ENRICHED_COLUMNS = ["country_key", "region_key", "file_path", "line_no", "city", "accent_city",
+                    "population", "latitude", "longitude", "region_file", "region_line_no",
+                    "region_name"]
+
+
+def enrich_join(cities: DataFrame, regions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every (city record, region line) pair on fully upper-cased keys; all-blank keys dropped.
+
+    ``keep`` names extra city columns to carry through.
+    """
     not_blank = (F.col("country_key") != "") | (F.col("region_key") != "")
     c = with_region_key(cities, upper_country=True, upper_region=True).where(not_blank)
     r = (with_region_key(regions, upper_country=True, upper_region=True).where(not_blank)
          .select(*KEY_COLUMNS, F.col("file_path").alias("region_file"),
                  F.col("line_no").alias("region_line_no"), "region_name"))
     joined = c.join(broadcast_if_small(r), KEY_COLUMNS, "inner")
-    return joined.select("country_key", "region_key", "file_path", "line_no", "city", "accent_city",
-                         "population", "latitude", "longitude", "region_file", "region_line_no",
-                         "region_name")
+    return joined.select(*ENRICHED_COLUMNS, *(keep or []))
 
 
 def _city_keys(cities: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 * :func:`ingest_city_files`   – upserts parsed records into the bucketed snapshot table;
   a redelivered file replaces its earlier records by (file_path, line_no).
 * :func:`clean_cities`        – appends kept records of each file's first delivery.
-* :func:`region_enrichment`   – appends enriched records (static lookup) likewise.
+* :func:`region_enrichment`   – upserts enriched records (static lookup) per file.
 * :func:`quality_counters`, :func:`population_class_stats`, :func:`top_k_cities` –
   keep per-file partial aggregates of each file's latest delivery (counters; count,
   sum, max and min per class; the file's top k pairs), so a redelivered file replaces
   its earlier contribution; results merge the partials.
 
-The append-only jobs cannot retract rows: they keep each file's first delivery, which
-equals its latest because redelivered files repeat the same lines.
+The append-only cleaning job cannot retract rows: it keeps each file's first delivery,
+which equals its latest because redelivered files repeat the same lines.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citylens.functions import classes
 from citylens.operators import joins, quality, ranking
 from citylens.plans.snapshot import DEFAULT_BUCKETS, merge_by_file, merge_deliveries, read_snapshot
+from citylens.operators.joins import ENRICHED_COLUMNS
 from citylens.sources.city_lines import CITY_RECORD_COLUMNS, parse_fields
 from citylens.streaming.deliveries import (
     delivery_stream, first_deliveries, read_batches, start, write_batch,
@@ -72,13 +73,30 @@ def read_appended(spark: SparkSession, out: str) -> DataFrame:
 
 
 def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out: str,
-                      checkpoint: str, *, max_files_per_trigger: int | None = None,
+                      checkpoint: str, *, buckets: int = DEFAULT_BUCKETS,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Append landing records enriched with every matching line of the static lookup."""
+    """Landing records enriched with every matching line of the static lookup.
+
+    Enriched rows are upserted per file into the bucketed table ``out/rows``: a
+    redelivered file replaces its earlier delivery's rows.
+    """
     regions = regions.persist()
-    return _append_job(spark, landing, out, checkpoint,
-                       lambda rows: joins.enrich_join(_records(rows), regions),
-                       max_files_per_trigger, available_now)
+    table = out + "/rows"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
+        enriched = joins.enrich_join(_records(rows, keep=["landed_at"]), regions, keep=["landed_at"])
+        merge_by_file(spark, table, enriched, rows.select("file_path", "landed_at"), buckets=buckets,
+                      key=["file_path", "line_no", "region_file", "region_line_no"])
+
+    return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
+                 available_now=available_now)
+
+
+def read_enriched(spark: SparkSession, out: str) -> DataFrame:
+    """The enriched records of each file's latest delivery."""
+    return read_snapshot(spark, out + "/rows").select(*ENRICHED_COLUMNS)
 
 
 def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,

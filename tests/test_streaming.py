@@ -9,10 +9,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from citylens.operators import quality, ranking, stats
+from citylens.operators import joins, quality, ranking, stats
 from citylens.sources.city_lines import parse_city_records
+from citylens.sources.regions import parse_region_records
 from citylens.streaming import city_jobs
-from tests.fixtures import CITY_LINES, HEADER, T0
+from tests.fixtures import CITY_LINES, HEADER, REGION_LINES, T0, region_lines_df
 
 UTC = dt.timezone.utc
 
@@ -98,9 +99,11 @@ def test_changed_redelivery_replaces_aggregates(spark, tmp_folder):
     b = ("c/b.txt", T0 + dt.timedelta(hours=1), [HEADER] + CITY_LINES[4:])
     landing = tmp_folder + "/landing"
     _land(landing, [a_old, b], 0)
-    outs = {name: (tmp_folder + f"/{name}", tmp_folder + f"/ck-{name}") for name in ("cnt", "hist", "top")}
+    outs = {name: (tmp_folder + f"/{name}", tmp_folder + f"/ck-{name}") for name in ("cnt", "hist", "top", "enr")}
+    regions = parse_region_records(region_lines_df(spark, REGION_LINES))
 
     def run():
+        city_jobs.region_enrichment(spark, landing, regions, *outs["enr"], buckets=4, max_files_per_trigger=1)
         city_jobs.quality_counters(spark, landing, *outs["cnt"], max_files_per_trigger=1)
         city_jobs.population_class_stats(spark, landing, *outs["hist"], max_files_per_trigger=1)
         city_jobs.top_k_cities(spark, landing, *outs["top"], k=4, max_files_per_trigger=1)
@@ -119,3 +122,4 @@ def test_changed_redelivery_replaces_aggregates(spark, tmp_folder):
     assert bag(city_jobs.read_counters(spark, outs["cnt"][0])) == bag(quality.quality_counters(batch))
     assert bag(city_jobs.read_class_stats(spark, outs["hist"][0])) == bag(stats.class_stats(batch))
     assert bag(city_jobs.read_top_k(spark, outs["top"][0], 4)) == bag(ranking.top_k_cities(batch, 4))
+    assert bag(city_jobs.read_enriched(spark, outs["enr"][0])) == bag(joins.enrich_join(batch, regions))
