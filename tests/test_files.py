@@ -132,6 +132,7 @@ def test_delimited_round_trip(spark, tmp_folder):
     with open(os.path.join(out, parts[0])) as f:
         text = f.read().splitlines()
     assert text[0] == "pos\tcity\tlatitude\tpopulation" and "E" not in "".join(text[1:])
+    assert [int(line.split("\t")[0]) for line in text[1:]] == [1, 2, 3, 4]
     back = read_delimited(spark, out, schema, header=True).orderBy("pos").collect()
     assert [tuple(r) for r in back] == rows
 
@@ -198,3 +199,21 @@ def test_delimited_multi_part_keeps_order(spark, tmp_folder):
     assert body == sorted(body) == list(range(5000))
     back = read_delimited(spark, out, schema, header=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_single_file_output_is_in_position_order(spark, data_root):
+    import glob
+
+    from citylens.plans import catalog
+    from citylens.session import checkpoint_root
+
+    rows = catalog.write_delimited_output(spark, f"{data_root}/sf0.01")
+    assert rows.count() > 0
+    newest = max(glob.glob(f"{checkpoint_root(spark)}/citylens/clean_cities_tsv-*"), key=os.path.getmtime)
+    parts = [n for n in os.listdir(newest) if n.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(newest, parts[0]), encoding="utf-8") as f:
+        lines = f.read().split("\n")
+    assert lines[0] == "pos\tcity\tlatitude\tlongitude\tpopulation"
+    positions = [int(line.split("\t")[0]) for line in lines[1:] if line]
+    assert positions == list(range(1, len(positions) + 1))
