@@ -4,6 +4,7 @@
     python -m citylens load /data/cities --points 2 100000 42 --words 3 5 8
     python -m citylens population_class_stats /data/cities --show 20
     python -m citylens top_k_cities /data/cities --out /data/reports/top_k --format parquet
+    python -m citylens stream population_class_stats /landing /out/hist /ckpt/hist --once
     python -m citylens --list
 """
 
@@ -47,9 +48,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--points", nargs=3, type=int, metavar=("SPLITS", "PER_SPLIT", "SEED"),
                         help="load: generate the point table")
     parser.add_argument("--words", nargs="+", type=int, metavar="N", help="load: word lengths to request")
+    parser.add_argument("stream_args", nargs="*", help=argparse.SUPPRESS)
+    parser.add_argument("--once", action="store_true",
+                        help="stream: process what has landed, then stop")
+    parser.add_argument("--regions-dir", help="stream region_enrichment: data folder with region_lines")
     args = parser.parse_args(argv)
     if args.job == "load":
         return _load(args, parser)
+    if args.job == "stream":
+        return _stream(args, parser)
+    if args.stream_args:
+        parser.error(f"unexpected arguments: {' '.join(args.stream_args)}")
     jobs = _jobs()
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
@@ -71,6 +80,45 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+STREAMS = {
+    "ingest_city_files": ("city_jobs", "ingest_city_files", "read_city_table"),
+    "clean_cities": ("city_jobs", "clean_cities", "read_appended"),
+    "quality_counters": ("city_jobs", "quality_counters", "read_counters"),
+    "population_class_stats": ("city_jobs", "population_class_stats", "read_class_stats"),
+    "top_k_cities": ("city_jobs", "top_k_cities", "read_top_k"),
+    "region_enrichment": ("city_jobs", "region_enrichment", "read_enriched"),
+    "disc_counts": ("other_jobs", "disc_counts", "read_pi"),
+    "ingest_tree_files": ("other_jobs", "ingest_tree_files", "read_tree_lines"),
+    "random_words": ("other_jobs", "random_words", "read_words"),
+}
+
+
+def _stream(args, parser) -> int:
+    """``stream JOB LANDING OUT CHECKPOINT``: run a streaming job (``--once`` to stop)."""
+    import importlib
+
+    rest = ([args.data_dir] if args.data_dir else []) + list(args.stream_args)
+    if len(rest) != 4 or rest[0] not in STREAMS:
+        parser.error("usage: stream JOB LANDING OUT CHECKPOINT; jobs: " + ", ".join(sorted(STREAMS)))
+    name, landing, out, checkpoint = rest
+    module, start_name, read_name = STREAMS[name]
+    jobs = importlib.import_module(f"citylens.streaming.{module}")
+    from citylens.session import build_session
+
+    spark = build_session(args.master)
+    extra = []
+    if name == "region_enrichment":
+        if not args.regions_dir:
+            parser.error("region_enrichment needs --regions-dir")
+        from citylens.plans import catalog
+        extra = [catalog.regions(spark, args.regions_dir)]
+    query = getattr(jobs, start_name)(spark, landing, *extra, out, checkpoint, available_now=args.once)
+    if not args.once:
+        query.awaitTermination()
+    getattr(jobs, read_name)(spark, out).show(args.show or 20, truncate=False)
+    return 0
+
+
 def _load(args, parser) -> int:
     if not args.data_dir:
         parser.error("load needs a data folder")
