@@ -75,22 +75,29 @@ def merge_by_file(spark: SparkSession, table: str, rows: DataFrame, deliveries:
     touched = sorted(r["bucket"] for r in log.select("bucket").distinct().collect())
     if not touched:
         return
+    reads_table = _exists(spark, log_path) or _exists(spark, data_path)
     if _exists(spark, log_path):
         log = log.unionByName(spark.read.parquet(log_path).where(F.col("bucket").isin(touched)))
     if _exists(spark, data_path):
         rows = rows.unionByName(spark.read.parquet(data_path).where(F.col("bucket").isin(touched)),
                                 allowMissingColumns=True)
-    log = log.dropDuplicates(["bucket", "file_path", "landed_at"]).checkpoint(eager=True)
+    # The merged buckets are materialised before overwriting the paths they were read
+    # from; the first merge into a new table reads nothing back and skips that step.
+    log = log.dropDuplicates(["bucket", "file_path", "landed_at"])
+    log = log.checkpoint(eager=True) if reads_table else log.persist()
     latest = log.groupBy("bucket", "file_path").agg(F.max("landed_at").alias("_latest"),
                                                     F.count(F.lit(1)).alias("deliveries"))
     kept = (rows.drop("deliveries")
                 .join(latest, ["bucket", "file_path"])
                 .where(F.col("landed_at") == F.col("_latest"))
                 .drop("_latest"))
-    kept = (kept.dropDuplicates(key) if key else kept.dropDuplicates()).checkpoint(eager=True)
+    kept = kept.dropDuplicates(key) if key else kept.dropDuplicates()
+    if reads_table:
+        kept = kept.checkpoint(eager=True)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     kept.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(data_path)
     log.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(log_path)
+    log.unpersist()
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
