@@ -8,7 +8,9 @@ without loss first:
    smallest hash among its grams of ``GRAM`` bytes; equal strings have equal hashes.
 2. Only strings whose hash turns up in two documents go on.  Strings in a row with the same
    hash travel as one piece of text; of pieces equal within a block only the first one.
-3. Each suffix bucket sorts the strings of its pieces and finds the smallest doc_id of each.
+3. Buckets of hashes do the same with equal pieces of different blocks.  Where different
+   pieces have a hash in common, their suffixes are sorted to find each string's smallest
+   doc_id.
 
 Blocks and buckets grow in number with the corpus, not in size.
 """
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 from citylens.llm.frames import python_ready, row_slices, text_bytes
 from citylens.llm.suffixes import sort_suffixes
 
-#: Bytes of text in a block, and strings that are sorted at a time.
+#: Bytes of text in a block and of those hashed at a time, and strings that are sorted at a time.
 BLOCK_BYTES = 16 << 20
+HASH_BYTES = 1 << 18
 SORT_STRINGS = 2 << 20
 GRAM = 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +78,7 @@ def string_runs(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
 def _runs(texts: pa.Array, length: int) -> Iterator[tuple]:
     """Per slice of a block's texts: their bytes, offsets, first row and runs."""
     text, offsets = text_bytes(texts)
-    for a, b in row_slices(offsets):
+    for a, b in row_slices(offsets, HASH_BYTES):
         part = np.ascontiguousarray(text[offsets[a]:offsets[b]])
         yield part, offsets[a:b + 1] - offsets[a], a, string_runs(part, offsets[a:b + 1] - offsets[a], length)
 
@@ -89,11 +92,18 @@ def _split(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(bucket[rows[0]]), rows
 
 
+def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _hashes_of_block(table: pa.Table, length: int, buckets: int) -> pa.Table:
     """The distinct hashes of a block, in one row per bucket; equal low halves pass as equal."""
     found = [np.unique(runs[2]) for *_, runs in _runs(_named(table)["text"].combine_chunks(), length)]
     values = np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
-    rows = [(b, values[r].astype("<u4").tobytes()) for b, r in _split(values, buckets)]
+    rows = [(b, np.unique(values[r].astype("<u4")).tobytes()) for b, r in _split(values, buckets)]
     block = table["block"][0].as_py()
     return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int64()),
                      "block": pa.array([block] * len(rows), pa.int64()),
@@ -102,10 +112,10 @@ def _hashes_of_block(table: pa.Table, length: int, buckets: int) -> pa.Table:
 
 def _shared_hashes(table: pa.Table) -> pa.Table:
     """For each block the hashes of this bucket that another block has too."""
-    parts = [np.unique(np.frombuffer(h, "<u4")) for h in table["hashes"].to_pylist()]
+    parts = [np.frombuffer(h, "<u4") for h in table["hashes"].to_pylist()]
     values = np.sort(np.concatenate(parts))
     shared = np.unique(values[1:][values[1:] == values[:-1]])
-    kept = [p[np.isin(p, shared)].tobytes() for p in parts]
+    kept = [p[_found(p, shared)].tobytes() for p in parts]
     return pa.table({"block": table["block"], "bucket": table["bucket"], "hashes": pa.array(kept, pa.binary())})
 
 
@@ -135,7 +145,7 @@ def _pieces_of_block(docs: pa.Table, replies: pa.Table, length: int, buckets: in
     wanted = _in_two_documents(values, np.concatenate([np.empty(0, np.int64), *owner]))
     for bucket, at in _split(values, buckets):
         if bucket in shared:
-            wanted[at] |= np.isin(values[at].astype("<u4"), shared[bucket])
+            wanted[at] |= _found(values[at].astype("<u4"), shared[bucket])
     seen: dict[bytes, int] = {}
     done, sent, texts = [], [], []
     at = 0
@@ -190,21 +200,50 @@ def _cuts_of_bucket(table: pa.Table, length: int) -> pa.Table:
         text = np.concatenate([*(p[2] for p in pieces), np.zeros(length + 16, np.uint8)])
         sizes = numbers[:, 4] + length - 1
         starts = np.cumsum(sizes) - sizes
-        order = np.argsort(numbers[:, 0], kind="stable")
-        ends = np.flatnonzero(np.r_[numbers[order[1:], 0] != numbers[order[:-1], 0], True]) + 1
+        copies, order = _equal_pieces(text, starts, sizes, numbers)
+        spans = np.c_[numbers[copies, 2:4], numbers[copies, 3] + sizes[copies]]
+        found += _by_block(block[copies], spans)
+        ends = np.flatnonzero(np.r_[numbers[order[1:], 0] != numbers[order[:-1], 0], True][:len(order)]) + 1
         strings = np.r_[0, np.cumsum(numbers[order, 4])]
         first = 0
         while first < len(order):
-            fits = ends[(ends > first) & (strings[ends] - strings[first] <= SORT_STRINGS)]
-            upto = int(fits[-1]) if len(fits) else int(ends[ends > first][0])
+            at = np.searchsorted(ends, first, "right")
+            upto = int(np.searchsorted(strings[ends], strings[first] + SORT_STRINGS, "right"))
+            upto = int(ends[max(at, upto - 1)])
             chosen = order[first:upto]
             piece, spans = _repeated_spans(text, starts[chosen], numbers[chosen], length)
-            found += [(int(b), spans[block[chosen[piece]] == b].astype("<i8").tobytes())
-                      for b in np.unique(block[chosen[piece]])]
+            found += _by_block(block[chosen[piece]], spans)
             first = upto
     return _table(found, CUTS)
 
 
+def _by_block(block: np.ndarray, spans: np.ndarray) -> list[tuple[int, bytes]]:
+    return [(int(b), spans[block == b].astype("<i8").tobytes()) for b in np.unique(block)]
+
+
+def _equal_pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+                  numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(copies, rest)``: pieces that a smaller document has whole, and those left to sort.
+
+    A hash with one piece only needs no sorting.  ``rest`` is ordered by hash.
+    """
+    whole = memoryview(text)
+    order = np.lexsort((numbers[:, 1], numbers[:, 0]))
+    owner: dict[bytes, int] = {}
+    copies, rest, same, last = [], [], [], None
+    for i, value, doc, a, n in zip(order.tolist(), numbers[order, 0].tolist(), numbers[order, 1].tolist(),
+                                   starts[order].tolist(), sizes[order].tolist()):
+        if value != last:
+            rest += same if len(owner) > 1 else []
+            owner, same, last = {}, [], value
+        if owner.setdefault(bytes(whole[a:a + n]), doc) == doc:
+            same.append(i)
+        else:
+            copies.append(i)
+    rest += same if len(owner) > 1 else []
+    return np.array(copies, np.int64), np.array(rest, np.int64)
+
+
 def _repeated_spans(text: np.ndarray, starts: np.ndarray, numbers: np.ndarray,
                     length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the strings of some pieces; ``(piece, span)`` of those that a smaller document has."""

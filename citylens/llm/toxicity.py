@@ -20,27 +20,55 @@ from pyspark.sql import functions as F
 
 from citylens.llm.frames import python_ready, saved, texts
 
-#: Labelled documents that training may use, and words that the model may weigh; both bound
-#: the work on the driver.
+#: Labelled documents that training may use, and word features that the model may weigh; both
+#: bound the work on the driver.
 FIT_ROWS = 12_000
-MAX_WORDS = 50_000
+MAX_FEATURES = 3_000
 #: Lower case, sentence ends as newline and other ASCII signs as space; lengths stay the same.
 _PLAIN = bytes(10 if chr(c) in ".!?\n" else c if chr(c).isalnum() or c > 127 else 32
                for c in range(128)).lower() + bytes(range(128, 256))
 
 
+#: Lengths in bytes of the word beginnings that count besides the word, for inflected forms.
+_BEGINNINGS = (4, 5, 6)
+#: Distinct words whose weight a worker remembers before it starts afresh.
+CACHE_WORDS = 1_000_000
+
+
+def word_features(word: bytes) -> list[bytes]:
+    """The word itself and its beginnings, marked as such."""
+    return [word, *(word[:n] + b"-" for n in _BEGINNINGS if len(word) >= n)]
+
+
+class WordWeights(dict):
+    """Weight of each word seen, summed up once from those of its features."""
+
+    def __init__(self, features: dict[bytes, float]) -> None:
+        super().__init__()
+        self.features = features
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[word] = weight = sum(self.features.get(f, 0.0) for f in word_features(word))
+        return weight
+
+    def __reduce__(self):
+        return WordWeights, (self.features,)
+
+
 @dataclass(frozen=True)
 class SentenceModel:
     """Word weights and the bias of a sentence's log-odds of being toxic."""
 
-    weights: dict[bytes, float]
+    weights: WordWeights
     bias: float
 
     def sentences(self, text: bytes) -> list[tuple[int, int, float]]:
         """``(start, end, log-odds)`` in bytes of the sentences that have a word with a weight."""
-        found, start, get = [], 0, self.weights.get
+        found, start, weight = [], 0, self.weights.__getitem__
         for sentence in text.translate(_PLAIN).split(b"\n"):
-            known = [w for w in map(get, set(sentence.split())) if w]
+            known = [w for w in map(weight, set(sentence.split())) if w]
             if known:
                 found.append((start, start + len(sentence), self.bias + sum(known)))
             start += len(sentence) + 1
@@ -53,33 +81,60 @@ class SentenceModel:
 
 
 def fit_sentence_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
-                       max_words: int = MAX_WORDS, rounds: int = 150) -> SentenceModel:
+                       max_features: int = MAX_FEATURES, rounds: int = 200) -> SentenceModel:
     """Train on at most ``fit_rows`` labelled documents, picked by a hash of their id.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``, 0 or 1.
-    Words must occur in three documents, the ``max_words`` most common are weighed.  Without
-    both labels the model knows no words and scores every text alike, near 0.
+    The executors count words and their beginnings; those that tell the labels apart best, and
+    stand in at least two documents, are weighed.  Without both labels the model knows no
+    words and scores every text alike, near 0.
     """
-    spark = docs.sparkSession
+    spark = python_ready(docs)
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = saved(spark, marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows), "training_rows")
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("toxic", "text").collect()
-    toxic = np.array([r.toxic for r in rows], bool)
-    bags = [[set(s.split()) for s in (r.text or "").encode().translate(_PLAIN).split(b"\n")] for r in rows]
-    seen = Counter(w for bag in bags for w in set().union(*bag))
-    words = {w: i for i, (w, n) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:max_words])
-             if n >= 3}
-    if toxic.all() or not toxic.any() or not words:
-        return SentenceModel({}, -12.0)
-    sentence, word, owner = [], [], []
-    for d, bag in enumerate(bags):
-        for known in bag:
-            if ids := [words[w] for w in known if w in words]:
-                sentence += [len(owner)] * len(ids)
-                word += ids
-                owner.append(d)
-    weights, bias = _train(np.array(sentence), np.array(word), np.array(owner), toxic, len(words), rounds)
-    return SentenceModel({w: float(weights[i]) for w, i in words.items() if abs(weights[i]) > 0.05}, bias)
+    rows = saved(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                 .select(F.monotonically_increasing_id().alias("row"), "toxic", "text"), "training_texts")
+    toxic = rows.groupBy("toxic").count().collect()
+    total = {r.toxic: r["count"] for r in toxic}
+    if len(total) < 2:
+        return SentenceModel(WordWeights({}), -12.0)
+    counts = (rows.mapInArrow(_count_features, "feature binary, clean long, toxic long").groupBy("feature")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 2"))
+    gap = F.abs(F.col("toxic") / total[1] - F.col("clean") / total[0]) / F.sqrt(F.col("clean") + F.col("toxic"))
+    best = counts.orderBy(F.desc(gap), "feature").limit(max_features).select("feature").collect()
+    known = {bytes(r.feature): i for i, r in enumerate(best)}
+    marks = rows.select("row", "toxic").orderBy("row").toPandas()
+    found = rows.mapInArrow(partial(_known_features, known=known), "row long, features array<int>").toPandas()
+    sizes = found["features"].map(len).to_numpy(np.int64)
+    if not len(found):
+        return SentenceModel(WordWeights({}), -12.0)
+    weights, bias = _train(np.repeat(np.arange(len(found)), sizes), np.concatenate(found["features"].to_numpy()),
+                           np.searchsorted(marks["row"].to_numpy(), found["row"].to_numpy()),
+                           marks["toxic"].to_numpy() == 1, len(known), rounds)
+    return SentenceModel(WordWeights({f: float(weights[i]) for f, i in known.items() if abs(weights[i]) > 0.02}), bias)
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]):
+    counts = (Counter(), Counter())
+    for batch in batches:
+        for toxic, text in zip(batch.column("toxic").to_pylist(), texts(batch)):
+            words = set(text.translate(_PLAIN).split())
+            counts[toxic].update({f for w in words for f in word_features(w)})
+    features = list(counts[0].keys() | counts[1].keys())
+    yield pa.record_batch([pa.array(features, pa.binary()), *(pa.array([c[f] for f in features], pa.int64())
+                                                              for c in counts)], ["feature", "clean", "toxic"])
+
+
+def _known_features(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]):
+    """The features to weigh in each sentence that has any."""
+    for batch in batches:
+        rows, found = [], []
+        for row, text in zip(batch.column("row").to_pylist(), texts(batch)):
+            for sentence in text.translate(_PLAIN).split(b"\n"):
+                if ids := {known[f] for w in sentence.split() for f in word_features(w) if f in known}:
+                    rows.append(row)
+                    found.append(sorted(ids))
+        yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(found, pa.list_(pa.int32()))], ["row", "features"])
 
 
 def _train(sentence: np.ndarray, word: np.ndarray, owner: np.ndarray, toxic: np.ndarray,
