@@ -8,6 +8,7 @@ Arrow batch is also encoded by the sentencepiece library, and a difference stops
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
@@ -15,7 +16,6 @@ from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from citylens.llm.frames import python_ready
 
 #: Distinct words that a worker keeps encoded before it starts afresh.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 1_500_000
 SPACE = "▁"
+#: Symbols from which on a word's agenda is a heap, and the order of a pair that forms no piece.
+LONG_WORD = 100
+NEVER = float("inf")
 
 
 class PieceEncoder:
@@ -43,7 +46,26 @@ class PieceEncoder:
         self.words: dict[str, tuple[int, ...]] = {}
 
     def merge(self, text: str) -> list[str]:
-        """Pieces of one word: the best-scored adjacent pair merges first, the leftmost of equals."""
+        """Pieces of one word: the best-scored adjacent pair merges first, the leftmost of equals.
+
+        The agenda of a short word is a list that is searched for its best entry, which is
+        quickest; that of a long one is a heap.
+        """
+        if len(text) > LONG_WORD:
+            return self._merge_long(text)
+        symbols, order = list(text), self.order.get
+        agenda = [order(text[i:i + 2], NEVER) for i in range(len(text) - 1)]
+        while agenda and (best := min(agenda)) != NEVER:
+            i = agenda.index(best)
+            symbols[i:i + 2] = [new := symbols[i] + symbols[i + 1]]
+            del agenda[i]
+            if i:
+                agenda[i - 1] = order(symbols[i - 1] + new, NEVER)
+            if i < len(agenda):
+                agenda[i] = order(new + symbols[i + 1], NEVER)
+        return symbols
+
+    def _merge_long(self, text: str) -> list[str]:
         symbols, order = list(text), self.order
         n = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -90,19 +112,15 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
         """Ids of each text, the end id last; a null text is empty."""
-        end = self.library.eos_id()
-        for text in texts:
-            words = self.split(text or "")
-            try:
-                ids = list(chain.from_iterable(map(self.words.__getitem__, words)))
-            except KeyError:
-                self.learn(set(words))
-                ids = list(chain.from_iterable(map(self.words.get, words)))
+        end, rows = self.library.eos_id(), [self.split(text or "") for text in texts]
+        self.learn(set().union(*rows))
+        for words in rows:
+            ids = list(chain.from_iterable(map(self.words.__getitem__, words)))
             ids.append(end)
             yield ids
 
 
-_WORD = regex.compile(f"[ {SPACE}]+[^ {SPACE}]*")
+_WORD = re.compile(f"[ {SPACE}]+[^ {SPACE}]*")
 
 
 @lru_cache(maxsize=2)

@@ -14,26 +14,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylens.llm.frames import python_ready, saved
+from citylens.llm.frames import python_ready, row_slices, saved, text_bytes
 from citylens.session import scratch_dir
 from citylens.sources.filesystem import open_fs
 
-#: A block ends with the document that reaches this many ids.
-BLOCK_IDS = 1 << 20
+#: Bytes of text in a block.
+BLOCK_BYTES = 12 << 20
 #: Distinct words that a worker keeps encoded before it starts afresh.
-CACHE_WORDS = 800_000
-#: One space between two other characters starts a word that encodes on its own.
-_WORD_START = regex.compile(r"(?<=\S) (?=\S)")
+CACHE_WORDS = 1_500_000
 #: Lengths of the four ranks that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 _KEEP = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -41,17 +40,17 @@ _KEEP = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(ids by falling frequency, control bytes, data bytes)`` of an array of ids."""
-    values, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(values), np.uint32)
-    rank_of[order] = np.arange(len(values), dtype=np.uint32)
-    ranks = rank_of[place]
+    counts = np.bincount(ids)
+    values = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), np.uint32)
+    rank_of[values] = np.arange(len(values), dtype=np.uint32)
+    ranks = rank_of[ids]
     lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.ones(-(-len(ranks) // 4) * 4, np.uint8)
     padded[:len(ranks)] = lengths
     control = ((padded.reshape(-1, 4) - 1) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    wanted = np.arange(4) < lengths[:, None]
-    return values[order].astype("<u4"), control, ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[wanted]
+    wanted = np.arange(4, dtype=np.uint8) < lengths[:, None]
+    return values.astype("<u4"), control, ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[wanted]
 
 
 def unpack(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
@@ -65,38 +64,76 @@ def unpack(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, n: int) ->
     return ranked[words[starts] & _KEEP[lengths]]
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + n for n, b in enumerate(others)}
+
+
 class WordTokenizer:
     """A byte-level tokenizer that encodes each distinct word once.
 
     Byte-level vocabularies split a text before every single space between two words, so the
-    ids of a text are those of its words in a row.
+    ids of a text are those of its words in a row.  Texts with other white space beside a
+    space are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian u32."""
-        first, *words = _WORD_START.split(text)
-        try:
-            rest = b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            rest = b"".join(map(self.words.__getitem__, words))
-        return self._ids([first])[0] + rest
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.words) > CACHE_WORDS:
-            self.words = {}
-            new = list(words)
-        else:
-            new = [w for w in words if w not in self.words]
-        self.words.update(zip(new, self._ids([" " + w for w in new])))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._clear()
+
+    def _clear(self) -> None:
+        """Forget all words; entry 0 is the empty one."""
+        self.inner: dict[str, int] = {}
+        self.first: dict[str, int] = {}
+        self.ids = np.empty(0, np.uint32)
+        self.starts, self.sizes, self.odd = np.zeros(1, np.int32), np.zeros(1, np.int32), np.zeros(1, bool)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, number of ids per text)`` of a column of texts; a null is empty."""
+        if len(self.inner) + len(self.first) > CACHE_WORDS:
+            self._clear()
+        lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        first = np.asarray(lists.offsets)
+        coded = lists.values.slice(first[0], first[-1] - first[0]).dictionary_encode()
+        first = first - first[0]
+        entries = self._entries(self.inner, coded.dictionary.to_pylist(), " ")[np.asarray(coded.indices)]
+        odd = np.logical_or.reduceat(self.odd[entries], first[:-1]) if len(texts) else np.empty(0, bool)
+        entries[np.repeat(odd, np.diff(first))] = 0
+        begins = coded.dictionary.take(coded.indices.take(pa.array(first[:-1]))).to_pylist()
+        whole = np.flatnonzero(odd)
+        for row, text in zip(whole.tolist(), texts.take(pa.array(whole)).to_pylist()):
+            begins[row] = text or ""
+        entries[first[:-1]] = self._entries(self.first, begins, "")
+        sizes = self.sizes[entries]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        at = np.repeat(self.starts[entries] - (ends - sizes), sizes)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.ids[at], np.diff(np.r_[0, ends][first])
+
+    def _entries(self, known: dict[str, int], words: list[str], before: str) -> np.ndarray:
+        """Where the ids of each word are kept, after encoding the new ones with ``before`` in front."""
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        if new:
+            found = self._encode([before + w for w in new])
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            known.update(zip(new, range(len(self.starts), len(self.starts) + len(new))))
+            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes]
+            self.sizes = np.r_[self.sizes, sizes]
+            self.odd = np.r_[self.odd, [not w or w[0].isspace() or w[-1].isspace() for w in new]]
+            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))]
+        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of new words.  One of letters alone is a single piece, which the merges take as it is."""
+        merge, characters = self.tokenizer.model.tokenize, _byte_characters()
+        found: list = [[t.id for t in merge(w.encode().decode("latin-1").translate(characters))]
+                       if w[1:].isalpha() and w[0] == " " else None for w in words]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, coded in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            found[i] = coded.ids
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -126,28 +163,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataF
 
 def _write_batches(batches: Iterator[pa.RecordBatch], folder: str, definition, end_id: int):
     """Write one file for the whole partition; a retried task writes a file of its own."""
-    encoder, end = None, np.array([end_id], "<u4").tobytes()
     part, total, out, path = TaskContext.get().partitionId(), 0, None, ""
-    ids: list[bytes] = []
-    names: list[int | None] = []
-    held = 0
     for batch in batches:
-        encoder = encoder or word_tokenizer(definition.value)
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            ids.append(encoder.encode(text.as_py() or "") + end)
-            names.append(doc_id.as_py())
-            held += len(ids[-1]) // 4
-            if held >= BLOCK_IDS:
-                path, out = (path, out) if out else _new_file(folder, part)
-                out.write(block(names, ids))
-                total, held, ids, names = total + held, 0, [], []
-    if names:
-        path, out = (path, out) if out else _new_file(folder, part)
-        out.write(block(names, ids))
+        encoder = word_tokenizer(definition.value)
+        for a, b in row_slices(text_bytes(batch.column("text"))[1], BLOCK_BYTES):
+            ids, sizes = encoder.encode(batch.column("text").slice(a, b - a))
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            path, out = (path, out) if out else _new_file(folder, part)
+            out.write(block(batch.column("doc_id").slice(a, b - a), ids, sizes + 1))
+            total += len(ids)
     if out:
         out.close()
         yield pa.record_batch([pa.array([part], pa.int32()), pa.array([path]),
-                               pa.array([total + held], pa.int64())], ["part", "path", "n_ids"])
+                               pa.array([total], pa.int64())], ["part", "path", "n_ids"])
 
 
 def _new_file(folder: str, part: int):
@@ -157,14 +185,13 @@ def _new_file(folder: str, part: int):
     return path, files.open_output_stream(inner)
 
 
-def block(names: list[int | None], ids: list[bytes]) -> bytes:
-    """One block for documents ``names`` with their ids as little-endian u32."""
-    ranked, control, data = pack(np.frombuffer(b"".join(ids), "<u4"))
-    counts = [len(names), sum(map(len, ids)) // 4, len(ranked), len(data)]
+def block(names: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> bytes:
+    """One block for documents ``names``, each with its number of ids."""
+    ranked, control, data = pack(ids)
+    counts = np.array([len(names), len(ids), len(ranked), len(data)], "<u8")
     return b"".join(a.tobytes() for a in (
-        np.array(counts, "<u8"), np.array([n or 0 for n in names], "<i8"),
-        np.array([n is not None for n in names], np.uint8),
-        np.array([len(i) // 4 for i in ids], "<u8"), ranked, control, data))
+        counts, np.asarray(names.fill_null(0), "<i8"), np.asarray(names.is_valid(), np.uint8),
+        sizes.astype("<u8"), ranked, control, data))
 
 
 def read_blocks(path: str) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
