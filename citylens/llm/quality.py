@@ -21,7 +21,7 @@ from citylens.llm.frames import python_ready, saved, texts
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEATURES = ["mean_word_chars", "symbol_share", "dup_line_share", "repeat_share", "upper_share",
-            "punctuation_share", "digit_share", "distinct_share", "word_length_spread"]
+            "punctuation_share", "digit_share"]
 _UPPER = bytes(range(65, 91))
 _PUNCTUATION = b"!?.,;:|-_=+~^/\\()[]{}\"'`@"
 _DIGITS = b"0123456789"
@@ -30,6 +30,7 @@ _CONTINUATION = bytes(range(0x80, 0xC0))
 #: reaches the driver whatever the size of the corpus.
 FIT_ROWS = 20_000
 BINS = 512
+LEAST_RANGE = 0.05
 
 
 def statistics(text: bytes) -> tuple[list[int], list[float]]:
@@ -59,10 +60,8 @@ def statistics(text: bytes) -> tuple[list[int], list[float]]:
     numbers: dict[bytes, int] = {}
     ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
     repeated = _repeated(ids, len(numbers)) if n > 3 else 0
-    lengths = np.fromiter(map(len, words), np.float64, n)
     features = [chars / n, symbols / chars, again / max(lines, 1), repeated / n,
-                count(_UPPER) / chars, count(_PUNCTUATION) / chars, count(_DIGITS) / chars,
-                len(numbers) / n ** 0.8, float(lengths.std() / lengths.mean())]
+                count(_UPPER) / chars, count(_PUNCTUATION) / chars, count(_DIGITS) / chars]
     return [n, chars, symbols, again, repeated], features
 
 
@@ -119,11 +118,12 @@ def _expected_depth(n: int) -> float:
 def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> Forest:
     """Random trees over samples of ``rows``.
 
-    A split is drawn from the node's value range widened by its own width on both sides, so
-    that values outside everything seen before fall into an empty, hence short, branch.
+    A split is drawn from the node's value range, taken as LEAST_RANGE at least and widened by
+    half on both sides, so that values outside everything seen before fall into an empty, hence
+    short, branch.  That also holds for a statistic that ordinary documents never vary in.
     """
     rng = np.random.default_rng(seed)
-    height = int(np.ceil(np.log2(max(min(sample, len(rows)), 2)))) + 1
+    height = int(np.ceil(np.log2(max(min(sample, len(rows)), 2)))) + 2
     size = 2 ** (height + 1) - 1
     feature = np.full((trees, size), -1, np.int64)
     split, depth = np.zeros((trees, size)), np.zeros((trees, size))
@@ -131,14 +131,13 @@ def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int
         todo = [(0, 0, rows[rng.choice(len(rows), min(sample, len(rows)), replace=False)])]
         while todo:
             node, level, part = todo.pop()
-            low, high = (part.min(0), part.max(0)) if len(part) else (np.zeros(1), np.zeros(1))
-            varied = np.flatnonzero(high > low)
-            if level == height or len(part) < 2 or not len(varied):
+            if level == height or len(part) < 2:
                 depth[t, node] = level + _expected_depth(len(part))
                 continue
-            f = rng.choice(varied)
-            width = high[f] - low[f]
-            feature[t, node], split[t, node] = f, rng.uniform(low[f] - width / 2, high[f] + width / 2)
+            f = rng.integers(rows.shape[1])
+            low, high = part[:, f].min(), part[:, f].max()
+            width = max(high - low, LEAST_RANGE)
+            feature[t, node], split[t, node] = f, rng.uniform(low - width / 2, high + width / 2)
             right = part[:, f] >= split[t, node]
             todo += [(2 * node + 1, level + 1, part[~right]), (2 * node + 2, level + 1, part[right])]
     return Forest(feature, split, depth)
@@ -162,7 +161,7 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]):
 
 
 def fit_forest(stats: DataFrame, labels: DataFrame, min_words: int = 50,
-               max_repeat_percent: int = 50, max_good_loss: float = 0.01,
+               max_repeat_percent: int = 50, max_good_loss: float = 0.002,
                fit_rows: int = FIT_ROWS) -> Forest:
     """A forest over ordinary documents, with a threshold calibrated on ``labels(doc_id, quality)``.
 
