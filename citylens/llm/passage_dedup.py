@@ -31,9 +31,9 @@ from citylens.llm.frames import python_ready, row_slices, text_bytes
 from citylens.llm.suffixes import sort_suffixes
 
 #: Bytes of text in a block and of those hashed at a time, and strings that are sorted at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 HASH_BYTES = 1 << 18
-SORT_STRINGS = 2 << 20
+SORT_STRINGS = 1 << 19
 GRAM = 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

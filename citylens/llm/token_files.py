@@ -11,6 +11,7 @@ by falling frequency (u32); the control bytes; the data bytes.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -30,11 +31,14 @@ from citylens.session import scratch_dir
 from citylens.sources.filesystem import open_fs
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 #: Distinct words that a worker keeps encoded before it starts afresh.
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 1_000_000
 #: Lengths of the four ranks that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+#: How byte-level vocabularies write the bytes that are no visible Latin-1 characters.
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_MARKS = ".,;:!?"
 _KEEP = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
@@ -64,13 +68,6 @@ def unpack(ranked: np.ndarray, control: np.ndarray, data: np.ndarray, n: int) ->
     return ranked[words[starts] & _KEEP[lengths]]
 
 
-def _byte_characters() -> dict[int, int]:
-    """The character by which byte-level vocabularies write each byte."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in plain]
-    return {b: 256 + n for n, b in enumerate(others)}
-
-
 class WordTokenizer:
     """A byte-level tokenizer that encodes each distinct word once.
 
@@ -126,10 +123,23 @@ class WordTokenizer:
         return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
     def _encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of new words.  One of letters alone is a single piece, which the merges take as it is."""
-        merge, characters = self.tokenizer.model.tokenize, _byte_characters()
-        found: list = [[t.id for t in merge(w.encode().decode("latin-1").translate(characters))]
-                       if w[1:].isalpha() and w[0] == " " else None for w in words]
+        """Ids of new words.
+
+        Letters behind a space are one piece and the marks behind them another, which the
+        merges take as they are; all other words go through the whole tokenizer.
+        """
+        merge, tails = self.tokenizer.model.tokenize, {"": []}
+        found: list = []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if word[:1] != " " or not stem[1:].isalpha():
+                found.append(None)
+                continue
+            written = f"Ġ{stem[1:]}" if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = [token.id for token in merge(written)]
+            if (tail := word[len(stem):]) not in tails:
+                tails[tail] = [token.id for token in merge(tail)]
+            found.append(ids + tails[tail])
         rest = [i for i, ids in enumerate(found) if ids is None]
         for i, coded in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
             found[i] = coded.ids
@@ -138,7 +148,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that tasks share its words."""
+    """One tokenizer per worker process, so that tasks share its words; Spark has the threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)
 
 
