@@ -15,7 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -31,9 +31,9 @@ from citylens.session import scratch_dir
 from citylens.sources.filesystem import open_fs
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 8 << 20
 #: Distinct words that a worker keeps encoded before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 1_200_000
 #: Lengths of the four ranks that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 #: How byte-level vocabularies write the bytes that are no visible Latin-1 characters.
@@ -111,8 +111,10 @@ class WordTokenizer:
 
     def _entries(self, known: dict[str, int], words: list[str], before: str) -> np.ndarray:
         """Where the ids of each word are kept, after encoding the new ones with ``before`` in front."""
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
+        entries = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
+        missing = np.flatnonzero(entries < 0)
+        if len(missing):
+            new = list(dict.fromkeys([words[i] for i in missing.tolist()]))
             found = self._encode([before + w for w in new])
             sizes = np.fromiter(map(len, found), np.int32, len(found))
             known.update(zip(new, range(len(self.starts), len(self.starts) + len(new))))
@@ -120,7 +122,8 @@ class WordTokenizer:
             self.sizes = np.r_[self.sizes, sizes]
             self.odd = np.r_[self.odd, [not w or w[0].isspace() or w[-1].isspace() for w in new]]
             self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))]
-        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+            entries[missing] = [known[words[i]] for i in missing.tolist()]
+        return entries
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         """Ids of new words.
