@@ -239,11 +239,9 @@ def keep_good(docs: DataFrame, labels: DataFrame, min_words: int = 50,
               max_repeat_percent: int = 50) -> DataFrame:
     """``docs``, all columns as they came, without the documents that are rejected.
 
-    The texts are judged where they are read, without a shuffle.
+    Texts are measured and judged where they are read; only statistics are shuffled.
     """
-    labelled = docs.join(labels.select(F.col("doc_id").alias("labelled_id")).distinct(),
-                         F.col("doc_id") == F.col("labelled_id"), "left_semi")
-    forest = fit_forest(measured(labelled), labels, min_words, max_repeat_percent)
+    forest = fit_forest(measured(docs), labels, min_words, max_repeat_percent)
     return docs.mapInArrow(partial(_keep_batches, forest=forest, rule=(min_words, max_repeat_percent)),
                            docs.schema)
 
