@@ -18,8 +18,3 @@ def uniform_double(*key_parts: Column) -> Column:
     """A draw in [0, 1) with 53 random bits from a 64-bit hash of the key parts."""
     bits = F.shiftrightunsigned(F.xxhash64(*key_parts), 11)
     return bits.cast("double") / F.lit(float(1 << 53))
-
-
-def salt(buckets: int, *key_parts: Column) -> Column:
-    """Spread a hot key over ``buckets`` sub-keys, deterministically."""
-    return F.pmod(F.xxhash64(*key_parts), F.lit(buckets)).cast("int")

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.keys import KEY_COLUMNS, key_part, with_region_key
-from citylens.operators.common import broadcast_if_small
 
 def _pop() -> Column:
     return F.col("population")
@@ -38,19 +37,19 @@ def lookup_join(cities: DataFrame, regions: DataFrame, how: str = "inner") -> Da
     """Region name per city: city country upper-cased, lookup key used as written."""
     keyed = with_region_key(cities, upper_country=True, upper_region=False)
     lookup = region_lookup(regions, upper_country=False).select(*KEY_COLUMNS, "region_name")
-    joined = keyed.join(broadcast_if_small(lookup), KEY_COLUMNS, how)
+    joined = keyed.join(lookup, KEY_COLUMNS, how)
     return joined.select("file_path", "line_no", "region_name", "city")
 
 
 def sorted_join(cities: DataFrame, regions: DataFrame) -> DataFrame:
-    """Region name per city on (upper country, region as is), as a sort-merge join.
+    """Region name per city on (upper country, region as is), streaming the cities.
 
-    The de-duplicated lookup has unique keys, so the merge streams each key's cities;
-    AQE's skew handling splits a hot key's partition.
+    The de-duplicated lookup has unique keys.  Spark broadcasts it when it is small, so a
+    country with very many cities is never gathered in one task.
     """
     keyed = with_region_key(cities, upper_country=True, upper_region=False)
     lookup = region_lookup(regions, upper_country=True).select(*KEY_COLUMNS, "region_name")
-    joined = keyed.join(lookup.hint("merge"), KEY_COLUMNS, "inner")
+    joined = keyed.join(lookup, KEY_COLUMNS, "inner")
     return joined.select("file_path", "line_no", "region_name", "city")
 
 
@@ -69,7 +68,7 @@ def enrich_join(cities: DataFrame, regions: DataFrame, keep: list[str] | None =
     r = (with_region_key(regions, upper_country=True, upper_region=True).where(not_blank)
          .select(*KEY_COLUMNS, F.col("file_path").alias("region_file"),
                  F.col("line_no").alias("region_line_no"), "region_name"))
-    joined = c.join(broadcast_if_small(r), KEY_COLUMNS, "inner")
+    joined = c.join(r, KEY_COLUMNS, "inner")
     return joined.select(*ENRICHED_COLUMNS, *(keep or []))
 
 
@@ -84,7 +83,7 @@ def unmatched_city_keys(cities: DataFrame, regions: DataFrame) -> DataFrame:
     """
     used = _city_keys(cities).groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("lines"))
     known = region_lookup(regions, upper_country=True).select(*KEY_COLUMNS)
-    missing = used.join(broadcast_if_small(known), KEY_COLUMNS, "left_anti")
+    missing = used.join(known, KEY_COLUMNS, "left_anti")
     return missing.select(F.col("country_key").alias("country"),
                           F.col("region_key").alias("region"), "lines")
 
@@ -118,7 +117,7 @@ def regional_population_report(cities: DataFrame, regions: DataFrame) -> DataFra
         F.coalesce(F.sum(F.when(populated, _pop())), F.lit(0)).cast("bigint").alias("total_population"),
         F.max(F.when(populated, _pop())).alias("max_population"))
     lookup = region_lookup(regions, upper_country=True).select(*KEY_COLUMNS, "region_name")
-    joined = per_key.join(broadcast_if_small(lookup), KEY_COLUMNS, "inner")
+    joined = per_key.join(lookup, KEY_COLUMNS, "inner")
     return joined.select(F.col("country_key").alias("country"), F.col("region_key").alias("region"),
                          "region_name", "cities", "populated", "total_population", "max_population")
 
@@ -128,7 +127,7 @@ def region_top_city(cities: DataFrame, regions: DataFrame) -> DataFrame:
     valid = _city_keys(cities).where(F.col("city").isNotNull() & (_pop() >= 1))
     best = valid.groupBy(*KEY_COLUMNS).agg(F.max(F.struct("population", "city")).alias("_best"))
     lookup = region_lookup(regions, upper_country=True).select(*KEY_COLUMNS, "region_name")
-    joined = best.join(broadcast_if_small(lookup), KEY_COLUMNS, "inner")
+    joined = best.join(lookup, KEY_COLUMNS, "inner")
     return joined.select(F.col("country_key").alias("country"), F.col("region_key").alias("region"),
                          "region_name", F.col("_best.city").alias("city"),
                          F.col("_best.population").alias("population"))

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def executor_count(spark: SparkSession, default: int = 1) -> int:
-    value = spark.conf.get("spark.executor.instances", None)
-    return int(value) if value else default
-
-
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Round-robin repartition into exactly ``n`` partitions of near-equal size."""
     return df.repartition(n)
@@ -18,10 +13,5 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
 
 def rebalance_report(df: DataFrame, n: int) -> DataFrame:
     """partitions_before (as read), partitions_after and the row count of the rebalanced data."""
-    before = df.rdd.getNumPartitions()
-    moved = rebalance(df, n)
-    after = moved.rdd.getNumPartitions()
-    per_part = moved.groupBy(F.spark_partition_id().alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    return per_part.agg(F.lit(before).alias("partitions_before"),
-                        F.lit(after).alias("partitions_after"),
-                        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
+    return rebalance(df, n).agg(F.lit(df.rdd.getNumPartitions()).alias("partitions_before"),
+                                F.lit(n).alias("partitions_after"), F.count(F.lit(1)).alias("rows"))

@@ -24,8 +24,11 @@ def _pop() -> Column:
     return F.col("population")
 
 
-def rule(name: str) -> Column:
-    """The validity predicate of a job preset, never NULL."""
+def condition(name: str) -> Column:
+    """The validity condition of a job preset; NULL where a field it needs is missing.
+
+    A filter drops such rows, and its plain comparisons reach the Parquet scan.
+    """
     rules = {
         "clean": (_pop() >= 1) & F.col("longitude").isNotNull(),
         "histogram": _pop() >= 1,
@@ -33,9 +36,15 @@ def rule(name: str) -> Column:
         "decade": _pop() >= 0,
         "ranking": F.col("city").isNotNull() & (_pop() >= 1) & F.col("longitude").isNotNull(),
     }
-    return F.coalesce(rules[name], F.lit(False))
+    return rules[name]
+
+
+def rule(name: str) -> Column:
+    """The validity predicate of a job preset, never NULL."""
+    return F.coalesce(condition(name), F.lit(False))
 
 
+CLEAN_COLUMNS = ["file_path", "line_no", "city", "latitude", "longitude", "population"]
 PRESETS = ["clean", "histogram", "stats", "decade", "ranking"]
 
 
@@ -45,7 +54,7 @@ def valid_city_flags(cities: DataFrame) -> DataFrame:
 
 
 def filter_valid(cities: DataFrame, preset: str) -> DataFrame:
-    return cities.where(rule(preset))
+    return cities.where(condition(preset))
 
 
 def quality_counter_columns() -> list[Column]:
@@ -65,8 +74,7 @@ def quality_counters(cities: DataFrame) -> DataFrame:
 
 def clean_cities(cities: DataFrame) -> DataFrame:
     """Records kept by the cleaning job: populated and with a longitude; duplicates stay."""
-    return filter_valid(cities, "clean").select(
-        "file_path", "line_no", "city", "latitude", "longitude", "population")
+    return filter_valid(cities, "clean").select(*CLEAN_COLUMNS)
 
 
 def count_named_populated(cities: DataFrame) -> DataFrame:
@@ -105,6 +113,6 @@ def validate_lines(data_lines: DataFrame) -> DataFrame:
                          .alias("reason"), "line")
 
 
-__all__ = ["rule", "PRESETS", "valid_city_flags", "filter_valid", "quality_counters",
+__all__ = ["condition", "rule", "PRESETS", "valid_city_flags", "filter_valid", "quality_counters",
            "quality_counter_columns", "clean_cities", "count_named_populated",
            "validate_lines", "line_reason"]

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylens.functions.hashing import salt
 from citylens.operators.quality import filter_valid
 
 #: Sub-groups a (possibly hot) group is split into before the per-group ranking.
-DEFAULT_SALT_BUCKETS = 32
 
 
 def _rank_order() -> list[Column]:
@@ -36,24 +34,16 @@ def top_k_cities(cities: DataFrame, k: int = 100) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], value_cols: list[str],
-                    order: list[Column], k: int,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Top k distinct value tuples per group, numbered from 1, without one task per group.
-
-    Rows are hash-partitioned once by (group, salt), where the salt is a hash of the
-    value tuple: a hot group is spread over ``salt_buckets`` tasks and copies of a tuple
-    meet in the same task for de-duplication.  Each (group, salt) keeps its local top k;
-    the final ranking per group then sees at most ``salt_buckets * k`` rows.
+                    order: list[Column], k: int) -> DataFrame:
+    """Top k distinct value tuples per group, numbered from 1.
+
+    Copies are removed first, before and after a shuffle on the whole tuple.  Spark then keeps
+    only k rows per task and group ahead of the shuffle that ranks a group, so a hot group
+    never meets in one task.
     """
-    salted = (df.select(*group_cols, *value_cols)
-                .withColumn("_salt", salt(salt_buckets, *[F.col(c) for c in value_cols]))
-                .repartition(*[F.col(c) for c in group_cols], F.col("_salt"))
-                .dropDuplicates(group_cols + value_cols + ["_salt"]))
-    local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    survivors = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    ranked = survivors.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
-    return ranked.select(*group_cols, "rank", *value_cols)
+    distinct = df.select(*group_cols, *value_cols).dropDuplicates()
+    rank = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order))
+    return distinct.withColumn("rank", rank).where(F.col("rank") <= k).select(*group_cols, "rank", *value_cols)
 
 
 def top_k_per_country(cities: DataFrame, k: int = 10) -> DataFrame:

@@ -8,6 +8,8 @@ requested, which then costs one writer task by definition.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +32,34 @@ def plain_number_text(col: Column, dtype: T.DataType) -> Column:
     return F.when(~s.contains("E"), s).otherwise(F.coalesce(_strip_fraction_zeros(plain), s))
 
 
-def formatted(df: DataFrame) -> DataFrame:
-    """Every column as text: numbers in plain decimal, NULL kept as NULL."""
-    return df.select(*[plain_number_text(F.col(f.name), f.dataType).alias(f.name)
+#: Characters that would break the layout, and the letter that stands for them after a backslash.
+ESCAPES = {"\n": "n", "\r": "r"}
+
+
+def _escaped(text: Column, sep: str) -> Column:
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, letter in {**ESCAPES, sep: "t"}.items():
+        text = F.replace(text, F.lit(char), F.lit("\\" + letter))
+    return text
+
+
+def _unescaped(text: Column, sep: str) -> Column:
+    def plain(part: Column) -> Column:
+        for char, letter in {**ESCAPES, sep: "t"}.items():
+            part = F.replace(part, F.lit("\\" + letter), F.lit(char))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
+
+
+def formatted(df: DataFrame, sep: str = "\t") -> DataFrame:
+    """Every column as text: numbers in plain decimal, NULL kept as NULL.
+
+    In strings the separator, line breaks and backslashes are written as ``\\t``, ``\\n``,
+    ``\\r`` and ``\\\\``.
+    """
+    return df.select(*[(_escaped(F.col(f.name), sep) if isinstance(f.dataType, T.StringType)
+                        else plain_number_text(F.col(f.name), f.dataType)).alias(f.name)
                        for f in df.schema.fields])
 
 
@@ -44,17 +71,17 @@ def write_delimited(df: DataFrame, path: str, *, sep: str = "\t", header: bool =
     Values are written unquoted (the layout has no quoting) and NULL as an empty field.
     With ``header`` every part file starts with the column names.  ``order_by`` sorts
     globally (range-partitioned, no single reducer), so reading the part files in name
-    order gives the rows in order; ``single_file`` then concatenates the sorted
-    partitions in order into one file.  ``mode`` is the save mode; the default refuses to
+    order gives the rows in order; with ``single_file`` one task sorts and writes them all.  ``mode`` is the save mode; the default refuses to
     replace an existing target.
     """
-    body = df.orderBy(*order_by) if order_by else df
-    text = formatted(body)
     if single_file:
-        text = text.coalesce(1)
+        df = df.repartition(1)
+    if order_by:
+        df = df.sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
+    text = formatted(df, sep)
     (text.write.mode(mode)
          .option("sep", sep).option("header", header)
-         .option("quote", "").option("escapeQuotes", False)
+         .option("quote", "").option("escape", "").option("escapeQuotes", False)
          .option("nullValue", "").option("emptyValue", "")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(path))
@@ -66,9 +93,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep:
     lines = read_lines(spark, path, recursive=False)
     if header:
         lines = lines.where(F.col("line_no") > 1)
-    fields = F.split(F.col("line"), sep, -1)
+    fields = F.split(F.col("line"), re.escape(sep), -1)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.nullif(F.get(fields, i), F.lit(""))
-        cols.append((raw if isinstance(f.dataType, T.StringType) else raw.cast(f.dataType)).alias(f.name))
+        cols.append((_unescaped(raw, sep) if isinstance(f.dataType, T.StringType) else raw.cast(f.dataType)).alias(f.name))
     return lines.select(*cols)

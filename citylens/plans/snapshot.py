@@ -1,20 +1,12 @@
-"""A persistent table of current file contents, upserted one delivery at a time.
+"""A table of current file contents that deliveries are only ever appended to.
 
-A delivery is every line sharing ``(file_path, landed_at)``.  Merging a delivery replaces
-the whole previous content of its file: the file's lines are upserted by
-``(file_path, line_no)`` and lines of an older, longer delivery disappear.  A delivery
-older than the one already applied changes nothing, and applying a delivery twice, or
-in any batching, gives the same table.
+A delivery is every line sharing ``(file_path, landed_at)``.  Merging appends its rows, and an
+entry to the log of deliveries; nothing stored is rewritten, so a merge costs what it brings and
+a failed one leaves the table as it was.  Reading picks each file's latest delivery from the log:
+an older delivery arriving late changes nothing, one without rows empties its file, and applying
+a delivery twice, or in any batching, gives the same result.
 
-Layout (Parquet, partitioned by ``bucket = pmod(xxhash64(file_path), buckets)``)::
-
-    <table>/data/bucket=N/       current lines (plus any parsed columns)
-    <table>/deliveries/bucket=N/ every (file_path, landed_at) ever applied
-
-A merge rewrites only the buckets its deliveries touch, with dynamic partition
-overwrite.  The merged buckets are materialised with a reliable checkpoint first, so
-the job never overwrites a path it is still reading, and a failed merge leaves the
-previous buckets readable.
+Layout (Parquet): ``<table>/data`` holds the rows, ``<table>/deliveries`` the log.
 """
 
 from __future__ import annotations
@@ -24,82 +16,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    from citylens.sources import filesystem
-
-    fs, p = filesystem.open_fs(path)
-    return fs.get_file_info(p).type == pafs.FileType.Directory
-
-
-def bucket_of(col: str = "file_path", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
 
 def merge_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, *,
-                     buckets: int = DEFAULT_BUCKETS,
                      transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Upsert the deliveries in ``deliveries`` (raw line rows) into ``table``.
+    """Append the deliveries in ``deliveries`` (raw line rows) to ``table``.
 
-    ``transform`` maps raw line rows (file_path, line_no, line, written_at, landed_at,
-    bucket) to the stored row form; it must keep ``file_path``, ``line_no``,
-    ``landed_at`` and ``bucket``.  Identical copies are one.
+    ``transform`` maps raw line rows (file_path, line_no, line, written_at, landed_at) to the
+    stored form, which must keep ``file_path`` and ``landed_at``.  Identical copies are one.
     """
     incoming = deliveries.dropDuplicates(["file_path", "landed_at", "line_no"])
-    rows = transform(_bucketed(incoming, buckets)) if transform is not None else incoming
-    merge_by_file(spark, table, rows, incoming.select("file_path", "landed_at"),
-                  buckets=buckets, key=["file_path", "line_no"])
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df if "bucket" in df.columns else df.withColumn("bucket", bucket_of("file_path", buckets))
+    rows = transform(incoming) if transform is not None else incoming
+    merge_by_file(table, rows, deliveries.select("file_path", "landed_at"))
 
 
-def merge_by_file(spark: SparkSession, table: str, rows: DataFrame, deliveries: DataFrame, *,
-                  buckets: int = DEFAULT_BUCKETS, key: list[str] | None = None) -> None:
-    """Replace, per file, the stored rows by those of the file's latest delivery.
+def merge_by_file(table: str, rows: DataFrame, deliveries: DataFrame) -> None:
+    """Append distinct ``rows`` of ``deliveries`` to ``table``.
 
-    ``rows`` carry ``file_path`` and ``landed_at`` (any other columns are stored as they
-    are); ``deliveries`` lists every (file_path, landed_at) applied in this call, also
-    those that produced no rows.  Stored rows of a file are kept only if they belong to
-    its latest delivery so far; ``key`` de-duplicates the kept rows (default: whole rows).
-    Only the buckets of the files in ``deliveries`` are rewritten.
+    ``rows`` carry ``file_path`` and ``landed_at``; ``deliveries`` lists every such pair of this
+    call, also those without rows.  The log comes last, as it makes the rows visible.
     """
-    data_path, log_path = f"{table}/data", f"{table}/deliveries"
-    log = _bucketed(deliveries.select("file_path", "landed_at"), buckets).distinct()
-    rows = _bucketed(rows, buckets)
-    touched = sorted(r["bucket"] for r in log.select("bucket").distinct().collect())
-    if not touched:
-        return
-    reads_table = _exists(spark, log_path) or _exists(spark, data_path)
-    if _exists(spark, log_path):
-        log = log.unionByName(spark.read.parquet(log_path).where(F.col("bucket").isin(touched)))
-    if _exists(spark, data_path):
-        rows = rows.unionByName(spark.read.parquet(data_path).where(F.col("bucket").isin(touched)),
-                                allowMissingColumns=True)
-    # The merged buckets are materialised before overwriting the paths they were read
-    # from; the first merge into a new table reads nothing back and skips that step.
-    log = log.dropDuplicates(["bucket", "file_path", "landed_at"])
-    log = log.checkpoint(eager=True) if reads_table else log.persist()
-    latest = log.groupBy("bucket", "file_path").agg(F.max("landed_at").alias("_latest"),
-                                                    F.count(F.lit(1)).alias("deliveries"))
-    kept = (rows.drop("deliveries")
-                .join(latest, ["bucket", "file_path"])
-                .where(F.col("landed_at") == F.col("_latest"))
-                .drop("_latest"))
-    kept = kept.dropDuplicates(key) if key else kept.dropDuplicates()
-    if reads_table:
-        kept = kept.checkpoint(eager=True)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    kept.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(data_path)
-    log.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(log_path)
-    log.unpersist()
+    rows.write.mode("append").parquet(f"{table}/data")
+    deliveries.distinct().write.mode("append").parquet(f"{table}/deliveries")
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of the table (the ``bucket`` column is dropped)."""
-    return spark.read.parquet(f"{table}/data").drop("bucket")
+    """Rows of each file's latest delivery, with the number of its ``deliveries``."""
+    log = spark.read.parquet(f"{table}/deliveries").distinct()
+    latest = log.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"),
+                                          F.count(F.lit(1)).alias("deliveries"))
+    rows = spark.read.parquet(f"{table}/data").dropDuplicates()
+    return rows.join(latest, ["file_path", "landed_at"])

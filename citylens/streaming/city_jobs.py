@@ -1,16 +1,14 @@
 """Streaming versions of the city jobs.
 
-* :func:`ingest_city_files`   – upserts parsed records into the bucketed snapshot table;
-  a redelivered file replaces its earlier records by (file_path, line_no).
-* :func:`clean_cities`        – appends kept records of each file's first delivery.
-* :func:`region_enrichment`   – upserts enriched records (static lookup) per file.
+* :func:`ingest_city_files`, :func:`clean_cities`, :func:`region_enrichment` – append parsed,
+  cleaned or enriched records.
 * :func:`quality_counters`, :func:`population_class_stats`, :func:`top_k_cities` –
   keep per-file partial aggregates of each file's latest delivery (counters; count,
   sum, max and min per class; the file's top k pairs), so a redelivered file replaces
   its earlier contribution; results merge the partials.
 
-The append-only cleaning job cannot retract rows: it keeps each file's first delivery,
-which equals its latest because redelivered files repeat the same lines.
+All outputs are append-only tables (``plans.snapshot``) whose readers take each file's latest
+delivery, so a redelivered file replaces its earlier one everywhere.
 """
 
 from __future__ import annotations
@@ -21,12 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylens.functions import classes
 from citylens.operators import joins, quality, ranking
-from citylens.plans.snapshot import DEFAULT_BUCKETS, merge_by_file, merge_deliveries, read_snapshot
+from citylens.plans.snapshot import merge_by_file, merge_deliveries, read_snapshot
 from citylens.operators.joins import ENRICHED_COLUMNS
 from citylens.sources.city_lines import CITY_RECORD_COLUMNS, parse_fields
-from citylens.streaming.deliveries import (
-    delivery_stream, first_deliveries, read_batches, start, write_batch,
-)
+from citylens.streaming.deliveries import delivery_stream, start
 
 
 def _records(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -34,12 +30,11 @@ def _records(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def ingest_city_files(spark: SparkSession, landing: str, table: str, checkpoint: str, *,
-                      buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Upsert parsed city records of every landing delivery into ``table``."""
+    """Append parsed city records of every landing delivery to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(spark, table, batch, buckets=buckets,
-                         transform=lambda rows: _records(rows, keep=["landed_at", "bucket"]))
+        merge_deliveries(spark, table, batch, transform=lambda rows: _records(rows, keep=["landed_at"]))
 
     return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
                  available_now=available_now)
@@ -49,46 +44,40 @@ def read_city_table(spark: SparkSession, table: str) -> DataFrame:
     return read_snapshot(spark, table).select(*CITY_RECORD_COLUMNS)
 
 
-def _append_job(spark, landing, out, checkpoint, transform, max_files_per_trigger, available_now):
-    log = out + "/_deliveries"
+def clean_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append the cleaning job's kept records of landing files to ``out/rows``."""
+    def kept(rows: DataFrame) -> DataFrame:
+        return quality.filter_valid(_records(rows, keep=["landed_at"]), "clean").select(
+            *quality.CLEAN_COLUMNS, "landed_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = first_deliveries(spark, batch, batch_id, log)
-        write_batch(transform(rows), out + "/rows", batch_id)
+        merge_deliveries(spark, out + "/rows", batch, transform=kept)
 
     return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
                  available_now=available_now)
 
 
-def clean_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append the cleaning job's kept records of landing files to ``out/rows``."""
-    return _append_job(spark, landing, out, checkpoint,
-                       lambda rows: quality.clean_cities(_records(rows)),
-                       max_files_per_trigger, available_now)
-
-
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out + "/rows").drop("batch_id")
+    """The kept records of each file's latest delivery."""
+    return read_snapshot(spark, out + "/rows").select(*quality.CLEAN_COLUMNS)
 
 
 def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out: str,
-                      checkpoint: str, *, buckets: int = DEFAULT_BUCKETS,
+                      checkpoint: str, *,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Landing records enriched with every matching line of the static lookup.
 
-    Enriched rows are upserted per file into the bucketed table ``out/rows``: a
-    redelivered file replaces its earlier delivery's rows.
+    Enriched rows are appended to the table ``out/rows``, of which readers take each file's
+    latest delivery.
     """
-    regions = regions.persist()
     table = out + "/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
         enriched = joins.enrich_join(_records(rows, keep=["landed_at"]), regions, keep=["landed_at"])
-        merge_by_file(spark, table, enriched, rows.select("file_path", "landed_at"), buckets=buckets,
-                      key=["file_path", "line_no", "region_file", "region_line_no"])
+        merge_by_file(table, enriched, batch.select("file_path", "landed_at"))
 
     return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
                  available_now=available_now)
@@ -100,21 +89,18 @@ def read_enriched(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
-                        available_now, buckets=DEFAULT_BUCKETS):
+                        available_now):
     """Running state as partial aggregates per file, for each file's latest delivery.
 
-    Each batch computes ``partial`` per (file_path, landed_at) of its deliveries and
-    upserts them into the bucketed state table ``out/state``: a file's stored partials
-    are replaced when a newer delivery of it lands, and an older delivery arriving late
-    changes nothing.  Only the buckets of the batch's files are rewritten, and applying
-    a batch again gives the same table, so replays after a failure are harmless.
+    Each batch appends ``partial`` per (file_path, landed_at) of its deliveries to the table
+    ``out/state``; readers merge the partials of the latest deliveries.
     """
     table = out + "/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
         current = partial(_records(rows, keep=["landed_at"]))
-        merge_by_file(spark, table, current, rows.select("file_path", "landed_at"), buckets=buckets)
+        merge_by_file(table, current, batch.select("file_path", "landed_at"))
 
     return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
                  available_now=available_now)
@@ -155,7 +141,7 @@ def read_class_stats(spark: SparkSession, out: str) -> DataFrame:
     st = read_snapshot(spark, out + "/state").groupBy("class").agg(
         F.sum("count").cast("bigint").alias("count"), F.sum("sum").cast("bigint").alias("sum"),
         F.max("max").alias("max"), F.min("min").alias("min"))
-    return st.select("class", "count", F.floor(F.col("sum") / F.col("count")).cast("bigint").alias("avg"),
+    return st.select("class", "count", F.expr("sum div count").alias("avg"),
                      "max", "min")
 
 

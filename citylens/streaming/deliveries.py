@@ -1,4 +1,4 @@
-"""Streams of city file deliveries and the bookkeeping for redelivered files.
+"""Streams of city file deliveries.
 
 A landing folder receives one Parquet file per delivery (rows of the raw line table:
 file_path, line_no, line, written_at, landed_at).  The file source picks up new files in
@@ -11,16 +11,17 @@ and overwrites that key, so a batch replayed after a failure rewrites the same o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citylens.operators.common import broadcast_if_small
-from citylens.plans.snapshot import _exists
 from citylens.sources.city_lines import CITY_LINES_SCHEMA
 
 
+#: File streams take every new file, however old its timestamp is beside the newest one seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def delivery_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CITY_LINES_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(CITY_LINES_SCHEMA).format("parquet").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing)
@@ -55,21 +56,3 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(folder)
-
-
-def first_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, log: str) -> DataFrame:
-    """Rows of the batch that belong to the first delivery of their file.
-
-    Redeliveries carry the same lines again, so a file already applied in an earlier
-    batch is skipped, and within a batch only the earliest delivery of a file is kept.
-    The log keeps one row per file (not per line) and is written per batch id, which
-    makes replays idempotent.  Identical copies of a line within a delivery are one.
-    """
-    deliveries = batch.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    if _exists(spark, log):
-        earlier = spark.read.parquet(log).where(F.col("batch_id") < batch_id).select("file_path")
-        deliveries = deliveries.join(earlier, "file_path", "left_anti")
-    write_batch(deliveries, log, batch_id)
-    accepted = spark.read.parquet(f"{log}/batch_id={batch_id}")
-    rows = batch.join(broadcast_if_small(accepted), ["file_path", "landed_at"], "left_semi")
-    return rows.dropDuplicates(["file_path", "line_no"])

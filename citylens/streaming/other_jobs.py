@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylens.operators.words import DEFAULT_SEED, random_word
 from citylens.sources.text_files import number_lines, relative_to, with_scan_position
-from citylens.streaming.deliveries import read_batches, start, write_batch
+from citylens.streaming.deliveries import ANY_AGE, read_batches, start, write_batch
 
 POINTS_SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType()), T.StructField("split", T.IntegerType()),
@@ -29,7 +29,7 @@ def disc_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
 
     The aggregate runs in complete mode; each batch writes the current one-row result.
     """
-    reader = spark.readStream.schema(POINTS_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(POINTS_SCHEMA).format("parquet").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     r2 = F.col("x") * F.col("x") + F.col("y") * F.col("y")
@@ -62,7 +62,7 @@ def ingest_tree_files(spark: SparkSession, root: str, out: str, checkpoint: str,
     recovered per micro-batch from the scan position, exactly as in the batch reader.
     """
     reader = (spark.readStream.format("text").option("lineSep", "\n")
-                   .option("recursiveFileLookup", "true"))
+                   .option("recursiveFileLookup", "true").options(**ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     scanned = with_scan_position(reader.load(f"{root.rstrip('/')}/{folder}"))
@@ -87,7 +87,7 @@ def random_words(spark: SparkSession, landing: str, out: str, checkpoint: str, *
     Deduplication keeps one key per request in the checkpointed state store (use the
     RocksDB provider for large key counts); the file sink appends exactly once.
     """
-    reader = spark.readStream.schema(REQUESTS_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(REQUESTS_SCHEMA).format("parquet").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     once = reader.load(landing).dropDuplicates(["request_id"])

@@ -115,7 +115,7 @@ def test_copy_replaces_target(spark, tmp_folder):
     _write(tmp_folder, "src/data.txt", b"a\r\nb\nc")
     _write(tmp_folder, "store/data.txt", b"old target that is longer than the source\n")
     rows = files.ingest_file(spark, f"{tmp_folder}/src/data.txt", f"{tmp_folder}/store/data.txt").collect()
-    assert [(r.line_no, r.line) for r in rows] == [(1, "a"), (2, "b"), (3, "c")]
+    assert sorted((r.line_no, r.line) for r in rows) == [(1, "a"), (2, "b"), (3, "c")]
     with open(f"{tmp_folder}/store/data.txt", "rb") as f:
         assert f.read() == b"a\r\nb\nc"
 
@@ -150,10 +150,10 @@ def test_snapshot_upsert_is_idempotent(spark, tmp_folder):
     first = delivery("f.txt", t1, ["h", "a", "b", "c"])
     second = delivery("f.txt", t2, ["h", "a2"])
     other = delivery("g.txt", t1, ["h", "z"])
-    merge_deliveries(spark, table, first.unionByName(other), buckets=4)
-    merge_deliveries(spark, table, second, buckets=4)
-    merge_deliveries(spark, table, second, buckets=4)
-    merge_deliveries(spark, table, first, buckets=4)
+    merge_deliveries(spark, table, first.unionByName(other))
+    merge_deliveries(spark, table, second)
+    merge_deliveries(spark, table, second)
+    merge_deliveries(spark, table, first)
     got = sorted((r.file_path, r.line_no, r.line, r.deliveries) for r in read_snapshot(spark, table).collect())
     assert got == [("f.txt", 1, "h", 2), ("f.txt", 2, "a2", 2), ("g.txt", 1, "h", 1), ("g.txt", 2, "z", 1)]
 

@@ -79,8 +79,7 @@ def test_top_k_per_group_matches_brute_force(spark):
              f"n{rng.integers(30)}") for _ in range(2000)]
     df = spark.createDataFrame(rows, "country string, population bigint, city string")
     got = {(r.country, r["rank"]): (r.population, r.city) for r in ranking.top_k_per_group(
-        df, ["country"], ["population", "city"], [F.col("population").desc(), F.col("city").desc()], 10,
-        salt_buckets=4).collect()}
+        df, ["country"], ["population", "city"], [F.col("population").desc(), F.col("city").desc()], 10).collect()}
     want = {}
     for country in {r[0] for r in rows}:
         pairs = sorted({(p, n) for c, p, n in rows if c == country}, reverse=True)[:10]

@@ -61,7 +61,7 @@ def test_streams_restart_and_match_batch(spark, tmp_folder):
     d = _deliveries()
     jobs = {
         "table": lambda: city_jobs.ingest_city_files(spark, landing, tmp_folder + "/table",
-                                                     tmp_folder + "/ck1", buckets=4, max_files_per_trigger=1),
+                                                     tmp_folder + "/ck1", max_files_per_trigger=1),
         "clean": lambda: city_jobs.clean_cities(spark, landing, tmp_folder + "/clean", tmp_folder + "/ck2",
                                                 max_files_per_trigger=1),
         "counters": lambda: city_jobs.quality_counters(spark, landing, tmp_folder + "/counters",
@@ -103,7 +103,7 @@ def test_changed_redelivery_replaces_aggregates(spark, tmp_folder):
     regions = parse_region_records(region_lines_df(spark, REGION_LINES))
 
     def run():
-        city_jobs.region_enrichment(spark, landing, regions, *outs["enr"], buckets=4, max_files_per_trigger=1)
+        city_jobs.region_enrichment(spark, landing, regions, *outs["enr"], max_files_per_trigger=1)
         city_jobs.quality_counters(spark, landing, *outs["cnt"], max_files_per_trigger=1)
         city_jobs.population_class_stats(spark, landing, *outs["hist"], max_files_per_trigger=1)
         city_jobs.top_k_cities(spark, landing, *outs["top"], k=4, max_files_per_trigger=1)
