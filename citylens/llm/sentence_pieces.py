@@ -9,11 +9,11 @@ Arrow batch is also encoded by the sentencepiece library, and a difference stops
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import pyarrow as pa
 import sentencepiece
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from citylens.llm.frames import python_ready
 
 #: Distinct words that a worker keeps encoded before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 SPACE = "▁"
 #: Symbols from which on a word's agenda is a heap, and the order of a pair that forms no piece.
 LONG_WORD = 100
@@ -43,7 +43,7 @@ class PieceEncoder:
         self.digits = [b"%d" % i for i in range(size)]
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this vocabulary span words")
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of one word: the best-scored adjacent pair merges first, the leftmost of equals.
@@ -87,13 +87,13 @@ class PieceEncoder:
                 heappush(agenda, (order[pair], h, len(pair)))
         return [s for s in symbols if s]
 
-    def word(self, text: str) -> tuple[int, ...]:
+    def word(self, text: str) -> list[int]:
         """Ids of one word; a symbol outside the vocabulary becomes its UTF-8 bytes."""
         found: list[int] = []
         for piece in self.merge(text):
             i = self.ids.get(piece)
             found += [i] if i is not None else [self.bytes[b] for b in piece.encode()]
-        return tuple(found)
+        return found
 
     def split(self, text: str) -> list[str]:
         """Words with the spaces before them; the first has the space that the model puts there."""
@@ -106,16 +106,16 @@ class PieceEncoder:
         new = [w for w in words if w not in self.words]
         encoded = [self.word(w.replace(" ", SPACE)) for w in new]
         for word, ours, theirs in zip(new, encoded, self.library.encode([w[1:] for w in new], num_threads=1)):
-            if len(word) > 1 and list(ours) != theirs:
+            if len(word) > 1 and ours != theirs:
                 raise ValueError(f"encoding differs from the library for {word!r}")
-        self.words.update(zip(new, encoded))
+        self.words.update((word, array("I", ids).tobytes()) for word, ids in zip(new, encoded))
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
         """Ids of each text, the end id last; a null text is empty."""
         end, rows = self.library.eos_id(), [self.split(text or "") for text in texts]
         self.learn(set().union(*rows))
         for words in rows:
-            ids = list(chain.from_iterable(map(self.words.__getitem__, words)))
+            ids = array("I", b"".join(map(self.words.__getitem__, words))).tolist()
             ids.append(end)
             yield ids
 
