@@ -14,6 +14,12 @@ from collections.abc import Iterator
 CHUNK = 1 << 20
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` with the scheme by which pyarrow knows the store that Spark calls s3a or s3n."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
+
+
 def open_fs(path: str):
     """Return ``(filesystem, path_within_it)`` for a local path or a URI."""
     from pyarrow import fs as pafs
@@ -24,7 +30,7 @@ def open_fs(path: str):
             path = path[1:]
         return pafs.LocalFileSystem(), path
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        return pafs.FileSystem.from_uri(arrow_uri(path))
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 

@@ -9,6 +9,7 @@ from citylens.operators import stats
 from citylens.plans import files
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.plans.snapshot import merge_deliveries, read_snapshot
+from citylens.sources.filesystem import arrow_uri
 from citylens.sources.text_files import read_lines
 from citylens.streaming import city_jobs, other_jobs
 from tests.fixtures import T0, city_lines_df
@@ -78,3 +79,7 @@ def test_stream_reads_files_with_old_timestamps(spark, tmp_folder):
         os.utime(f"{tmp_folder}/inbox/{name}", (stamp, stamp))
         other_jobs.ingest_tree_files(spark, tmp_folder, out, ck)
     assert {r.line for r in other_jobs.read_tree_lines(spark, out).collect()} == {"new.txt", "old.txt"}
+
+
+def test_object_store_schemes():
+    assert arrow_uri("s3a://bucket/a") == "s3://bucket/a" and arrow_uri("hdfs://n/a") == "hdfs://n/a"
