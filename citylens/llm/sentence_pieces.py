@@ -2,19 +2,23 @@
 
 Adjacent symbol pairs wait in an agenda ordered by the score of the piece they would form;
 the best pair merges first, and its new neighbours join the agenda.  No piece spans a word
-start, so each distinct word is encoded once per worker and reused.  Every word new to an
-Arrow batch is also encoded by the sentencepiece library, and a difference stops the job.
+start, so each distinct word is encoded once per worker and reused.  The agendas of many short
+words are the rows of one array, and each step merges the best pair of every row.  Every word
+new to an Arrow batch is also encoded by the sentencepiece library, and a difference stops the
+job.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -25,9 +29,10 @@ from citylens.llm.frames import python_ready
 #: Distinct words that a worker keeps encoded before it starts afresh.
 CACHE_WORDS = 600_000
 SPACE = "▁"
-#: Symbols from which on a word's agenda is a heap, and the order of a pair that forms no piece.
-LONG_WORD = 100
-NEVER = float("inf")
+#: Characters up to which a word shares an array with others, and the words in an array.
+SHORT_WORD, ARRAY_WORDS = 40, 4096
+#: Place in the agenda of a pair that forms no piece.
+NEVER = np.iinfo(np.int32).max
 
 
 class PieceEncoder:
@@ -44,28 +49,68 @@ class PieceEncoder:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this vocabulary span words")
         self.words: dict[str, bytes] = {}
+        self._number_pieces()
+
+    def _number_pieces(self) -> None:
+        """Number the pieces from the best score down, then the bytes, and list which two form which third."""
+        pieces = sorted(self.order, key=self.order.get)
+        number = {piece: n for n, piece in enumerate(pieces)}
+        scores = [self.order[piece] for piece in pieces if piece.strip(SPACE)]
+        if len(set(scores)) < len(scores):
+            raise ValueError("pieces of this vocabulary share a score")
+        self.id_of = np.array([self.ids[piece] for piece in pieces] + self.bytes, np.uint32)
+        self.characters = np.full(0x110000, -1, np.int32)
+        self.characters[:128] = len(pieces) + np.arange(128)
+        for n, piece in enumerate(pieces):
+            if len(piece) == 1:
+                self.characters[ord(piece)] = n
+        halves = sorted((number[piece[:i]] << 32 | number[piece[i:]], n) for n, piece in enumerate(pieces)
+                        for i in range(1, len(piece)) if piece[:i] in number and piece[i:] in number)
+        self.pairs = np.array([pair for pair, _ in halves] + [np.iinfo(np.int64).max])
+        self.formed = np.array([n for _, n in halves] + [NEVER], np.int32)
+
+    def _form(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Number of the piece that each pair of pieces forms; -1 stands for no piece."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.formed[at], NEVER)
+
+    def short_words(self, words: list[str]) -> list[bytes]:
+        """Ids (u32) of words of similar length; all take one merge per step.
+
+        Words with several spaces or with characters beyond the vocabulary go one by one.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        symbols = np.full((len(words), sizes.max() + 2), -1, np.int32)
+        filled = np.arange(symbols.shape[1] - 1) < sizes[:, None]
+        symbols[:, 1:][filled] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        odd = filled & (symbols[:, 1:] < 0)
+        odd[:, 1:] |= symbols[:, 2:] == self.characters[ord(SPACE)]
+        merged, rows = symbols[:, 1:].copy(), np.arange(len(words))
+        agenda = self._form(symbols[:, :-1], symbols[:, 1:])
+        while len(rows):
+            at = agenda.argmin(1)
+            best = agenda[np.arange(len(rows)), at]
+            going = best < NEVER
+            if not going.all():
+                merged[rows[~going], :symbols.shape[1] - 1] = symbols[~going, 1:]
+                rows, at, best, symbols, agenda = (a[going] for a in (rows, at, best, symbols, agenda))
+            sizes[rows] -= 1
+            each, behind = np.arange(len(rows)), np.arange(symbols.shape[1] - 1) > at[:, None]
+            symbols = np.where(behind, symbols[:, 1:], symbols[:, :-1])
+            symbols[each, at] = best
+            agenda = np.where(behind[:, :-1], agenda[:, 1:], agenda[:, :-1])
+            agenda[each, at - 1] = self._form(symbols[each, at - 1], symbols[each, at])
+            agenda[each, at] = self._form(symbols[each, at], symbols[each, at + 1])
+        ids = self.id_of[merged[np.arange(merged.shape[1]) < sizes[:, None]]].tobytes()
+        ends = (4 * np.cumsum(sizes)).tolist()
+        found = [ids[a:b] for a, b in zip([0, *ends], ends)]
+        for i in np.flatnonzero(odd.any(1)).tolist():
+            found[i] = self.word(words[i])
+        return found
 
     def merge(self, text: str) -> list[str]:
-        """Pieces of one word: the best-scored adjacent pair merges first, the leftmost of equals.
-
-        The agenda of a short word is a list that is searched for its best entry, which is
-        quickest; that of a long one is a heap.
-        """
-        if len(text) > LONG_WORD:
-            return self._merge_long(text)
-        symbols, order = list(text), self.order.get
-        agenda = [order(text[i:i + 2], NEVER) for i in range(len(text) - 1)]
-        while agenda and (best := min(agenda)) != NEVER:
-            i = agenda.index(best)
-            symbols[i:i + 2] = [new := symbols[i] + symbols[i + 1]]
-            del agenda[i]
-            if i:
-                agenda[i - 1] = order(symbols[i - 1] + new, NEVER)
-            if i < len(agenda):
-                agenda[i] = order(new + symbols[i + 1], NEVER)
-        return symbols
-
-    def _merge_long(self, text: str) -> list[str]:
+        """Pieces of one word of any length: the best-scored adjacent pair merges first."""
         symbols, order = list(text), self.order
         n = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -87,13 +132,13 @@ class PieceEncoder:
                 heappush(agenda, (order[pair], h, len(pair)))
         return [s for s in symbols if s]
 
-    def word(self, text: str) -> list[int]:
-        """Ids of one word; a symbol outside the vocabulary becomes its UTF-8 bytes."""
-        found: list[int] = []
+    def word(self, text: str) -> bytes:
+        """Ids (u32) of one word; a symbol outside the vocabulary becomes its UTF-8 bytes."""
+        found = array("I")
         for piece in self.merge(text):
             i = self.ids.get(piece)
-            found += [i] if i is not None else [self.bytes[b] for b in piece.encode()]
-        return found
+            found.extend([i] if i is not None else [self.bytes[b] for b in piece.encode()])
+        return found.tobytes()
 
     def split(self, text: str) -> list[str]:
         """Words with the spaces before them; the first has the space that the model puts there."""
@@ -103,12 +148,18 @@ class PieceEncoder:
         """Encode new words and compare each with the library's encoding."""
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        new = [w for w in words if w not in self.words]
-        encoded = [self.word(w.replace(" ", SPACE)) for w in new]
-        for word, ours, theirs in zip(new, encoded, self.library.encode([w[1:] for w in new], num_threads=1)):
-            if len(word) > 1 and ours != theirs:
+        new = sorted([w for w in words if w not in self.words], key=len)
+        short = bisect_right(new, SHORT_WORD, key=len)
+        for i in range(0, short, ARRAY_WORDS):
+            part = new[i:min(i + ARRAY_WORDS, short)]
+            self._keep(part, self.short_words([w.replace(" ", SPACE) for w in part]))
+        self._keep(new[short:], [self.word(w.replace(" ", SPACE)) for w in new[short:]])
+
+    def _keep(self, words: list[str], encoded: list[bytes]) -> None:
+        for word, ours, theirs in zip(words, encoded, self.library.encode([w[1:] for w in words], num_threads=1)):
+            if len(word) > 1 and ours != array("I", theirs).tobytes():
                 raise ValueError(f"encoding differs from the library for {word!r}")
-        self.words.update((word, array("I", ids).tobytes()) for word, ids in zip(new, encoded))
+        self.words.update(zip(words, encoded))
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
         """Ids of each text, the end id last; a null text is empty."""

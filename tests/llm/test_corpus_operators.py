@@ -136,7 +136,8 @@ def test_pieces_equal_the_library(docs, rows, tokenizer_dir):
         ids = encoder.library.encode(t or "", add_eos=True)
         assert got[i].ids == ids
         assert got[i].decoded_sha256 == hashlib.sha256(encoder.library.decode(ids).encode()).hexdigest()
-    assert encoder.merge("▁threadharbor") == encoder._merge_long("▁threadharbor")
+    words = ["▁threadharbor", "▁a", "▁", "▁in.\nthe", "▁naïve", "▁漢字かな", "▁x\x00y"]
+    assert encoder.short_words(words) == [encoder.word(word) for word in words]
 
 
 def test_archives_round_trip(spark):
