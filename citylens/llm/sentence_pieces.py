@@ -20,14 +20,15 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylens.llm.frames import python_ready
+from citylens.llm.frames import python_ready, row_slices, text_bytes
 
 #: Distinct words that a worker keeps encoded before it starts afresh.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_200_000
 SPACE = "▁"
 #: Characters up to which a word shares an array with others, and the words in an array.
 SHORT_WORD, ARRAY_WORDS = 40, 4096
@@ -45,7 +46,7 @@ class PieceEncoder:
         self.ids = {lib.id_to_piece(i): i for i in range(size) if not special[i]}
         self.order = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.digits = [b"%d" % i for i in range(size)]
+        self.digits = pa.array([str(i) for i in range(size)])
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this vocabulary span words")
         self.words: dict[str, bytes] = {}
@@ -161,14 +162,27 @@ class PieceEncoder:
                 raise ValueError(f"encoding differs from the library for {word!r}")
         self.words.update(zip(words, encoded))
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, the end id last; a null text is empty."""
-        end, rows = self.library.eos_id(), [self.split(text or "") for text in texts]
-        self.learn(set().union(*rows))
-        for words in rows:
-            ids = array("I", b"".join(map(self.words.__getitem__, words))).tolist()
-            ids.append(end)
-            yield ids
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        odd = pc.match_substring_regex(texts, f"^$|^ |  |{SPACE}")
+        lists = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = [" " + word for word in words.dictionary.to_pylist()]
+        separate = {i: self.split(texts[i].as_py()) for i in np.flatnonzero(odd).tolist()}
+        self.learn(set(distinct).union(*separate.values()))
+        known = list(map(self.words.__getitem__, distinct))
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts, used = np.cumsum(sizes) - sizes, np.asarray(words.indices)
+        sizes = sizes[used]
+        ends = np.cumsum(sizes)
+        ids = np.frombuffer(b"".join(known), np.uint32)[np.repeat(starts[used] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        bounds = np.r_[0, ends][np.asarray(lists.offsets) - lists.offsets[0].as_py()].tolist()
+        found = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+        for i, parts in separate.items():
+            found[i] = np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.uint32)
+        end = np.array([self.library.eos_id()], np.uint32)
+        return [np.concatenate([row, end]) for row in found]
 
 
 _WORD = re.compile(f"[ {SPACE}]+[^ {SPACE}]*")
@@ -199,17 +213,20 @@ def encode_documents(docs: DataFrame, model: bytes, keep: tuple[str, ...] = (),
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes, with_ids: bool):
     encoder = piece_encoder(model)
-    decode, digits = encoder.library.decode, encoder.digits
+    decode = encoder.library.decode
     for whole in batches:
-        for first in range(0, whole.num_rows, 1000):
-            batch = whole.slice(first, 1000)
-            rows: list[tuple] = []
-            for ids in encoder.encode(batch.column("text").to_pylist()):
-                rows.append((len(ids), sha256(b" ".join(map(digits.__getitem__, ids))).hexdigest(),
-                             sha256(decode(ids).encode()).hexdigest(), *[ids] * with_ids))
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
-            names = ["n_tokens", "ids_sha256", "decoded_sha256", "ids"][:3 + with_ids]
-            kept = [n for n in batch.schema.names if n != "text"]
-            yield pa.record_batch(
-                [*(batch.column(n) for n in kept),
-                 *(pa.array([r[k] for r in rows], kinds[k]) for k in range(len(names)))], [*kept, *names])
+        for first, last in row_slices(text_bytes(whole.column("text"))[1]):
+            batch = whole.slice(first, last - first)
+            rows = encoder.encode(batch.column("text"))
+            sizes, ids = np.fromiter(map(len, rows), np.int64, len(rows)), pa.array(np.concatenate(rows).astype(np.int32))
+            offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+            written = pc.binary_join(pa.ListArray.from_arrays(offsets, encoder.digits.take(ids)), " ")
+            columns = {
+                **{name: batch.column(name) for name in batch.schema.names if name != "text"},
+                "n_tokens": pa.array(sizes),
+                "ids_sha256": pa.array([sha256(text).hexdigest() for text in written.cast(pa.binary()).to_pylist()], pa.string()),
+                "decoded_sha256": pa.array([sha256(decode(row.tolist()).encode()).hexdigest() for row in rows], pa.string()),
+            }
+            if with_ids:
+                columns["ids"] = pa.ListArray.from_arrays(offsets, ids)
+            yield pa.record_batch(columns)
