@@ -4,6 +4,7 @@
     python -m citylens load /data/cities --points 2 100000 42 --words 3 5 8
     python -m citylens population_class_stats /data/cities --show 20
     python -m citylens top_k_cities /data/cities --out /data/reports/top_k --format parquet
+    python -m citylens kmeans_sum_fit /data/cities --set k=3 --set columns=latitude,longitude
     python -m citylens stream population_class_stats /landing /out/hist /ckpt/hist --once
     python -m citylens --list
 """
@@ -33,6 +34,11 @@ def _jobs():
     return jobs
 
 
+def _settings(job) -> dict:
+    """Parameters of a job that a user may set, with their defaults."""
+    return {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="citylens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -42,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, such as k, step or columns (see --list)")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--cities", help="load: folder of city text files to append as a delivery")
     parser.add_argument("--regions", help="load: folder of region lookup files (replaces the lookup)")
@@ -63,14 +71,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
             doc = (inspect.getdoc(fn) or "").split("\n")[0]
-            print(f"{name:45s} {doc}")
+            settings = " ".join(f"{p}={v}" for p, v in _settings(fn).items())
+            print(f"{name:45s} {doc}" + f" [{settings}]" * bool(settings))
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
+    defaults, chosen = _settings(jobs[args.job]), {}
+    for name, _, value in (text.partition("=") for text in args.set):
+        if name not in defaults:
+            parser.error(f"{args.job} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
+        chosen[name] = type(defaults[name])(value)
     from citylens.session import build_session
 
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **chosen)
     if args.out:
         writer = result.write.mode("errorifexists")
         (writer.option("header", True).csv(args.out) if args.format == "csv"

@@ -9,6 +9,7 @@ read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from citylens.operators import cluster, joins, lines, points, quality, ranking,
 from citylens.operators.partitions import rebalance_report
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.session import checkpoint_root, scratch_dir
+from citylens.sources import filesystem
 from citylens.sources.city_lines import CITY_RECORD_SCHEMA
 from citylens.sources.regions import parse_region_records
 from citylens.sources.tables import load_table
@@ -152,17 +154,35 @@ def validate_city_lines(spark, data_dir):
     return spark.read.parquet(f"{out}/lines").select("file_path", "line_no", "reason", "line")
 
 
+def _city_table_versions(spark, data_dir) -> str:
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return f"{checkpoint_root(spark)}/citylens/tables/cities-{hashlib.sha1(where.encode()).hexdigest()[:20]}"
+
+
+def city_table(spark, data_dir):
+    """The table that ``convert_city_text_to_table`` last made from this data folder."""
+    path = filesystem.published(_city_table_versions(spark, data_dir))
+    if path is None:
+        raise FileNotFoundError(f"no city table of {data_dir} yet; run convert_city_text_to_table")
+    schema = T.StructType(CITY_RECORD_SCHEMA.fields + [T.StructField("country_part", T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def convert_city_text_to_table(spark, data_dir):
-    """City records as a Parquet table partitioned by lower-cased country, read back."""
+    """City records as a Parquet table partitioned by lower-cased country, read back.
+
+    Each run replaces the table that ``city_table`` reads; readers of the earlier one finish
+    undisturbed.
+    """
     out = scratch_dir(spark, "city_table")
     recs = cities(spark, data_dir)
     part = F.coalesce(F.lower("country"), F.lit("__null__"))
     # REBALANCE clusters rows by partition value and lets AQE split a hot country's share
     # into several files instead of one task per country.
     (recs.withColumn("country_part", part).hint("rebalance", "country_part")
-         .write.mode("overwrite").partitionBy("country_part").parquet(out))
-    schema = T.StructType(CITY_RECORD_SCHEMA.fields + [T.StructField("country_part", T.StringType())])
-    return spark.read.schema(schema).parquet(out)
+         .write.partitionBy("country_part").parquet(out))
+    filesystem.publish(_city_table_versions(spark, data_dir), out)
+    return city_table(spark, data_dir)
 
 
 # --- line reports ------------------------------------------------------------------------
@@ -184,9 +204,9 @@ def population_summary_stats(spark, data_dir):
     return stats.population_summary_stats(cities(spark, data_dir))
 
 
-def population_class_counts(spark, data_dir):
-    """Records per base-10 class, labelled by the class's exclusive upper bound."""
-    return stats.class_counts(cities(spark, data_dir), 10.0)
+def population_class_counts(spark, data_dir, step: float = 10.0):
+    """Records per logarithmic class of base ``step``, labelled by the exclusive upper bound."""
+    return stats.class_counts(cities(spark, data_dir), step)
 
 
 def population_class_counts_fractional_step(spark, data_dir):
@@ -194,18 +214,18 @@ def population_class_counts_fractional_step(spark, data_dir):
     return stats.class_counts(cities(spark, data_dir), 1.5)
 
 
-def population_class_stats(spark, data_dir):
-    """Per base-10 class: count, integer average, max, min; written as TSV with a header."""
+def population_class_stats(spark, data_dir, step: float = 10.0):
+    """Per logarithmic class of base ``step``: count, integer average, max, min; written as TSV with a header."""
     out = scratch_dir(spark, "population_class_stats")
-    hist = stats.class_stats(cities(spark, data_dir), 10.0)
+    hist = stats.class_stats(cities(spark, data_dir), step)
     write_delimited(hist, out, sep="\t", header=True, order_by=[F.col("class")], single_file=True)
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ["class", "count", "avg", "max", "min"]])
     return read_delimited(spark, out, schema, sep="\t", header=True)
 
 
-def subdecade_histogram(spark, data_dir):
-    """Ten bins per power of ten, labelled by lower bound, with count, min, max and average."""
-    return stats.subdecade_histogram(cities(spark, data_dir), 10)
+def subdecade_histogram(spark, data_dir, bins: int = 10):
+    """``bins`` bins per power of ten, labelled by lower bound, with count, min, max and average."""
+    return stats.subdecade_histogram(cities(spark, data_dir), bins)
 
 
 def decade_histogram(spark, data_dir):
@@ -355,8 +375,7 @@ def _population(recs: DataFrame):
     return F.col("population").cast("double")
 
 
-def _sum_x():
-    return cluster.sum_value(["population", "latitude", "longitude"])
+SUM_COLUMNS = "population,latitude,longitude"
 
 
 def seed_pivots(spark, data_dir, k: int = K_CLUSTERS):
@@ -456,24 +475,25 @@ def cluster_profiles(spark, data_dir, k: int = K_CLUSTERS):
     return cluster.cluster_profiles(labelled, result.pivots)
 
 
-def fit_sum(spark, data_dir, k: int = K_CLUSTERS, refit: bool = False) -> cluster.Fit:
+def fit_sum(spark, data_dir, k: int = K_CLUSTERS, columns: str = SUM_COLUMNS,
+            refit: bool = False) -> cluster.Fit:
     """Fit (or, unless ``refit``, load the published) summed-value model."""
     def fit_fn():
         recs = cities(spark, data_dir)
-        return cluster.fit(recs, _sum_x(), k, FILE_ORDER, tol=0.1, max_rounds=100)
+        return cluster.fit(recs, cluster.sum_value(columns.split(",")), k, FILE_ORDER, tol=0.1, max_rounds=100)
 
-    return _fit_or_load(spark, data_dir, "kmeans_sum", k, fit_fn, refit)
+    return _fit_or_load(spark, data_dir, f"kmeans_sum-{columns.replace(',', '-')}", k, fit_fn, refit)
 
 
-def kmeans_sum_fit(spark, data_dir, k: int = K_CLUSTERS):
-    """Medoid clustering of population + latitude + longitude, tolerance 0.1."""
-    return cluster.fit_frame(spark, fit_sum(spark, data_dir, k, refit=True))
+def kmeans_sum_fit(spark, data_dir, k: int = K_CLUSTERS, columns: str = SUM_COLUMNS):
+    """Medoid clustering of the sum of the given columns, tolerance 0.1."""
+    return cluster.fit_frame(spark, fit_sum(spark, data_dir, k, columns, refit=True))
 
 
-def kmeans_sum_labels(spark, data_dir, k: int = K_CLUSTERS):
+def kmeans_sum_labels(spark, data_dir, k: int = K_CLUSTERS, columns: str = SUM_COLUMNS):
     """Every record with its summed value and cluster (NULL when a column is missing)."""
-    result = fit_sum(spark, data_dir, k)
+    result = fit_sum(spark, data_dir, k, columns)
     recs = cities(spark, data_dir)
-    return (cluster.label(recs.withColumn("x", _sum_x()), F.col("x"), result.pivots,
+    return (cluster.label(recs.withColumn("x", cluster.sum_value(columns.split(","))), F.col("x"), result.pivots,
                           keep_missing=True)
                    .select("file_path", "line_no", "x", "cluster"))

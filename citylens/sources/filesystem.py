@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import codecs
 import os
+import time
+import uuid
 from collections.abc import Iterator
 
 CHUNK = 1 << 20
@@ -138,6 +140,33 @@ def fingerprint(path: str) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()
 
 
+def publish(folder: str, target: str) -> None:
+    """Make ``target`` the current version of what ``folder`` stands for.
+
+    A small new file names it, so nothing is overwritten and no folder is renamed, which
+    object stores cannot do; readers see the old version or the new one.
+    """
+    fs, path = open_fs(folder)
+    fs.create_dir(path, recursive=True)
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    with fs.open_output_stream(f"{path}/{name}.part") as out:
+        out.write(target.encode())
+    fs.move(f"{path}/{name}.part", f"{path}/{name}.current")
+
+
+def published(folder: str) -> str | None:
+    """The target last published under ``folder``, or None."""
+    from pyarrow import fs as pafs
+
+    fs, path = open_fs(folder)
+    names = [i.path for i in fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+             if i.path.endswith(".current")]
+    if not names:
+        return None
+    with fs.open_input_stream(max(names)) as fin:
+        return fin.read().decode()
+
+
 def exists(path: str) -> bool:
     from pyarrow import fs as pafs
 

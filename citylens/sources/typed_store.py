@@ -6,7 +6,7 @@ an input materialises the result as Parquet under the checkpoint root, keyed by
 input's file fingerprint and by a digest of the parsing code; later jobs (in this or
 any other session) read that table.  A changed input or changed parsing code gives a
 new key, so a stale table is never read.  The table is written to a private folder and
-published by a rename, so readers never see a partial table.
+published by a small file that names it, so readers never see a partial table.
 """
 
 from __future__ import annotations
@@ -56,22 +56,13 @@ def build_typed_lines(city_lines: DataFrame) -> DataFrame:
 
 def typed_city_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table for ``data_dir``'s city lines, built on first use."""
-    source, target = _location(spark, data_dir)
-    if not filesystem.exists(f"{target}/_SUCCESS"):
-        staging = f"{target}-staging-{uuid.uuid4().hex[:12]}"
-        build_typed_lines(spark.read.parquet(source)).write.parquet(staging)
-        fs, staged = filesystem.open_fs(staging)
-        _, final = filesystem.open_fs(target)
-        if not filesystem.exists(f"{target}/_SUCCESS"):
-            try:
-                fs.move(staged, final)
-            except OSError:
-                if not filesystem.exists(f"{target}/_SUCCESS"):
-                    raise
-                fs.delete_dir(staged)  # another job published the same table first
-        else:
-            fs.delete_dir(staged)
-    return spark.read.parquet(target)
+    source, versions = _location(spark, data_dir)
+    table = filesystem.published(versions)
+    if table is None:
+        table = f"{versions}-{uuid.uuid4().hex[:12]}"
+        build_typed_lines(spark.read.parquet(source)).write.parquet(table)
+        filesystem.publish(versions, table)
+    return spark.read.parquet(table)
 
 
 def stored_cities(spark: SparkSession, data_dir: str, *, raw_coordinates: bool = False) -> DataFrame:

@@ -20,6 +20,22 @@ def test_list_load_and_run(spark, tmp_folder, capsys):
     assert spark.read.parquet(tmp_folder + "/words").count() == 2
 
 
+def test_jobs_take_parameters(spark, data_root, tmp_folder):
+    from citylens.operators import stats
+    from citylens.plans import catalog
+
+    data = data_root + "/sf0.001"
+    assert main(["population_class_counts", data, "--set", "step=2.0", "--out", tmp_folder + "/h"]) == 0
+    wanted = stats.class_counts(catalog.cities(spark, data), 2.0)
+    assert sorted(spark.read.parquet(tmp_folder + "/h").collect()) == sorted(wanted.collect())
+    assert main(["kmeans_sum_fit", data, "--set", "k=2", "--set", "columns=latitude,longitude",
+                 "--out", tmp_folder + "/fit"]) == 0
+    pivots = [r.pivot for r in spark.read.parquet(tmp_folder + "/fit").collect()]
+    assert len(pivots) == 2 and all(abs(p) <= 270 for p in pivots)
+    with pytest.raises(SystemExit):
+        main(["population_class_counts", data, "--set", "k=3"])
+
+
 def test_unknown_job_is_rejected(capsys):
     with pytest.raises(SystemExit):
         main(["no_such_job", "/tmp"])
