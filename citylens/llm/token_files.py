@@ -36,9 +36,10 @@ BLOCK_BYTES = 8 << 20
 CACHE_WORDS = 1_200_000
 #: Lengths of the four ranks that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-#: How byte-level vocabularies write the bytes that are no visible Latin-1 characters.
-_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
-_MARKS = ".,;:!?"
+#: How byte-level vocabularies write a space.
+SPACE = "Ġ"
+#: New words that go through the tokenizer together.
+WORDS_PER_TEXT = 50
 _KEEP = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
@@ -78,6 +79,9 @@ class WordTokenizer:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -110,43 +114,38 @@ class WordTokenizer:
         return self.ids[at], np.diff(np.r_[0, ends][first])
 
     def _entries(self, known: dict[str, int], words: list[str], before: str) -> np.ndarray:
-        """Where the ids of each word are kept, after encoding the new ones with ``before`` in front."""
+        """Where the ids of each word are kept, after encoding the new ones, ``before`` (a space or nothing) in front."""
         entries = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
         missing = np.flatnonzero(entries < 0)
         if len(missing):
             new = list(dict.fromkeys([words[i] for i in missing.tolist()]))
-            found = self._encode([before + w for w in new])
-            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in new])
+            ids, sizes = self._encode_words(new, odd) if before else self._encode_texts(new)
             known.update(zip(new, range(len(self.starts), len(self.starts) + len(new))))
             self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes]
-            self.sizes = np.r_[self.sizes, sizes]
-            self.odd = np.r_[self.odd, [not w or w[0].isspace() or w[-1].isspace() for w in new]]
-            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))]
+            self.sizes, self.odd, self.ids = np.r_[self.sizes, sizes], np.r_[self.odd, odd], np.r_[self.ids, ids]
             entries[missing] = [known[words[i]] for i in missing.tolist()]
         return entries
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of new words.
+    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, number of ids per text)``."""
+        found = [c.ids for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
-        Letters behind a space are one piece and the marks behind them another, which the
-        merges take as they are; all other words go through the whole tokenizer.
+    def _encode_words(self, words: list[str], odd: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, number of ids per word)`` of words behind a space; ``odd`` ones get none.
+
+        Many words go through the tokenizer as one text.  Each begins at an id that stands for
+        a space and what follows it, as no word has another space.
         """
-        merge, tails = self.tokenizer.model.tokenize, {"": []}
-        found: list = []
-        for word in words:
-            stem = word.rstrip(_MARKS)
-            if word[:1] != " " or not stem[1:].isalpha():
-                found.append(None)
-                continue
-            written = f"Ġ{stem[1:]}" if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = [token.id for token in merge(written)]
-            if (tail := word[len(stem):]) not in tails:
-                tails[tail] = [token.id for token in merge(tail)]
-            found.append(ids + tails[tail])
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, coded in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
-            found[i] = coded.ids
-        return found
+        plain = np.flatnonzero(~odd)
+        kept = [words[i] for i in plain.tolist()]
+        texts = [" " + " ".join(kept[i:i + WORDS_PER_TEXT]) for i in range(0, len(kept), WORDS_PER_TEXT)]
+        ids, _ = self._encode_texts(texts)
+        sizes = np.zeros(len(words), np.int32)
+        sizes[plain] = np.diff(np.flatnonzero(self.begins[ids]), append=len(ids))
+        return ids, sizes
 
 
 @lru_cache(maxsize=2)
