@@ -7,20 +7,24 @@ more than a tolerance, or a round limit.  The sum variant clusters
 ``population + latitude + longitude`` (a plain sum, not a distance).
 
 Data never reaches the driver: the input is reduced once to distinct values with
-weights and persisted; each round runs two small aggregates over it and brings back
+weights and stored; each round runs two small aggregates over it and brings back
 k rows.  Pivots of every round can be saved, so a stopped run resumes where it ended.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylens.session import scratch_dir
+from citylens.sources import filesystem
+
 
 @dataclass
 class Fit:
@@ -67,21 +71,25 @@ def _array_sql(values: list[float]) -> str:
     return "array(" + ", ".join(_double_sql(v) for v in values) + ")"
 
 
-def nearest_cluster_sql(x: str, pivots: list[float]) -> str:
-    """SQL text of :func:`nearest_cluster` for a column named ``x``.
+def nearest_cluster_sql(x: str, pivots: list[float], tie: float = 0.0) -> str:
+    """SQL text for the 0-based number of the pivot nearest to column ``x`` (pivots ascending).
 
-    The pivots form one constant array, which generated code references instead of
-    inlining, so successive rounds reuse the compiled code.
+    A value passes from one pivot to the next only where the next is nearer by more than
+    ``tie``.  The pairs of neighbours form one constant array, which generated code references
+    instead of inlining, so successive rounds reuse the compiled code.
     """
-    return (f"CASE WHEN {x} IS NOT NULL THEN array_min(transform({_array_sql(pivots)}, "
-            f"(p, i) -> named_struct('d', abs({x} - p), 'c', i))).c END")
+    if len(pivots) == 1:
+        return f"CASE WHEN {x} IS NOT NULL THEN 0 END"
+    pairs = ", ".join(f"named_struct('a', {_double_sql(a)}, 'b', {_double_sql(b)})" for a, b in pairwise(pivots))
+    return (f"CASE WHEN {x} IS NOT NULL THEN size(filter(array({pairs}), "
+            f"p -> {x} - p.a > p.b - {x} + {_double_sql(tie)})) END")
 
 
-def nearest_cluster(x: Column, pivots: list[float]) -> Column:
-    """0-based index of the nearest pivot (pivots ascending; ties to the smaller pivot)."""
-    cands = F.array(*[F.struct(F.abs(x - F.lit(float(p))).alias("d"), F.lit(i).alias("c"))
-                      for i, p in enumerate(pivots)])
-    return F.when(x.isNotNull(), F.array_min(cands)["c"])
+def nearest_cluster(x: Column, pivots: list[float], tie: float = 0.0) -> Column:
+    """:func:`nearest_cluster_sql` for any expression ``x``."""
+    pairs = [F.struct(F.lit(float(a)).alias("a"), F.lit(float(b)).alias("b")) for a, b in pairwise(pivots)]
+    passed = F.size(F.filter(F.array(*pairs), lambda p: x - p["a"] > p["b"] - x + tie)) if pairs else F.lit(0)
+    return F.when(x.isNotNull(), passed)
 
 
 def pivots_frame(spark: SparkSession, pivots: list[float]) -> DataFrame:
@@ -109,30 +117,37 @@ def update_stats(assigned: DataFrame, x: str = "x", weight: str | None = None) -
     return best.select("cluster", "size", "mean", F.col("_b.v").alias("pivot"))
 
 
-def _round(points: DataFrame, pivots: list[float]) -> tuple[list[float], list[int]]:
+def _round(points: DataFrame, pivots: list[float], tie: float = 0.0) -> tuple[list[float], list[int]]:
     """One round over the reduced (x, w) table; returns new pivots and sizes by cluster.
 
     Both steps are global aggregates with one conditional column per cluster, so each
-    is a single small job without a keyed shuffle.  Expressions are passed as SQL text
-    to keep plan construction cheap when rounds are many.
+    is a single small job without a keyed shuffle.  The member nearest to a mean is one of
+    the two beside it.  Expressions are passed as SQL text to keep plan construction cheap
+    when rounds are many.
     """
     k = len(pivots)
-    assigned = points.selectExpr("x", "w", f"{nearest_cluster_sql('x', pivots)} AS c")
+    assigned = points.selectExpr("x", "w", f"{nearest_cluster_sql('x', pivots, tie)} AS c")
     sums = assigned.selectExpr(
         *[f"sum(CASE WHEN c = {i} THEN x * w END) AS s{i}" for i in range(k)],
         *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
     sizes = [int(sums[f"n{i}"] or 0) for i in range(k)]
     means = [sums[f"s{i}"] / sizes[i] if sizes[i] else pivots[i] for i in range(k)]
-    near = assigned.selectExpr("x", "c", f"abs(x - element_at({_array_sql(means)}, c + 1)) AS d")
-    best = near.selectExpr(
-        *[f"min(CASE WHEN c = {i} THEN named_struct('d', d, 'v', x) END) AS b{i}"
-          for i in range(k)]).collect()[0]
-    new = [best[f"b{i}"]["v"] if best[f"b{i}"] is not None else pivots[i] for i in range(k)]
+    sides = assigned.selectExpr("x", "c", f"x <= element_at({_array_sql(means)}, c + 1) AS low")
+    beside = sides.selectExpr(
+        *[f"max(CASE WHEN c = {i} AND low THEN x END) AS a{i}" for i in range(k)],
+        *[f"min(CASE WHEN c = {i} AND NOT low THEN x END) AS b{i}" for i in range(k)]).collect()[0]
+    new = []
+    for i, mean in enumerate(means):
+        below, above = beside[f"a{i}"], beside[f"b{i}"]
+        if below is None or above is None:
+            new.append(next((v for v in (below, above) if v is not None), pivots[i]))
+        else:
+            new.append(below if mean - below <= above - mean + tie else above)
     return new, sizes
 
 
-#: Distinct values per partition of the persisted table the rounds scan.
-ROWS_PER_PARTITION = 20_000
+#: Distinct values per partition of the table that the rounds scan.
+ROWS_PER_PARTITION = 250_000
 
 
 def reduce_values(df: DataFrame, x: Column, order: list[str] | None = None) -> DataFrame:
@@ -155,23 +170,18 @@ def seeds_from_values(points: DataFrame, k: int) -> list[float]:
 
 
 def persisted_values(df: DataFrame, x: Column, order: list[str] | None = None) -> DataFrame:
-    """The reduced table, persisted with a partition count sized to its row count.
+    """The reduced table, stored once and kept in memory for the rounds.
 
-    Each round runs two jobs over it.  About ``ROWS_PER_PARTITION`` values per partition
-    keeps a round's tasks short, capped at twice the default parallelism so that a huge
-    table is spread over every core without flooding the scheduler with tiny tasks.
+    It is read in a session of its own with adaptive planning off: a round's jobs have no
+    shuffle to plan anew, and jobs that run beside the fit keep their settings.
     """
-    reduced = reduce_values(df, x, order).persist()
-    n = reduced.count()
-    cap = max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
-    parts = min(cap, max(1, -(-n // ROWS_PER_PARTITION)))
-    current = reduced.rdd.getNumPartitions()
-    if parts == current:
-        return reduced
-    sized = (reduced.coalesce(parts) if parts < current else reduced.repartition(parts)).persist()
-    sized.count()
-    reduced.unpersist()
-    return sized
+    spark = df.sparkSession
+    folder = scratch_dir(spark, "cluster_values")
+    reduce_values(df, x, order).write.parquet(folder)
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    values = own.read.parquet(folder)
+    return values.coalesce(-(-values.count() // ROWS_PER_PARTITION) or 1).persist()
 
 
 class PivotLog:
@@ -187,8 +197,6 @@ class PivotLog:
 
     def save(self, round_no: int, pivots: list[float], sizes: list[int],
              sized_for: list[float] | None = None, converged: bool = False) -> None:
-        from citylens.sources import filesystem
-
         fs, path = filesystem.open_fs(f"{self.folder}/round={round_no:05d}.json")
         parent = path.rsplit("/", 1)[0]
         fs.create_dir(parent, recursive=True)
@@ -201,8 +209,6 @@ class PivotLog:
     def latest(self) -> dict | None:
         from pyarrow import fs as pafs
 
-        from citylens.sources import filesystem
-
         fs, path = filesystem.open_fs(self.folder)
         info = fs.get_file_info(path)
         if info.type != pafs.FileType.Directory:
@@ -221,27 +227,15 @@ class PivotLog:
                     .select(F.col("round").cast("int"), F.col("cluster").cast("int"), "pivot"))
 
 
-@contextmanager
-def _without_adaptive_planning(spark: SparkSession):
-    """Round jobs are single-stage aggregates over a persisted table with no shuffle to
-    re-optimise; adaptive planning only adds per-job overhead there.  The session's
-    setting is restored afterwards."""
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
-        max_rounds: int = 100, log: PivotLog | None = None, stop_after: int | None = None) -> Fit:
+        max_rounds: int = 100, log: PivotLog | None = None, stop_after: int | None = None,
+        tie: float = 0.0) -> Fit:
     """Iterate rounds from the seeds (or from the last round saved in ``log``).
 
     Stops after the first round whose largest pivot move is <= ``tol`` (0 means no pivot
     changed), or after ``max_rounds`` rounds in total.  ``stop_after`` ends this call
-    early after that round number (a stopped run, to be resumed from ``log``).
+    early after that round number (a stopped run, to be resumed from ``log``).  Distances
+    that differ by at most ``tie`` are equal, and the smaller value wins.
     """
     state = log.latest() if log is not None else None
     points = persisted_values(df, x, None if state is not None else order)
@@ -261,22 +255,21 @@ def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
             log.save(0, pivots, [])
     history = [list(pivots)]
     try:
-        with _without_adaptive_planning(df.sparkSession):
-            while not converged and done < max_rounds:
-                if stop_after is not None and done >= stop_after:
-                    break
-                new, sizes = _round(points, pivots)
-                sized_for = pivots
-                done += 1
-                converged = max(abs(a - b) for a, b in zip(new, pivots)) <= tol
-                pivots = new
-                history.append(list(pivots))
-                if log is not None:
-                    log.save(done, pivots, sizes, sized_for, converged)
-            if sized_for != pivots or len(sizes) != k:
-                row = points.selectExpr(f"{nearest_cluster_sql('x', pivots)} AS c", "w").selectExpr(
-                    *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
-                sizes = [int(row[f"n{i}"] or 0) for i in range(k)]
+        while not converged and done < max_rounds:
+            if stop_after is not None and done >= stop_after:
+                break
+            new, sizes = _round(points, pivots, tie)
+            sized_for = pivots
+            done += 1
+            converged = max(abs(a - b) for a, b in zip(new, pivots)) <= tol
+            pivots = new
+            history.append(list(pivots))
+            if log is not None:
+                log.save(done, pivots, sizes, sized_for, converged)
+        if sized_for != pivots or len(sizes) != k:
+            row = points.selectExpr(f"{nearest_cluster_sql('x', pivots, tie)} AS c", "w").selectExpr(
+                *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
+            sizes = [int(row[f"n{i}"] or 0) for i in range(k)]
     finally:
         points.unpersist()
     order_idx = sorted(range(k), key=lambda i: pivots[i])
@@ -289,9 +282,9 @@ def fit_frame(spark: SparkSession, result: Fit) -> DataFrame:
     return spark.createDataFrame(rows, FIT_SCHEMA)
 
 
-def label(df: DataFrame, x: Column, pivots: list[float], keep_missing: bool) -> DataFrame:
+def label(df: DataFrame, x: Column, pivots: list[float], keep_missing: bool, tie: float = 0.0) -> DataFrame:
     """Append ``cluster``; rows without a value are dropped or kept unlabelled."""
-    out = df.withColumn("cluster", nearest_cluster(x, sorted(pivots)))
+    out = df.withColumn("cluster", nearest_cluster(x, sorted(pivots), tie))
     return out if keep_missing else out.where(x.isNotNull())
 
 
@@ -304,15 +297,18 @@ def cluster_profiles(labelled: DataFrame, pivots: list[float], x: str = "populat
                     .select("cluster", pv.alias("pivot"), "size", "min_pop", "max_pop", "mean_pop"))
 
 
-def input_fingerprint(path: str) -> str:
-    """Digest of the files under ``path`` (names, sizes, modification times)."""
-    from citylens.sources import filesystem
+def records_digest(df: DataFrame, x: Column, order: list[str]) -> str:
+    """What identifies the input of a fit: its records with a value, in any order.
 
-    return filesystem.fingerprint(path)
+    Two sums of hashes over (position, value) and the number of records, in one pass.
+    """
+    row = df.select(*order, x.alias("x")).where("x IS NOT NULL").agg(
+        F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(n), *order, "x").cast("decimal(38,0)")) for n in (1, 2)]).first()
+    return "-".join(str(v or 0) for v in row)
 
 
 class ModelStore:
-    """Published clustering results, keyed by job name, parameters and input fingerprint.
+    """Published clustering results, each named by its job and the identity of its input.
 
     A fit job publishes its final pivots; jobs that only apply a model (labelling,
     profiles) load the published model for the same input instead of re-fitting.
@@ -321,32 +317,25 @@ class ModelStore:
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
 
-    def _path(self, name: str, key: str) -> str:
-        import hashlib
-
-        return f"{self.folder}/{name}-{hashlib.sha1(key.encode()).hexdigest()[:20]}.json"
-
-    def publish(self, name: str, key: str, fingerprint: str, result: Fit) -> None:
-        from citylens.sources import filesystem
+    def _path(self, name: str, identity: str) -> str:
+        return f"{self.folder}/{name}-{hashlib.sha1(identity.encode()).hexdigest()[:20]}.json"
 
-        fs, path = filesystem.open_fs(self._path(name, key))
+    def publish(self, name: str, identity: str, result: Fit) -> None:
+        fs, path = filesystem.open_fs(self._path(name, identity))
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        doc = {"fingerprint": fingerprint, "pivots": result.pivots, "sizes": result.sizes,
+        doc = {"identity": identity, "pivots": result.pivots, "sizes": result.sizes,
                "rounds": result.rounds, "converged": result.converged}
         with fs.open_output_stream(path + ".tmp") as out:
             out.write(json.dumps(doc).encode())
         fs.move(path + ".tmp", path)
 
-    def load(self, name: str, key: str, fingerprint: str) -> Fit | None:
-        from pyarrow import fs as pafs
-
-        from citylens.sources import filesystem
-
-        fs, path = filesystem.open_fs(self._path(name, key))
-        if fs.get_file_info(path).type != pafs.FileType.File:
+    def load(self, name: str, identity: str) -> Fit | None:
+        path = self._path(name, identity)
+        if filesystem.file_size(path) is None:
             return None
-        with fs.open_input_stream(path) as fin:
-            doc = json.loads(fin.read().decode())
-        if doc.get("fingerprint") != fingerprint:
+        fs, inner = filesystem.open_fs(path)
+        with fs.open_input_stream(inner) as source:
+            doc = json.loads(source.read())
+        if doc["identity"] != identity:
             return None
         return Fit(doc["pivots"], doc["sizes"], doc["rounds"], doc["converged"])

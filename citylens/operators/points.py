@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylens.functions.hashing import uniform_double
+
+#: Points that one row stands for until they are drawn.
+POINTS_PER_BLOCK = 1 << 16
+
+
 def _r2():
     """Squared distance from the origin, in double precision."""
     return F.col("x") * F.col("x") + F.col("y") * F.col("y")
@@ -39,8 +45,6 @@ def random_points(spark, splits: int, points_per_split: int, seed: int) -> DataF
     drawn from a hash of (seed, axis, point_id), so the table is the same on any
     partitioning and any cluster size.
     """
-    from citylens.functions.hashing import uniform_double
-
     if splits <= 0 or points_per_split <= 0:
         raise ValueError("splits and points_per_split must be positive")
     ids = spark.range(0, splits * points_per_split, 1, numPartitions=splits)
@@ -52,3 +56,33 @@ def random_points(spark, splits: int, points_per_split: int, seed: int) -> DataF
         uniform_double(F.lit(seed), F.lit("x"), pid).alias("x"),
         uniform_double(F.lit(seed), F.lit("y"), pid).alias("y"),
     )
+
+
+def is_drawable(runs: DataFrame) -> DataFrame:
+    """Runs with ``accepted``: whether they ask for at least one split and one point in each."""
+    return runs.withColumn("accepted", F.coalesce((F.col("splits") > 0) & (F.col("points_per_split") > 0), F.lit(False)))
+
+
+def points_of_runs(runs: DataFrame) -> DataFrame:
+    """The points that each of ``runs(run_id, seed, splits, points_per_split)`` asks for.
+
+    ``split`` counts from 0 and ``seq`` from 1.  A point depends on the seed, its split and its
+    seq alone, so runs with equal arguments give equal points on any cluster.  Runs are cut into
+    blocks that are spread over all tasks before any point is drawn; runs without points give none.
+    """
+    size = F.lit(POINTS_PER_BLOCK)
+    blocks = (is_drawable(runs).where("accepted")
+              .select("run_id", "seed", "points_per_split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("points_per_split") - 1) / size))).alias("block"))
+              .repartition("run_id", "split", "block"))
+    first = F.col("block") * size + 1
+    last = F.least(first + size - 1, F.col("points_per_split"))
+    drawn = blocks.select("run_id", "seed", "split", F.explode(F.sequence(first, last)).alias("seq"))
+    x, y = (uniform_double(F.col("seed"), F.lit(axis), F.col("split"), F.col("seq")) for axis in "xy")
+    return drawn.select("run_id", "split", F.col("seq").cast("int").alias("seq"), x.alias("x"), y.alias("y"))
+
+
+def disc_report(points: DataFrame) -> DataFrame:
+    """Per run: points strictly inside the unit disc, all others, and the estimate of pi."""
+    return points.groupBy("run_id").agg(F.count_if(_r2() < 1).alias("inside"), F.count_if(_r2() >= 1).alias("outside"),
+                                        (F.count_if(_r2() <= 1) * 4.0 / F.count(F.lit(1))).alias("pi"))

@@ -12,11 +12,13 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citylens.operators import cluster, joins, lines, points, quality, ranking, stats, words
+from citylens.operators import (
+    cluster, joins, lines, places, points, quality, ranking, redeliveries, stats, words,
+)
 from citylens.operators.partitions import rebalance_report
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.session import checkpoint_root, scratch_dir
@@ -197,6 +199,16 @@ def line_counts_per_file(spark, data_dir):
     return lines.line_counts_per_file(load_table(spark, data_dir, "city_lines"))
 
 
+def audit_redeliveries(spark, data_dir):
+    """Per redelivery of a file: lines kept, changed, added and removed; each changed line is stored."""
+    out = scratch_dir(spark, "redeliveries")
+    lines_table = load_table(spark, data_dir, "city_lines")
+    redeliveries.deliveries(lines_table).write.parquet(f"{out}/deliveries")
+    delivered = spark.read.parquet(f"{out}/deliveries")
+    redeliveries.changed_lines(lines_table, delivered).write.parquet(f"{out}/changes")
+    return redeliveries.redelivery_counts(delivered, spark.read.parquet(f"{out}/changes"))
+
+
 # --- statistics and histograms -----------------------------------------------------------
 
 def population_summary_stats(spark, data_dir):
@@ -258,6 +270,12 @@ def rebalance_partitions(spark, data_dir, n: int = 4):
     return rebalance_report(cities(spark, data_dir), n)
 
 
+def histograms_with_chosen_classes(spark, data_dir, steps: str = "0,2,2.5,1000", bins: str = "1,4,25"):
+    """Population histograms for each class step and each number of classes per power of ten."""
+    return stats.population_histograms(cities(spark, data_dir), [float(s) for s in steps.split(",")],
+                                       [int(b) for b in bins.split(",")])
+
+
 # --- ranking -----------------------------------------------------------------------------
 
 def top_k_cities(spark, data_dir, k: int = 100):
@@ -342,6 +360,13 @@ def region_top_city(spark, data_dir):
     return joins.region_top_city(cities(spark, data_dir), regions(spark, data_dir))
 
 
+def build_place_table(spark, data_dir):
+    """One row per place with its region name, largest population and coordinates, stored as a table."""
+    out = scratch_dir(spark, "places")
+    places.merge_places(cities(spark, data_dir), regions(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # --- points and words --------------------------------------------------------------------
 
 def disc_counts(spark, data_dir):
@@ -359,6 +384,20 @@ def disc_counts_per_split(spark, data_dir):
     return points.disc_counts_per_split(load_table(spark, data_dir, "sample_points"))
 
 
+def random_points(spark, data_dir):
+    """The random points that each row of ``point_runs`` asks for.
+
+    Written beside them: the rejected runs, and per run the disc counts with its estimate of pi.
+    """
+    out = scratch_dir(spark, "random_points")
+    runs = load_table(spark, data_dir, "point_runs")
+    points.points_of_runs(runs).write.parquet(f"{out}/points")
+    points.is_drawable(runs).where("NOT accepted").drop("accepted").write.json(f"{out}/rejected")
+    drawn = spark.read.parquet(f"{out}/points")
+    points.disc_report(drawn).write.json(f"{out}/report")
+    return drawn
+
+
 def random_words(spark, data_dir, seed: int = words.DEFAULT_SEED):
     """One word per request, written as text one per line, read back as rows."""
     out = scratch_dir(spark, "random_words")
@@ -405,29 +444,19 @@ def _models(spark: SparkSession) -> cluster.ModelStore:
     return cluster.ModelStore(f"{checkpoint_root(spark)}/citylens/models")
 
 
-_MODEL_SOURCES = ("city_lines.py", "../functions/parsing.py", "typed_store.py",
-                  "../operators/cluster.py", "../plans/catalog.py")
+_MODEL_SOURCES = ("../operators/cluster.py", "../plans/catalog.py")
 
 
-def _model_key(data_dir: str, k: int) -> tuple[str, str]:
-    """Model identity: input folder and k; validity: input files and the fitting code."""
-    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    fingerprint = cluster.input_fingerprint(f"{data_dir.rstrip('/')}/city_lines.parquet")
-    return f"{where}|k={k}", f"{fingerprint}|{code_digest(_MODEL_SOURCES)}"
-
-
-def _fit_or_load(spark, data_dir, name, k, fit_fn, refit: bool) -> cluster.Fit:
-    """A fresh fit published for later jobs, or (unless ``refit``) the published model for
-    this exact input when there is one."""
-    key, fingerprint = _model_key(data_dir, k)
-    store = _models(spark)
-    if not refit:
-        found = store.load(name, key, fingerprint)
-        if found is not None:
-            return found
-    result = fit_fn()
-    store.publish(name, key, fingerprint, result)
-    return result
+def _fit_or_load(recs: DataFrame, x: Column, name: str, k: int, fit_fn, refit: bool) -> cluster.Fit:
+    """A fresh fit published for later jobs, or (unless ``refit``) the model published for the
+    same records, whatever their order and however often they were delivered."""
+    identity = f"{cluster.records_digest(recs, x, FILE_ORDER)}|{code_digest(_MODEL_SOURCES)}|k={k}"
+    store = _models(recs.sparkSession)
+    found = None if refit else store.load(name, identity)
+    if found is None:
+        found = fit_fn()
+        store.publish(name, identity, found)
+    return found
 
 
 def fit_population(spark, data_dir, k: int = K_CLUSTERS, log_dir: str | None = None,
@@ -443,7 +472,8 @@ def population_model(spark, data_dir, k: int = K_CLUSTERS, refit: bool = False)
     def fit_fn():
         return fit_population(spark, data_dir, k)
 
-    return _fit_or_load(spark, data_dir, "kmeans_1d", k, fit_fn, refit)
+    recs = cities(spark, data_dir)
+    return _fit_or_load(recs, _population(recs), "kmeans_1d", k, fit_fn, refit)
 
 
 def kmeans_1d_fit(spark, data_dir, k: int = K_CLUSTERS):
@@ -476,13 +506,14 @@ def cluster_profiles(spark, data_dir, k: int = K_CLUSTERS):
 
 
 def fit_sum(spark, data_dir, k: int = K_CLUSTERS, columns: str = SUM_COLUMNS,
-            refit: bool = False) -> cluster.Fit:
+            refit: bool = False, tie: float = 0.0) -> cluster.Fit:
     """Fit (or, unless ``refit``, load the published) summed-value model."""
+    recs, x = cities(spark, data_dir), cluster.sum_value(columns.split(","))
+
     def fit_fn():
-        recs = cities(spark, data_dir)
-        return cluster.fit(recs, cluster.sum_value(columns.split(",")), k, FILE_ORDER, tol=0.1, max_rounds=100)
+        return cluster.fit(recs, x, k, FILE_ORDER, tol=0.1, max_rounds=100, tie=tie)
 
-    return _fit_or_load(spark, data_dir, f"kmeans_sum-{columns.replace(',', '-')}", k, fit_fn, refit)
+    return _fit_or_load(recs, x, f"kmeans_sum-{columns.replace(',', '-')}-{tie}", k, fit_fn, refit)
 
 
 def kmeans_sum_fit(spark, data_dir, k: int = K_CLUSTERS, columns: str = SUM_COLUMNS):
@@ -497,3 +528,41 @@ def kmeans_sum_labels(spark, data_dir, k: int = K_CLUSTERS, columns: str = SUM_C
     return (cluster.label(recs.withColumn("x", cluster.sum_value(columns.split(","))), F.col("x"), result.pivots,
                           keep_missing=True)
                    .select("file_path", "line_no", "x", "cluster"))
+
+
+def _pivot_of(pivots: list[float]) -> Column:
+    return F.get(F.array(*[F.lit(float(p)) for p in sorted(pivots)]), F.col("cluster"))
+
+
+def kmeans_model_reuse(spark, data_dir, k: int = K_CLUSTERS):
+    """Populated records with cluster and pivot of the model published for the same records.
+
+    A model is fitted and published only where none fits: a changed, new or missing record asks
+    for a new one; another order or delivery of the same records does not.
+    """
+    result = population_model(spark, data_dir, k)
+    recs = cities(spark, data_dir)
+    return cluster.label(recs, _population(recs), result.pivots, keep_missing=False).select(
+        *FILE_ORDER, "population", "cluster", _pivot_of(result.pivots).alias("pivot"))
+
+
+#: Runs of ``cluster_chosen_columns`` unless the caller names others: columns and clusters.
+CHOSEN_COLUMNS = "latitude:4 latitude,longitude:8 population,longitude:3"
+
+
+def cluster_chosen_columns(spark, data_dir, runs: str = CHOSEN_COLUMNS, tie: float = 1e-6):
+    """Every record labelled by clustering runs on the sums of the columns named in ``runs``.
+
+    ``runs`` lists ``column,column:k`` with spaces between.  The rounds that each run took, and
+    whether it converged, are written beside the records.
+    """
+    out = scratch_dir(spark, "cluster_chosen_columns")
+    for run in runs.split():
+        columns, k = run.split(":")
+        result = fit_sum(spark, data_dir, int(k), columns, tie=tie)
+        cluster.fit_frame(spark, result).withColumn("run", F.lit(columns)).write.mode("append").json(f"{out}/fits")
+        recs = cities(spark, data_dir).withColumn("x", cluster.sum_value(columns.split(",")))
+        (cluster.label(recs, F.col("x"), result.pivots, keep_missing=True, tie=tie)
+         .select(F.lit(columns).alias("run"), *FILE_ORDER, "x", "cluster", _pivot_of(result.pivots).alias("pivot"))
+         .write.mode("append").parquet(f"{out}/rows"))
+    return spark.read.parquet(f"{out}/rows")

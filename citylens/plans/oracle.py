@@ -322,3 +322,26 @@ ORACLE_SQL["convert_city_text_to_table"] = _with(CITIES) + """
 SELECT file_path, line_no, country, city, accent_city, region, population, latitude, longitude,
        coalesce(lower(country), '__null__') AS country_part
 FROM cities"""
+
+ORACLE_SQL["build_place_table"] = _with(CITIES, REGIONS).rstrip() + """,
+named AS (SELECT upper(coalesce(country, '')) AS c, upper(coalesce(region, '')) AS r, city, accent_city, latitude,
+                 longitude, CASE WHEN population >= 1 THEN population END AS population, file_path, line_no
+          FROM cities WHERE city IS NOT NULL),
+firsts AS (SELECT *, count(*) OVER place AS records, row_number() OVER (
+             PARTITION BY c, r, city ORDER BY population DESC NULLS LAST, file_path, line_no) AS n
+           FROM named WINDOW place AS (PARTITION BY c, r, city)),
+names AS (SELECT upper(coalesce(country, '')) AS c, upper(coalesce(region, '')) AS r, min(region_name) AS region_name
+          FROM regions GROUP BY ALL)
+SELECT f.c AS country, f.r AS region, city, CASE WHEN f.c || f.r <> '' THEN region_name END AS region_name,
+       records, population, accent_city, latitude, longitude
+FROM firsts f LEFT JOIN names n ON f.c = n.c AND f.r = n.r WHERE f.n = 1"""
+ORACLE_SQL["audit_redeliveries"] = r"""
+WITH l AS (SELECT DISTINCT file_path, landed_at, line_no, regexp_replace(line, '\r$', '') AS line FROM city_lines),
+d AS (SELECT file_path, landed_at, lag(landed_at) OVER (PARTITION BY file_path ORDER BY landed_at) AS previous_landed_at
+      FROM (SELECT DISTINCT file_path, landed_at FROM l)),
+new_lines AS (SELECT d.*, line_no, line FROM d JOIN l USING (file_path, landed_at) WHERE previous_landed_at IS NOT NULL),
+old_lines AS (SELECT d.*, line_no, line FROM d JOIN l ON l.file_path = d.file_path AND l.landed_at = d.previous_landed_at)
+SELECT file_path, landed_at, previous_landed_at,
+       count(*) FILTER (WHERE o.line = n.line) AS same, count(*) FILTER (WHERE o.line <> n.line) AS changed,
+       count(*) FILTER (WHERE o.line IS NULL) AS added, count(*) FILTER (WHERE n.line IS NULL) AS removed
+FROM new_lines n FULL JOIN old_lines o USING (file_path, landed_at, previous_landed_at, line_no) GROUP BY ALL"""
