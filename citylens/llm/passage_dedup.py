@@ -12,6 +12,11 @@ without loss first:
    pieces have a hash in common, their suffixes are sorted to find each string's smallest
    doc_id.
 
+A passage that very many documents have gives its hashes a different piece per document, as the
+pieces reach into what surrounds it.  Strings of a hash with more of them than are sorted at a
+time are therefore filed one by one under a hash of their whole text.  That takes more room
+than pieces do, but a string then has few rows per block, and no bucket holds all of them.
+
 Blocks and buckets grow in number with the corpus, not in size.
 """
 
@@ -34,16 +39,18 @@ from citylens.llm.suffixes import sort_suffixes
 BLOCK_BYTES = 8 << 20
 HASH_BYTES = 1 << 18
 SORT_STRINGS = 1 << 19
+#: Strings of one hash that a block counts as one when it reports how many it has.
+COUNTED = 64
 GRAM = 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _gram_hashes(text: np.ndarray) -> np.ndarray:
-    """Hash of the GRAM bytes from each position (as far as they fit), from three words."""
+def _gram_hashes(text: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position (as far as they fit), from words of eight."""
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    n = len(text) - GRAM + 1
+    n = len(text) - size + 1
     total = words[:n] * _ODD
-    for k in range(8, GRAM, 8):
+    for k in [*range(8, size - 7, 8), *([size - 8] if size % 8 else [])]:
         total ^= total >> np.uint64(29)
         total += words[k:k + n]
         total *= _ODD
@@ -99,24 +106,57 @@ def _found(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+HASHES = "bucket long, block long, hashes binary, crowded binary"
+
+
 def _hashes_of_block(table: pa.Table, length: int, buckets: int) -> pa.Table:
-    """The distinct hashes of a block, in one row per bucket; equal low halves pass as equal."""
-    found = [np.unique(runs[2]) for *_, runs in _runs(_named(table)["text"].combine_chunks(), length)]
-    values = np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
-    rows = [(b, np.unique(values[r].astype("<u4")).tobytes()) for b, r in _split(values, buckets)]
+    """The distinct hashes of a block, in one row per bucket; equal low halves pass as equal.
+
+    ``crowded`` has a hash once more for every ``COUNTED`` strings in its different pieces.
+    """
+    slices = list(_runs(_named(table)["text"].combine_chunks(), length))
+    values, which = np.unique(np.concatenate([np.empty(0, np.uint64), *(runs[2] for *_, runs in slices)]),
+                              return_inverse=True)
+    strings = _strings_in_pieces(slices, which, len(values), length)
     block = table["block"][0].as_py()
-    return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int64()),
-                     "block": pa.array([block] * len(rows), pa.int64()),
-                     "hashes": pa.array([r[1] for r in rows], pa.binary())})
+    rows = []
+    for bucket, at in _split(values, buckets):
+        low = values[at].astype("<u4")
+        rows.append((bucket, block, np.unique(low).tobytes(), np.repeat(low, strings[at] // COUNTED).tobytes()))
+    return _table(rows, HASHES)
+
+
+def _strings_in_pieces(slices: list[tuple], which: np.ndarray, n: int, length: int) -> np.ndarray:
+    """Strings in the different pieces of each of ``n`` hashes; 0 where they are under ``COUNTED``."""
+    counts = np.concatenate([np.empty(0, np.int64), *(runs[1] for *_, runs in slices)])
+    many = np.bincount(which, counts, n) >= COUNTED
+    strings, seen, at = [0] * n, set(), 0
+    for text, _, _, (first, count, _) in slices:
+        hashes = which[at:at + len(first)]
+        at += len(first)
+        chosen = np.flatnonzero(many[hashes])
+        whole = text.tobytes() if len(chosen) else b""
+        for s, c, h in zip(first[chosen].tolist(), count[chosen].tolist(), hashes[chosen].tolist()):
+            piece = whole[s:s + c + length - 1]
+            if piece not in seen:
+                seen.add(piece)
+                strings[h] += c
+    return np.array(strings, np.int64)
+
 
+def _shared_hashes(table: pa.Table, sort_strings: int) -> pa.Table:
+    """For each block the hashes of this bucket that another block has too.
 
-def _shared_hashes(table: pa.Table) -> pa.Table:
-    """For each block the hashes of this bucket that another block has too."""
-    parts = [np.frombuffer(h, "<u4") for h in table["hashes"].to_pylist()]
-    values = np.sort(np.concatenate(parts))
-    shared = np.unique(values[1:][values[1:] == values[:-1]])
-    kept = [p[_found(p, shared)].tobytes() for p in parts]
-    return pa.table({"block": table["block"], "bucket": table["bucket"], "hashes": pa.array(kept, pa.binary())})
+    ``crowded`` are those of its hashes that may have more than ``sort_strings`` strings in all.
+    """
+    parts, more = ([np.frombuffer(h, "<u4") for h in table[c].to_pylist()] for c in ("hashes", "crowded"))
+    values, blocks = np.unique(np.concatenate(parts), return_counts=True)
+    shared = values[blocks > 1]
+    values, counted = np.unique(np.concatenate([*parts, *more]), return_counts=True)
+    crowded = values[counted * COUNTED > sort_strings]
+    rows = [(bucket, block, p[_found(p, shared)].tobytes(), p[_found(p, crowded)].tobytes())
+            for bucket, block, p in zip(table["bucket"].to_pylist(), table["block"].to_pylist(), parts)]
+    return _table(rows, HASHES)
 
 
 PIECES = "bucket long, block long, kind int, numbers binary, texts binary"
@@ -138,7 +178,8 @@ def _pieces_of_block(docs: pa.Table, replies: pa.Table, length: int, buckets: in
         return _table(rows, PIECES)
     block = docs["block"][0].as_py()
     ids, keys = (np.asarray(docs[c].combine_chunks()) for c in ("doc_id", "row_key"))
-    shared = {b: np.frombuffer(h, "<u4") for b, h in zip(replies["bucket"].to_pylist(), replies["hashes"].to_pylist())}
+    shared, crowded = ({b: np.frombuffer(h, "<u4") for b, h in zip(replies["bucket"].to_pylist(), replies[c].to_pylist())}
+                       for c in ("hashes", "crowded"))
     slices = list(_runs(docs["text"].combine_chunks(), length))
     owner = [a + np.searchsorted(offsets, runs[0], "right") - 1 for _, offsets, a, runs in slices]
     values = np.concatenate([np.empty(0, np.uint64), *(runs[2] for *_, runs in slices)])
@@ -167,12 +208,41 @@ def _pieces_of_block(docs: pa.Table, replies: pa.Table, length: int, buckets: in
         rows.append((-1 - block, block, 1, np.array(done, "<i8").tobytes(), b""))
     hashes = np.array([s[0] for s in sent], np.uint64)
     numbers = np.array([s[1:] for s in sent], "<i8").reshape(-1, 4)
+    numbers = np.c_[hashes.view(np.int64), numbers].astype("<i8")
+    single = [np.empty(0, np.int64)]
     for bucket, members in _split(hashes, buckets):
-        rows.append((bucket, block, 0, np.c_[hashes[members].view(np.int64), numbers[members]].astype("<i8").tobytes(),
-                     b"".join([texts[i] for i in members.tolist()])))
+        alone = _found(hashes[members].astype("<u4"), crowded.get(bucket, np.empty(0, "<u4")))
+        single.append(members[alone])
+        members = members[~alone]
+        if len(members):
+            rows.append((bucket, block, 0, numbers[members].tobytes(), b"".join([texts[i] for i in members.tolist()])))
+    single = np.concatenate(single)
+    for a, b in row_slices(np.r_[0, np.cumsum(numbers[single, 4])], SORT_STRINGS):
+        part = single[a:b]
+        rows += _single_strings(b"".join([texts[i] for i in part.tolist()]), numbers[part], length, block, buckets)
     return _table(rows, PIECES)
 
 
+def _single_strings(texts: bytes, numbers: np.ndarray, length: int, block: int, buckets: int) -> list[tuple]:
+    """Rows with each string of some pieces as a piece of its own, under the hash of its whole text.
+
+    Those that a smaller document among them has are cut right away.
+    """
+    text = np.frombuffer(texts + bytes(length + 16), np.uint8)
+    sizes = numbers[:, 4] + length - 1
+    starts = np.cumsum(sizes) - sizes
+    piece, step, repeated = _compared(text, starts, numbers, length)
+    _, spans = _spans(piece, step, repeated, numbers, length)
+    rows = [(-1 - block, block, 1, spans.astype("<i8").tobytes(), b"")] if len(spans) else []
+    piece, step = piece[~repeated], step[~repeated]
+    at = starts[piece] + step
+    hashes = _gram_hashes(text, length)[at]
+    numbers = np.c_[hashes.view(np.int64), numbers[piece, 1:3], numbers[piece, 3] + step, np.ones_like(step)].astype("<i8")
+    strings = np.lib.stride_tricks.sliding_window_view(text, length)
+    return rows + [(bucket, block, 0, numbers[members].tobytes(), strings[at[members]].tobytes())
+                   for bucket, members in _split(hashes, buckets)]
+
+
 def _in_two_documents(values: np.ndarray, document: np.ndarray) -> np.ndarray:
     """Which hashes stand in at least two documents of the block."""
     order = np.argsort(values, kind="stable")
@@ -247,23 +317,34 @@ def _equal_pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
 def _repeated_spans(text: np.ndarray, starts: np.ndarray, numbers: np.ndarray,
                     length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the strings of some pieces; ``(piece, span)`` of those that a smaller document has."""
-    ids, keys, places, count = numbers[:, 1:].T
-    none = np.empty(0, np.int64), np.empty((0, 3), np.int64)
-    if ids.min() == ids.max():
-        return none
-    piece = np.repeat(np.arange(len(ids)), count)
+    if numbers[:, 1].min() == numbers[:, 1].max():
+        return np.empty(0, np.int64), np.empty((0, 3), np.int64)
+    return _spans(*_compared(text, starts, numbers, length), numbers, length)
+
+
+def _compared(text: np.ndarray, starts: np.ndarray, numbers: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``(piece, step, repeated)`` of each string: where it is, and if a smaller document has it."""
+    count = numbers[:, 4]
+    piece = np.repeat(np.arange(len(count)), count)
     step = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
     order, new = sort_suffixes(text, starts[piece] + step, length)
-    owner = ids[piece[order]]
+    owner = numbers[piece[order], 1]
     at = np.flatnonzero(new)
-    smallest = np.repeat(np.minimum.reduceat(owner, at), np.diff(np.r_[at, len(owner)]))
-    hit = np.sort(order[owner > smallest])
+    repeated = np.empty(len(piece), bool)
+    repeated[order] = owner > np.repeat(np.minimum.reduceat(owner, at), np.diff(np.r_[at, len(owner)]))
+    return piece, step, repeated
+
+
+def _spans(piece: np.ndarray, step: np.ndarray, repeated: np.ndarray, numbers: np.ndarray,
+           length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(piece, span)``: repeated strings in a row as one span."""
+    hit = np.flatnonzero(repeated)
     if not len(hit):
-        return none
+        return np.empty(0, np.int64), np.empty((0, 3), np.int64)
     new = np.r_[True, (hit[1:] != hit[:-1] + 1) | (piece[hit[1:]] != piece[hit[:-1]])]
     a, b = hit[new], hit[np.r_[new[1:], True]]
     owner = piece[a]
-    return owner, np.c_[keys[owner], places[owner] + step[a], places[owner] + step[b] + length]
+    return owner, np.c_[numbers[owner, 2], numbers[owner, 3] + step[a], numbers[owner, 3] + step[b] + length]
 
 
 def _table(rows: list[tuple], schema: str) -> pa.Table:
@@ -325,19 +406,24 @@ def _deal(docs: DataFrame, block_bytes: int, *more: Column) -> tuple[DataFrame,
     return dealt.repartition(blocks, "block"), blocks
 
 
-def _find_cuts(dealt: DataFrame, length: int, blocks: int) -> DataFrame:
-    """``(block, cuts)``: the spans to cut in each block's documents."""
+def repeated_pieces(dealt: DataFrame, length: int, blocks: int, sort_strings: int = SORT_STRINGS) -> DataFrame:
+    """``PIECES`` of the blocks' text that may repeat, at most ``sort_strings`` strings to a hash of several."""
     if length < GRAM + 8:
         raise ValueError(f"passages must have at least {GRAM + 8} bytes")
-    hashes = dealt.groupBy("block").applyInArrow(
-        lambda table: _hashes_of_block(table, length, blocks), "bucket long, block long, hashes binary")
-    shared = hashes.groupBy("bucket").applyInArrow(_shared_hashes, "block long, bucket long, hashes binary")
-    pieces = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+    hashes = dealt.groupBy("block").applyInArrow(lambda table: _hashes_of_block(table, length, blocks), HASHES)
+    shared = hashes.groupBy("bucket").applyInArrow(lambda table: _shared_hashes(table, sort_strings), HASHES)
+    return dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         partial(_pieces_of_block, length=length, buckets=blocks), PIECES)
+
+
+def _find_cuts(dealt: DataFrame, length: int, blocks: int, sort_strings: int) -> DataFrame:
+    """``(block, cuts)``: the spans to cut in each block's documents."""
+    pieces = repeated_pieces(dealt, length, blocks, sort_strings)
     return pieces.groupBy("bucket").applyInArrow(lambda table: _cuts_of_bucket(table, length), CUTS)
 
 
-def cut_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES,
+                          sort_strings: int = SORT_STRINGS) -> DataFrame:
     """Cut every string of ``length`` bytes that also starts in a document with a smaller doc_id.
 
     Returns per row of ``docs(doc_id, text)`` its ``doc_id``, ``n_bytes``, ``n_removed``,
@@ -346,7 +432,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int =
     document as far as repetition goes.
     """
     dealt, blocks = _deal(docs, block_bytes)
-    return dealt.groupBy("block").cogroup(_find_cuts(dealt, length, blocks).groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(_find_cuts(dealt, length, blocks, sort_strings).groupBy("block")).applyInArrow(
         _describe_block, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -357,5 +443,5 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: in
     text.  Null texts stay null.
     """
     dealt, blocks = _deal(docs, block_bytes, F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
-    return dealt.groupBy("block").cogroup(_find_cuts(dealt, length, blocks).groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(_find_cuts(dealt, length, blocks, SORT_STRINGS).groupBy("block")).applyInArrow(
         partial(_rewrite_block, names=docs.columns), docs.schema)

@@ -69,6 +69,30 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert texts[3].text == "" and texts[3].fp == 7 and texts[15].text is None
 
 
+def test_common_passage_is_sorted_in_parts(spark):
+    """A passage in every document, each with surroundings of its own: right cuts, no oversized sort."""
+    draw, passage = np.random.default_rng(3), prose(11, 20)[:55]
+    sides = ["".join(draw.choice(list("abcdefgh"), 80)) for _ in range(600)]
+    texts = [side[:40] + passage + side[40:] for side in sides]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first = {}
+    for i, t in enumerate(texts):
+        for k in range(len(t.encode()) - 49):
+            first.setdefault(t.encode()[k:k + 50], i)
+    got = by_id(passage_dedup.cut_repeated_passages(df, block_bytes=20_000, sort_strings=2000))
+    for i, t in enumerate(texts):
+        data, marked = t.encode(), set()
+        for k in range(len(data) - 49):
+            marked |= set(range(k, k + 50)) if first[data[k:k + 50]] < i else set()
+        assert got[i].n_removed == len(marked) >= (55 if i else 0)
+    dealt, blocks = passage_dedup._deal(df, 20_000)
+    strings = Counter()
+    for row in passage_dedup.repeated_pieces(dealt, 50, blocks, 2000).where("kind = 0").collect():
+        for value, *_, count in np.frombuffer(row.numbers, "<i8").reshape(-1, 5).tolist():
+            strings[value] += count
+    assert max(strings.values()) <= 2000
+
+
 def test_suffix_order():
     text = np.frombuffer(prose(6, 4000).encode() * 2 + bytes(80), np.uint8)
     at = np.random.default_rng(0).permutation(len(text) - 80)[:5000]
