@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylens.llm.components import connected_components
@@ -53,10 +53,18 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         partial(_fingerprint_batches, shingle=shingle), "doc_id long, fp long")
 
 
+def _keyed_fingerprints(docs: DataFrame, key: Column, shingle: int) -> DataFrame:
+    """``(doc_id, row_key, fp)`` for every row of ``docs``."""
+    python_ready(docs)
+    return docs.select(F.col("doc_id").cast("long"), key.alias("row_key"), "text").mapInArrow(
+        partial(_fingerprint_batches, shingle=shingle), "doc_id long, row_key long, fp long")
+
+
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle: int):
     for batch in batches:
         fps = np.array([fingerprint(t, shingle) for t in texts(batch)], np.uint64)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+        names = [name for name in batch.schema.names if name != "text"]
+        yield pa.record_batch([*(batch.column(name) for name in names), pa.array(fps.view(np.int64))], [*names, "fp"])
 
 
 def masks(n_values: int, distance: int) -> list[int]:
@@ -145,24 +153,46 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     count as empty; rows with a null doc_id join a group but never name it; repeated rows
     each get their result.
     """
-    spark = docs.sparkSession
-    prints = saved(spark, fingerprints(docs, shingle), "fingerprints")
-    values = saved(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "values")
+    prints = saved(docs.sparkSession, fingerprints(docs, shingle), "fingerprints")
+    named = _first_of_groups(prints, F.col("doc_id"), distance)
+    return prints.join(named, "fp").select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
+
+
+def _first_of_groups(prints: DataFrame, place: Column, distance: int) -> DataFrame:
+    """``(fp, first)``: for each fingerprint the smallest ``place`` in its group."""
+    spark = prints.sparkSession
+    values = saved(spark, prints.groupBy("fp").agg(F.min(place).alias("first")), "values")
     groups = connected_components(close_links(values.select("fp"), distance))
     values = saved(spark, values.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
                    .withColumn("component", F.coalesce("component", "fp")), "value_groups")
-    firsts = values.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = values.join(firsts, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    firsts = values.groupBy("component").agg(F.min("first").alias("first"))
+    return values.drop("first").join(firsts, "component").select("fp", "first")
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without the documents that a smaller doc_id of their group stands for.
+    """One row of ``docs`` for each group of near-duplicates, with all columns as they came.
 
-    All columns are returned as they came; rows with a null doc_id stay.
+    It is the one with the smallest doc_id; a row without doc_id stays only if its whole group
+    has none.  Among rows of the same doc_id, or of none, the smallest hash of the row's
+    columns decides, and of rows equal in all of them one stays.
     """
-    groups = near_duplicate_groups(docs, shingle, distance)
-    later = groups.where("doc_id > component_id").select("doc_id").distinct()
-    whole = docs.select(F.struct("*").alias("doc"))
-    return whole.join(later, F.col("doc.doc_id") == later["doc_id"], "left_anti").select("doc.*")
+    spark = docs.sparkSession
+    key = F.xxhash64(F.col("text").isNull(), *[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
+    prints = saved(spark, _keyed_fingerprints(docs, key, shingle), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
+    placed = prints.join(_first_of_groups(prints, place, distance), "fp").select(
+        "doc_id", "row_key", place.eqNullSafe(F.col("first")).alias("is_first"))
+    later = placed.where("not is_first").select("doc_id", "row_key").distinct()
+    repeated = saved(spark, placed.where("is_first").groupBy("doc_id", "row_key").count().where("count > 1")
+                     .select("doc_id", "row_key"), "repeated_rows")
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), key.alias("key"))
+
+    def same(rows: DataFrame) -> Column:
+        return F.col("id").eqNullSafe(rows["doc_id"]) & (F.col("key") == rows["row_key"])
+
+    dropped = later.union(repeated)
+    kept = whole.join(dropped, same(dropped), "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(whole.join(repeated, same(repeated), "left_semi").dropDuplicates(["id", "key"]))
+    return kept.select("doc.*")

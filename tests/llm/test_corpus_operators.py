@@ -119,6 +119,17 @@ def test_near_duplicate_groups_match_brute_force(docs, rows):
     assert simhash.keep_first_of_groups(docs).count() == len(set(group.values()))
 
 
+def test_one_row_stays_of_each_group(spark):
+    """Repeated rows, repeated doc_ids and rows without doc_id leave one row per group, always the same."""
+    a, b, c = (prose(seed, 200) for seed in (12, 13, 14))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (None, a, "x"), (2, a, "x"), (None, b, "x"), (None, b, "x"),
+            (2, c, "x"), (3, c, "x")]
+    kept = [sorted(map(tuple, simhash.keep_first_of_groups(spark.createDataFrame(
+        part, "doc_id int, text string, lang string")).collect()), key=str) for part in (rows, rows[::-1])]
+    assert kept[0] == kept[1]
+    assert sorted((str(i), t) for i, t, _ in kept[0]) == sorted([("1", a), ("None", b), ("2", c)])
+
+
 def test_spanning_links_join_what_all_pairs_join():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 14, 900).astype(np.uint64))
     found = simhash.spanning_links(values, 1)
