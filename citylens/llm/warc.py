@@ -33,20 +33,21 @@ def record_plan(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFra
     """``pages`` as records: ``page_id, url, payload, payload_bytes, digest, refers_to``.
 
     Of equal payloads of at least ``revisit_bytes`` the one with the largest page_id is kept
-    whole and the others refer to it.  Only digests are compared across pages.
+    whole and the others refer to it.  Only digests are compared across pages.  Rows of one
+    page_id with different payloads are told apart by their digests.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url",
                         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    small = rows.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                        F.sha1("payload").alias("digest"))
+    rows = (rows.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+            .withColumn("digest", F.sha1("payload")))
+    small = rows.select("page_id", "payload_bytes", "digest")
     small = saved(pages.sparkSession, small, "payload_digests")
     owner = (small.where(F.col("payload_bytes") >= revisit_bytes).groupBy("digest")
              .agg(F.max("page_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1"))
     refers = (small.where(F.col("payload_bytes") >= revisit_bytes).join(owner, "digest")
-              .where("page_id < owner").groupBy("page_id").agg(F.max("owner").alias("refers_to")))
-    return (rows.join(refers, "page_id", "left")
-            .withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-            .withColumn("digest", F.sha1("payload")))
+              .where("page_id < owner").groupBy("page_id", "digest").agg(F.max("owner").alias("refers_to")))
+    return (rows.join(refers, ["page_id", "digest"], "left")
+            .select("page_id", "url", "payload", "payload_bytes", "digest", "refers_to"))
 
 
 def payload_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

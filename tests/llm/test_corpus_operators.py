@@ -189,6 +189,15 @@ def test_archives_round_trip(spark):
     assert len(parts) == 3 and b"".join(p for _, p in parts) == b"z" * 700_001
 
 
+def test_every_payload_of_a_repeated_page_is_stored(spark):
+    """Of two payloads of page 1 only the one that page 2 has too may refer to it."""
+    pages = [(1, "u", "a" * 2000), (1, "u", "b" * 2000), (2, "u", "a" * 2000)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    digest = {c: hashlib.sha1(c.encode() * 2000).hexdigest() for c in "ab"}
+    got = {(r.page_id, r.payload_digest, r.refers_to) for r in warc.archive_round_trip(df).collect()}
+    assert got == {(1, digest["a"], 2), (1, digest["b"], None), (2, digest["a"], None)}
+
+
 def test_url_rules_and_model(spark):
     rules = {"org/": "allow", "a.org/x/": "block"}
     urls = ["http://B.A.org/x/1?q", "https://a.org/y", "http://xorg/", None, "no scheme", "s://h?p://a.org/x/"]
