@@ -10,7 +10,7 @@ from citylens.sources.city_lines import latest_lines
 
 
 def data_lines(city_lines: DataFrame) -> DataFrame:
-    """Latest copy of every data line (headers skipped), CR removed: file_path, line_no, line."""
+    """Data lines of each file's latest delivery (headers skipped), CR removed: file_path, line_no, line."""
     return latest_lines(city_lines).select("file_path", "line_no",
                                            strip_one_cr(F.col("line")).alias("line"))
 

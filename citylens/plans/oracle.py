@@ -7,7 +7,7 @@ Keys are the query names of the catalog.
 
 from __future__ import annotations
 
-#: City records: latest copy of each data line, seven comma-separated fields, strict parsing.
+#: City records: data lines of each file's latest delivery, seven comma-separated fields, strict parsing.
 CITIES = r"""
 cities AS (
   SELECT file_path, line_no,
@@ -23,8 +23,10 @@ cities AS (
          p[6] AS latitude_text, p[7] AS longitude_text, text
   FROM (SELECT file_path, line_no, text, string_split(text, ',') AS p
         FROM (SELECT file_path, line_no,
-                     regexp_replace(arg_max(line, landed_at), '\r$', '') AS text
-              FROM city_lines WHERE line_no > 1 GROUP BY file_path, line_no)))"""
+                     regexp_replace(any_value(line), '\r$', '') AS text
+              FROM city_lines JOIN (SELECT file_path, max(landed_at) AS landed_at
+                                    FROM city_lines GROUP BY file_path) USING (file_path, landed_at)
+              WHERE line_no > 1 GROUP BY file_path, line_no)))"""
 
 #: Region lookup records, one per line.
 REGIONS = r"""

@@ -2,7 +2,7 @@
 
 Input is a table of lines (``file_path, line_no, line, written_at, landed_at``) as they
 landed in the store.  A file may be delivered more than once and a line may be read
-twice; for every ``(file_path, line_no)`` the copy with the latest ``landed_at`` counts.
+twice; only a file's latest delivery counts, and each of its lines once.
 Line 1 of every file is the header ``Country,City,AccentCity,Region,Population,
 Latitude,Longitude``; the others hold the seven fields by position.
 """
@@ -44,17 +44,18 @@ CITY_RECORD_COLUMNS = ["file_path", "line_no"] + CITY_FIELDS
 
 
 def latest_lines(city_lines: DataFrame, *, skip_header: bool = True) -> DataFrame:
-    """One row per ``(file_path, line_no)``: the copy with the latest ``landed_at``.
+    """One row per line of each file's latest delivery; lines that it lacks are gone.
 
-    Planned as a shuffle on the line position with a per-key limit of one row (Spark
-    applies the limit on both sides of the shuffle).  A key is one line, so no key can
-    be hot; copies landed at the same time are identical, so any of them will do.
+    The latest landing time per file is a small table, which Spark broadcasts while its
+    measured size allows.  Repeated copies of a line are then removed by a shuffle on the
+    line position with a limit of one row per key, so no key can be hot.
     """
+    latest = city_lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
     src = city_lines.where(F.col("line_no") > 1) if skip_header else city_lines
-    newest = Window.partitionBy("file_path", "line_no").orderBy(F.col("landed_at").desc())
-    return (src.select("file_path", "line_no", "line", "written_at", "landed_at")
-               .withColumn("_r", F.row_number().over(newest))
-               .where(F.col("_r") == 1).drop("_r"))
+    rows = src.select("file_path", "line_no", "line", "written_at", "landed_at").join(
+        latest, ["file_path", "landed_at"])
+    copies = Window.partitionBy("file_path", "line_no").orderBy("written_at")
+    return rows.withColumn("_r", F.row_number().over(copies)).where(F.col("_r") == 1).drop("_r")
 
 
 def data_line_text(line: Column | None = None) -> Column:
@@ -93,7 +94,7 @@ def parse_fields(lines: DataFrame, *, keep: list[str] | None = None,
 
 def parse_city_records(city_lines: DataFrame, *, raw_coordinates: bool = False,
                        keep: list[str] | None = None) -> DataFrame:
-    """Typed city records, one per data line of each file's latest copy.
+    """Typed city records, one per data line of each file's latest delivery.
 
     Columns: file_path, line_no, country, city, accent_city, region, population (bigint),
     latitude, longitude (double).  Empty fields are NULL; a population must be an

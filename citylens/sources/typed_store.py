@@ -49,7 +49,7 @@ def _location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def build_typed_lines(city_lines: DataFrame) -> DataFrame:
-    """Latest copy of every data line with its text (CR removed) and parsed fields."""
+    """Every data line of the latest deliveries with its text (CR removed) and parsed fields."""
     latest = latest_lines(city_lines).withColumn("line", data_line_text())
     return parse_fields(latest, raw_coordinates=True, keep=["line"], strip_cr=False)
 

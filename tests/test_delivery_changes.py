@@ -3,12 +3,15 @@
 import datetime as dt
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
 from citylens.operators import stats
-from citylens.plans import files
+from citylens.plans import catalog, files
+from citylens.plans.oracle import ORACLE_SQL
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.plans.snapshot import merge_deliveries, read_snapshot
+from citylens.sources.city_lines import parse_city_records
 from citylens.sources.filesystem import arrow_uri
 from citylens.sources.text_files import read_lines
 from citylens.streaming import city_jobs, other_jobs
@@ -83,3 +86,24 @@ def test_stream_reads_files_with_old_timestamps(spark, tmp_folder):
 
 def test_object_store_schemes():
     assert arrow_uri("s3a://bucket/a") == "s3://bucket/a" and arrow_uri("hdfs://n/a") == "hdfs://n/a"
+
+
+def test_lines_missing_from_a_redelivery_are_gone(spark, tmp_folder):
+    """The second delivery of f1 lacks its last two lines; batch, stream and SQL agree on that."""
+    repeated = "aa,beta,Beta,01,999,11.0,21.0"
+    first = city_lines_df(spark, ["aa,alpha,Alpha,01,1000,10.5,20.25", repeated, repeated])
+    later = city_lines_df(spark, ["aa,alpha,Alpha,01,1000,10.5,20.25"], landed_at=T0 + dt.timedelta(days=1))
+    header_only = city_lines_df(spark, [], file_path="cities/f2.txt", landed_at=T0 + dt.timedelta(days=1))
+    f2 = city_lines_df(spark, [repeated], file_path="cities/f2.txt")
+    lines = first.union(later).union(f2).union(header_only)
+    lines.coalesce(1).write.parquet(f"{tmp_folder}/data/city_lines.parquet")
+    data = f"{tmp_folder}/data"
+    assert [r.city for r in parse_city_records(lines).collect()] == ["alpha"]
+    assert [r.city for r in catalog.clean_cities(spark, data).collect()] == ["alpha"]
+    assert catalog.duplicate_city_lines(spark, data).count() == 0
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW city_lines AS SELECT * FROM read_parquet('{data}/city_lines.parquet/*.parquet')")
+    assert [r[1] for r in con.execute(ORACLE_SQL["clean_cities"]).fetchall()] == [2]
+    city_jobs.clean_cities(spark, f"{data}/city_lines.parquet", tmp_folder + "/out", tmp_folder + "/ckpt",
+                           available_now=True)
+    assert [r.city for r in city_jobs.read_appended(spark, tmp_folder + "/out").collect()] == ["alpha"]
