@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm import (
-    decontaminate, language_id, passage_dedup, quality, sentence_pieces, simhash, token_files, toxicity,
-    url_filter, warc,
+    collocations, decontaminate, language_id, passage_dedup, quality, sentence_pieces, simhash, sketches, spelling,
+    token_files, toxicity, url_filter, warc,
 )
 from citylens.sources.tables import load_table
 
@@ -90,3 +90,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_sentence_model(docs, labels.where(~kept_back))
     scores = toxicity.toxicity_scores(docs, model, threshold=0.3)
     return scores.select("doc_id", kept_back.alias("held_out"), "score", "predicted", "offending")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations.collocations(load_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return sketches.edited_likeness(load_table(spark, data_dir, "documents"))
+
+
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the documents with its usual spelling."""
+    return spelling.spelling_variants(load_table(spark, data_dir, "documents"))
