@@ -77,16 +77,15 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
                         F.coalesce("text", F.lit("")).alias("text"))
     whole = plain.withColumn("digest", F.xxhash64("text"))
     links, repeated = _next_documents(whole)
-    whole = with_sketch(whole)
     given = whole.join(links.select(F.col("after_id").alias("id"), F.col("after_digest").alias("digest"),
                                     F.col("id").alias("to_id"), F.col("digest").alias("to_digest"), "n_taken"),
                        ["id", "digest"])
-    given = given.select(F.col("to_id").alias("id"), F.col("to_digest").alias("digest"), "n_taken",
+    given = with_sketch(given).select(F.col("to_id").alias("id"), F.col("to_digest").alias("digest"), "n_taken",
                          F.col("text").substr(F.lit(1), F.col("n_taken")).alias("taken"),
                          F.col("sketch").alias("next_sketch"))
     if repeated:
         given = given.dropDuplicates(["id", "digest"])
-    both = whole.join(given, ["id", "digest"]).withColumn("n_chars", F.length("text").cast("long"))
+    both = with_sketch(whole.join(given, ["id", "digest"])).withColumn("n_chars", F.length("text").cast("long"))
     kept = F.col("text").substr(F.lit(1), (F.col("n_chars") - F.col("n_taken")).cast("int"))
     both = with_sketch(both.withColumn("edited", F.concat(kept, "taken")), "edited", "edited_sketch")
     return both.select(

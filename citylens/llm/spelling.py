@@ -70,12 +70,21 @@ def rare_disjoint(places: list[int], costs: list[int], wanted: int = 2) -> list[
     return best[-1][wanted][1]
 
 
-def _gram_rows(batches: Iterator[pa.RecordBatch], frequency: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Lookups (``pivot``) and index entries of every word: ``key`` names the text from one end of
+def letter_bits(word: str) -> int:
+    """Which letters a word has once, and which more often: one edit changes at most two bits."""
+    bits = 0
+    for letter in word:
+        bit = 1 << ord(letter) % 32
+        bits |= bit << 32 if bits & bit else bit
+    return bits - (bits >> 63 << 64)
+
+
+def _gram_rows(batches: Iterator[pa.RecordBatch], frequency: dict[str, int], pivots: bool) -> Iterator[pa.RecordBatch]:
+    """Lookups (``pivots``) or index entries of every word: ``key`` names the text from one end of
     the word through a gram, and so also the gram's place."""
     rank = {gram: i for i, gram in enumerate(sorted(frequency, key=lambda g: (frequency[g], g)))}
     for batch in batches:
-        keys, pivot, source = [], [], []
+        keys, source = [], []
         for row, word in enumerate(batch.column("word").to_pylist()):
             letters = [c.encode() for c in word]
             heads = list(accumulate(letters, lambda crc, c: crc32(c, crc), initial=0))
@@ -83,7 +92,6 @@ def _gram_rows(batches: Iterator[pa.RecordBatch], frequency: dict[str, int]) ->
             ranks = [rank[word[i:i + 2]] for i in range(len(word) - 1)]
             last = sorted(ranks)[2]
             prefix = [i for i, r in enumerate(ranks) if r <= last]  # equal grams are all in or all out
-            first, second = rare_disjoint(prefix, [frequency[word[i:i + 2]] for i in prefix])
 
             def head(i: int) -> int:
                 return heads[i + 2] | (i + 2) << 33
@@ -91,13 +99,16 @@ def _gram_rows(batches: Iterator[pa.RecordBatch], frequency: dict[str, int]) ->
             def tail(i: int) -> int:
                 return tails[len(word) - i] | 1 << 32 | (len(word) - i) << 33
 
-            # An edit lies behind the first pivot or before the second one.
-            keys += [head(first), tail(second), *map(head, prefix), *map(tail, prefix)]
-            pivot += [True] * 2 + [False] * (2 * len(prefix))
-            source += [row] * (2 + 2 * len(prefix))
-        rows = batch.take(pa.array(source, pa.int32()))
-        yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(pivot, pa.bool_()), *rows.columns],
-                              ["key", "pivot", *rows.schema.names])
+            if pivots:  # an edit lies behind the first one or before the second one
+                first, second = rare_disjoint(prefix, [frequency[word[i:i + 2]] for i in prefix])
+                found = [head(first), tail(second)]
+            else:
+                found = [*map(head, prefix), *map(tail, prefix)]
+            keys += found
+            source += [row] * len(found)
+        bits = pa.array(map(letter_bits, batch.column("word").to_pylist()), pa.int64())
+        rows = batch.append_column("bits", bits).take(pa.array(source, pa.int32()))
+        yield pa.record_batch([pa.array(keys, pa.int64()), *rows.columns], ["key", *rows.schema.names])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -109,13 +120,18 @@ def near_words(words: DataFrame) -> DataFrame:
     places = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
     grams = words.select("word", places.alias("i")).groupBy(F.col("word").substr(F.col("i"), F.lit(2)).alias("gram"))
     frequency = {r.gram: r["count"] for r in grams.count().collect()}
-    rows = saved(words.sparkSession, words.select("word", "n").mapInArrow(
-        partial(_gram_rows, frequency=frequency), "key long, pivot boolean, word string, n long"), "word_grams")
-    a = rows.where("pivot").select("key", "word", "n")
-    b = rows.where("not pivot").select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    found = a.join(b, "key").where("word <> other and abs(length(word) - length(other)) <= 1 "
-                                   "and levenshtein(word, other, 1) = 1").drop("key")
-    return found.union(found.select("other", "other_n", "word", "n")).distinct()
+
+    def rows(pivots: bool, names: str) -> DataFrame:
+        return words.select("word", "n").mapInArrow(
+            partial(_gram_rows, frequency=frequency, pivots=pivots), "key long, word string, n long, bits long").toDF(*names.split())
+
+    pairs = rows(True, "key word n bits").join(rows(False, "key other other_n other_bits"), "key")
+    found = pairs.where("bit_count(bits ^ other_bits) <= 2 and abs(length(word) - length(other)) <= 1 and word <> other "
+                        "and levenshtein(word, other, 1) = 1")
+    names = ("word", "n", "other", "other_n")
+    both = [F.struct(*[F.col(old).alias(new) for old, new in zip(order, names)])
+            for order in (names, ("other", "other_n", "word", "n"))]
+    return found.select(F.explode(F.array(*both)).alias("near")).select("near.*").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
