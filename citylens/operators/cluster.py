@@ -7,8 +7,8 @@ more than a tolerance, or a round limit.  The sum variant clusters
 ``population + latitude + longitude`` (a plain sum, not a distance).
 
 Data never reaches the driver: the input is reduced once to distinct values with
-weights and stored; each round runs two small aggregates over it and brings back
-k rows.  Pivots of every round can be saved, so a stopped run resumes where it ended.
+weights and stored in sorted cells; a round reads only the cells that hold a boundary
+between two pivots or a mean (see :mod:`citylens.operators.medoids`).  Pivots of every round can be saved, so a stopped run resumes where it ended.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ import json
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylens.operators import medoids
 from citylens.session import scratch_dir
 from citylens.sources import filesystem
 
@@ -62,31 +64,11 @@ def seed_values(df: DataFrame, x: Column, order: list[str], k: int) -> list[floa
     return sorted(seeds)
 
 
-def _double_sql(v: float) -> str:
-    return f"CAST({float(v)!r} AS DOUBLE)" if v != v or v in (float("inf"), float("-inf")) \
-        else f"{float(v)!r}D"
-
-
-def _array_sql(values: list[float]) -> str:
-    return "array(" + ", ".join(_double_sql(v) for v in values) + ")"
-
-
-def nearest_cluster_sql(x: str, pivots: list[float], tie: float = 0.0) -> str:
-    """SQL text for the 0-based number of the pivot nearest to column ``x`` (pivots ascending).
+def nearest_cluster(x: Column, pivots: list[float], tie: float = 0.0) -> Column:
+    """The 0-based number of the pivot nearest to ``x`` (pivots ascending).
 
-    A value passes from one pivot to the next only where the next is nearer by more than
-    ``tie``.  The pairs of neighbours form one constant array, which generated code references
-    instead of inlining, so successive rounds reuse the compiled code.
+    A value passes from one pivot to the next only where the next is nearer by more than ``tie``.
     """
-    if len(pivots) == 1:
-        return f"CASE WHEN {x} IS NOT NULL THEN 0 END"
-    pairs = ", ".join(f"named_struct('a', {_double_sql(a)}, 'b', {_double_sql(b)})" for a, b in pairwise(pivots))
-    return (f"CASE WHEN {x} IS NOT NULL THEN size(filter(array({pairs}), "
-            f"p -> {x} - p.a > p.b - {x} + {_double_sql(tie)})) END")
-
-
-def nearest_cluster(x: Column, pivots: list[float], tie: float = 0.0) -> Column:
-    """:func:`nearest_cluster_sql` for any expression ``x``."""
     pairs = [F.struct(F.lit(float(a)).alias("a"), F.lit(float(b)).alias("b")) for a, b in pairwise(pivots)]
     passed = F.size(F.filter(F.array(*pairs), lambda p: x - p["a"] > p["b"] - x + tie)) if pairs else F.lit(0)
     return F.when(x.isNotNull(), passed)
@@ -117,41 +99,8 @@ def update_stats(assigned: DataFrame, x: str = "x", weight: str | None = None) -
     return best.select("cluster", "size", "mean", F.col("_b.v").alias("pivot"))
 
 
-def _round(points: DataFrame, pivots: list[float], tie: float = 0.0) -> tuple[list[float], list[int]]:
-    """One round over the reduced (x, w) table; returns new pivots and sizes by cluster.
-
-    Both steps are global aggregates with one conditional column per cluster, so each
-    is a single small job without a keyed shuffle.  The member nearest to a mean is one of
-    the two beside it.  Expressions are passed as SQL text to keep plan construction cheap
-    when rounds are many.
-    """
-    k = len(pivots)
-    assigned = points.selectExpr("x", "w", f"{nearest_cluster_sql('x', pivots, tie)} AS c")
-    sums = assigned.selectExpr(
-        *[f"sum(CASE WHEN c = {i} THEN x * w END) AS s{i}" for i in range(k)],
-        *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
-    sizes = [int(sums[f"n{i}"] or 0) for i in range(k)]
-    means = [sums[f"s{i}"] / sizes[i] if sizes[i] else pivots[i] for i in range(k)]
-    sides = assigned.selectExpr("x", "c", f"x <= element_at({_array_sql(means)}, c + 1) AS low")
-    beside = sides.selectExpr(
-        *[f"max(CASE WHEN c = {i} AND low THEN x END) AS a{i}" for i in range(k)],
-        *[f"min(CASE WHEN c = {i} AND NOT low THEN x END) AS b{i}" for i in range(k)]).collect()[0]
-    new = []
-    for i, mean in enumerate(means):
-        below, above = beside[f"a{i}"], beside[f"b{i}"]
-        if below is None or above is None:
-            new.append(next((v for v in (below, above) if v is not None), pivots[i]))
-        else:
-            new.append(below if mean - below <= above - mean + tie else above)
-    return new, sizes
-
-
-#: Distinct values per partition of the table that the rounds scan.
-ROWS_PER_PARTITION = 250_000
-
-
 def reduce_values(df: DataFrame, x: Column, order: list[str] | None = None) -> DataFrame:
-    """Distinct values with their repeat counts: the only table the rounds scan.
+    """Distinct values with their repeat counts, all that the rounds need.
 
     With ``order``, each value also carries its first position (``_first``), from which
     the seeds are taken without another pass over the records.
@@ -169,21 +118,6 @@ def seeds_from_values(points: DataFrame, k: int) -> list[float]:
     return sorted(seeds)
 
 
-def persisted_values(df: DataFrame, x: Column, order: list[str] | None = None) -> DataFrame:
-    """The reduced table, stored once and kept in memory for the rounds.
-
-    It is read in a session of its own with adaptive planning off: a round's jobs have no
-    shuffle to plan anew, and jobs that run beside the fit keep their settings.
-    """
-    spark = df.sparkSession
-    folder = scratch_dir(spark, "cluster_values")
-    reduce_values(df, x, order).write.parquet(folder)
-    own = spark.newSession()
-    own.conf.set("spark.sql.adaptive.enabled", "false")
-    values = own.read.parquet(folder)
-    return values.coalesce(-(-values.count() // ROWS_PER_PARTITION) or 1).persist()
-
-
 class PivotLog:
     """Pivots of every completed round under a folder: ``round=NNNNN/part.json``.
 
@@ -238,27 +172,26 @@ def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
     that differ by at most ``tie`` are equal, and the smaller value wins.
     """
     state = log.latest() if log is not None else None
-    points = persisted_values(df, x, None if state is not None else order)
+    folder = scratch_dir(df.sparkSession, "cluster_values")
+    reduce_values(df, x, None if state is not None else order).write.parquet(folder)
+    values = df.sparkSession.read.parquet(folder)
     if state is not None:
         pivots, done = list(state["pivots"]), int(state["round"])
         sizes, sized_for = list(state["sizes"]), state.get("sized_for")
         converged = bool(state.get("converged", False))
     else:
-        try:
-            pivots = seeds_from_values(points, k)
-        except ValueError:
-            points.unpersist()
-            raise
+        pivots = seeds_from_values(values, k)
         done, converged = 0, False
         sizes, sized_for = [], None
         if log is not None:
             log.save(0, pivots, [])
     history = [list(pivots)]
+    cells = medoids.cells_of(values, ["x"])
     try:
         while not converged and done < max_rounds:
             if stop_after is not None and done >= stop_after:
                 break
-            new, sizes = _round(points, pivots, tie)
+            new, sizes = (a.ravel().tolist() for a in cells.round(np.array(pivots)[:, None], tie))
             sized_for = pivots
             done += 1
             converged = max(abs(a - b) for a, b in zip(new, pivots)) <= tol
@@ -267,11 +200,9 @@ def fit(df: DataFrame, x: Column, k: int, order: list[str], *, tol: float = 0.0,
             if log is not None:
                 log.save(done, pivots, sizes, sized_for, converged)
         if sized_for != pivots or len(sizes) != k:
-            row = points.selectExpr(f"{nearest_cluster_sql('x', pivots, tie)} AS c", "w").selectExpr(
-                *[f"sum(CASE WHEN c = {i} THEN w END) AS n{i}" for i in range(k)]).collect()[0]
-            sizes = [int(row[f"n{i}"] or 0) for i in range(k)]
+            sizes = cells.totals(np.array(pivots)[:, None], tie)[0].tolist()
     finally:
-        points.unpersist()
+        cells.points.unpersist()
     order_idx = sorted(range(k), key=lambda i: pivots[i])
     return Fit([pivots[i] for i in order_idx], [sizes[i] for i in order_idx], done, converged, history)
 

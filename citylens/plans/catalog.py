@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citylens.operators import (
-    cluster, joins, lines, places, points, quality, ranking, redeliveries, stats, words,
+    cluster, joins, lines, medoids, places, points, quality, ranking, redeliveries, stats, words,
 )
 from citylens.operators.partitions import rebalance_report
+from citylens.sources.city_table import CityTable, refresh_daily
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.session import checkpoint_root, scratch_dir
 from citylens.sources import filesystem
@@ -187,6 +188,13 @@ def convert_city_text_to_table(spark, data_dir):
     return city_table(spark, data_dir)
 
 
+def refresh_city_table(spark, data_dir):
+    """The typed table brought up to date by one run per day of deliveries: what each run took in."""
+    table = CityTable(spark, scratch_dir(spark, "daily_city_table"))
+    refresh_daily(table, load_table(spark, data_dir, "city_lines"))
+    return table.log()
+
+
 # --- line reports ------------------------------------------------------------------------
 
 def duplicate_city_lines(spark, data_dir):
@@ -444,7 +452,7 @@ def _models(spark: SparkSession) -> cluster.ModelStore:
     return cluster.ModelStore(f"{checkpoint_root(spark)}/citylens/models")
 
 
-_MODEL_SOURCES = ("../operators/cluster.py", "../plans/catalog.py")
+_MODEL_SOURCES = ("../operators/cluster.py", "../operators/medoids.py", "../plans/catalog.py")
 
 
 def _fit_or_load(recs: DataFrame, x: Column, name: str, k: int, fit_fn, refit: bool) -> cluster.Fit:
@@ -566,3 +574,27 @@ def cluster_chosen_columns(spark, data_dir, runs: str = CHOSEN_COLUMNS, tie: flo
          .select(F.lit(columns).alias("run"), *FILE_ORDER, "x", "cluster", _pivot_of(result.pivots).alias("pivot"))
          .write.mode("append").parquet(f"{out}/rows"))
     return spark.read.parquet(f"{out}/rows")
+
+
+POSITION = ["latitude", "longitude"]
+
+
+def positioned_cities(spark, data_dir) -> DataFrame:
+    """City records with a latitude and a longitude on the globe."""
+    return cities(spark, data_dir).where("latitude between -90 and 90 and longitude between -180 and 180")
+
+
+def cluster_cities_by_location(spark, data_dir, k: int = 8, tie: float = 1e-6):
+    """The centres of ``k`` areas found by distance on the map, with their numbers of records.
+
+    Every record is written with its cluster beside the centres.
+    """
+    out = scratch_dir(spark, "city_areas")
+    recs = positioned_cities(spark, data_dir)
+    found = medoids.fit_positions(recs, POSITION, k, FILE_ORDER, tie=tie)
+    if len(found.centres):
+        medoids.with_nearest(recs, POSITION, found.centres, tie).write.parquet(f"{out}/records")
+    rows = [(i, *map(float, c), int(n), found.rounds, found.converged)
+            for i, (c, n) in enumerate(zip(found.centres, found.sizes))]
+    return spark.createDataFrame(
+        rows, "cluster int, latitude double, longitude double, size bigint, rounds int, converged boolean")

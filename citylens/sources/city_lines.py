@@ -103,6 +103,26 @@ def parse_city_records(city_lines: DataFrame, *, raw_coordinates: bool = False,
     return parse_fields(latest_lines(city_lines), keep=keep, raw_coordinates=raw_coordinates)
 
 
+#: What the first line of a city file says, where it is a header.
+HEADER = "Country,City,AccentCity,Region,Population,Latitude,Longitude"
+
+
+def read_landed_cities(spark, root: str, folder: str = "inbox") -> DataFrame:
+    """City records of the ``.txt`` and ``.csv`` files under ``root/folder``, at any depth.
+
+    Files come as UTF-8 or Latin-1, with or without header: one that is not valid UTF-8 as a whole
+    is read as Latin-1, and a first line is skipped only if it is exactly the header.  Each is
+    decided per file, though Spark reads large files in splits.  ``path`` is relative to ``root``;
+    blank and repeated lines give records too.  Names with a leading '.' or '_' are left out.
+    """
+    from citylens.sources.text_files import read_lines
+
+    lines = read_lines(spark, f"{root.rstrip('/')}/{folder}", root=root, name_glob="*.{txt,csv}", detect_latin1=True)
+    named = lines.where(~F.element_at(F.split("file_path", "/"), -1).rlike("^[._]"))
+    data = named.where((F.col("line_no") > 1) | (F.col("line") != HEADER))
+    return parse_fields(data, strip_cr=False).withColumnRenamed("file_path", "path")
+
+
 def read_city_files(spark, folder: str, *, name_glob: str | None = None) -> DataFrame:
     """City records straight from delivered text files under ``folder`` (any depth).
 

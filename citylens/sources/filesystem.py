@@ -124,20 +124,34 @@ class LineFileWriter:
             self._stream = None
 
 
-def fingerprint(path: str) -> str:
-    """Digest of the names, sizes and modification times of the files under ``path``."""
-    import hashlib
+def file_marks(path: str) -> dict[str, str]:
+    """Size and modification time of every file under ``path``, by its name within it.
 
+    Files that Spark's readers skip (a leading '.' or '_') are left out; a single file is ''.
+    """
     from pyarrow import fs as pafs
 
     fs, p = open_fs(path)
     info = fs.get_file_info(p)
-    if info.type == pafs.FileType.Directory:
-        infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
-    else:
-        infos = [info]
-    parts = sorted(f"{i.path}|{i.size}|{i.mtime_ns}" for i in infos if i.type == pafs.FileType.File)
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True)) if info.type == pafs.FileType.Directory else [info]
+    return {i.path[len(p):]: f"{i.size}|{i.mtime_ns}" for i in infos
+            if i.type == pafs.FileType.File and (i is info or not i.base_name.startswith((".", "_")))}
+
+
+def read_text(path: str) -> str:
+    fs, p = open_fs(path)
+    with fs.open_input_stream(p) as source:
+        return source.read().decode()
+
+
+def publish_text(folder: str, text: str) -> None:
+    """Write ``text`` to a new file under ``folder`` and :func:`publish` that."""
+    path = f"{folder}/{uuid.uuid4().hex}.text"
+    fs, p = open_fs(path)
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(p) as out:
+        out.write(text.encode())
+    publish(folder, path)
 
 
 def publish(folder: str, target: str) -> None:
@@ -172,3 +186,18 @@ def exists(path: str) -> bool:
 
     fs, p = open_fs(path)
     return fs.get_file_info(p).type != pafs.FileType.NotFound
+
+
+def list_files(folder: str, suffix: str) -> list[str]:
+    """Paths of the files under ``folder``, at any depth, whose names end in ``suffix``."""
+    from pyarrow import fs as pafs
+
+    fs, p = open_fs(folder)
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True))
+    return [i.path for i in infos if i.type == pafs.FileType.File and i.path.endswith(suffix)]
+
+
+def remove_file(path: str) -> None:
+    """Delete a file that the caller wrote."""
+    fs, p = open_fs(path)
+    fs.delete_file(p)

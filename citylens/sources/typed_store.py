@@ -1,17 +1,17 @@
 """Parse once, read many times: a typed table of the latest data lines.
 
-Selecting the latest copy of every line is a full shuffle of the raw line table, and
-parsing is the costliest per-row work; every city job needs both.  The first job over
-an input materialises the result as Parquet under the checkpoint root, keyed by the
-input's file fingerprint and by a digest of the parsing code; later jobs (in this or
-any other session) read that table.  A changed input or changed parsing code gives a
-new key, so a stale table is never read.  The table is written to a private folder and
-published by a small file that names it, so readers never see a partial table.
+Choosing the lines that count is a shuffle of the raw line table, and parsing is the costliest
+per-row work; every city job needs both.  The first job over an input stores the result as a
+:class:`CityTable` under the checkpoint root, named by the input folder and a digest of the parsing
+code; later jobs (in this or any other session) read that table.  Beside it stands which input files
+it was made from: files added since then are read on their own, and only their deliveries are
+parsed.  If an input file changed or went away, the table is made anew.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 
@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 from citylens.session import checkpoint_root
 from citylens.sources import filesystem
+from citylens.sources.city_table import CityTable
 from citylens.sources.city_lines import CITY_RECORD_COLUMNS, data_line_text, latest_lines, parse_fields
 
-_PARSING_SOURCES = ("city_lines.py", "../functions/parsing.py", "typed_store.py")
+_PARSING_SOURCES = ("city_lines.py", "city_table.py", "../functions/parsing.py", "typed_store.py")
+
+#: Data of the versions read so far in this process; a version never changes.
+_READ: dict[tuple[int, str], DataFrame] = {}
 
 
 def code_digest(sources=_PARSING_SOURCES) -> str:
@@ -41,28 +45,46 @@ def code_digest(sources=_PARSING_SOURCES) -> str:
     return h.hexdigest()
 
 
-def _location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    source = f"{data_dir.rstrip('/')}/city_lines.parquet"
-    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(f"{where}|{filesystem.fingerprint(source)}|{code_digest()}".encode()).hexdigest()
-    return source, f"{checkpoint_root(spark)}/citylens/typed/city-records-{key[:24]}"
-
-
 def build_typed_lines(city_lines: DataFrame) -> DataFrame:
     """Every data line of the latest deliveries with its text (CR removed) and parsed fields."""
     latest = latest_lines(city_lines).withColumn("line", data_line_text())
     return parse_fields(latest, raw_coordinates=True, keep=["line"], strip_cr=False)
 
 
-def typed_city_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table for ``data_dir``'s city lines, built on first use."""
-    source, versions = _location(spark, data_dir)
-    table = filesystem.published(versions)
+def _bring_up_to_date(spark: SparkSession, source: str, state: str, inputs: dict[str, str]) -> str:
+    """Parse what ``inputs`` has more than the published state, and return the table's folder."""
+    found = filesystem.published(state)
+    known = json.loads(filesystem.read_text(found)) if found else None
+    if known and known["inputs"] == inputs:
+        return known["table"]
+    added = [name for name in inputs if known and name not in known["inputs"]]
+    table = None
+    if known and all(inputs.get(name) == mark for name, mark in known["inputs"].items()):
+        table = CityTable(spark, known["table"], build_typed_lines)
+        lines = spark.read.parquet(*[source + name for name in added])
+        # A delivery that an earlier input file began cannot be told from this one alone.
+        if lines.join(table.files(), ["file_path", "landed_at"], "left_semi").isEmpty():
+            table.refresh(lines)
+        else:
+            table = None
     if table is None:
-        table = f"{versions}-{uuid.uuid4().hex[:12]}"
-        build_typed_lines(spark.read.parquet(source)).write.parquet(table)
-        filesystem.publish(versions, table)
-    return spark.read.parquet(table)
+        table = CityTable(spark, f"{state}-{uuid.uuid4().hex[:12]}", build_typed_lines)
+        table.refresh(spark.read.parquet(source))
+    filesystem.publish_text(state, json.dumps({"inputs": inputs, "table": table.folder}))
+    return table.folder
+
+
+def typed_city_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table for ``data_dir``'s city lines, brought up to date on use."""
+    source = f"{data_dir.rstrip('/')}/city_lines.parquet"
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(f"{where}|{code_digest()}".encode()).hexdigest()
+    state = f"{checkpoint_root(spark)}/citylens/typed/city-records-{key[:24]}"
+    folder = _bring_up_to_date(spark, source, state, filesystem.file_marks(source))
+    version = id(spark), filesystem.published(f"{folder}/current") or folder
+    if version not in _READ:
+        _READ[version] = CityTable(spark, folder, build_typed_lines).read()
+    return _READ[version]
 
 
 def stored_cities(spark: SparkSession, data_dir: str, *, raw_coordinates: bool = False) -> DataFrame:

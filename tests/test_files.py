@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from citylens.plans import files
 from citylens.plans.outputs import read_delimited, write_delimited
 from citylens.plans.snapshot import merge_deliveries, read_snapshot
+from citylens.sources.city_lines import HEADER
 from citylens.sources.text_files import read_lines
 from tests.fixtures import T0
 
@@ -217,3 +218,30 @@ def test_single_file_output_is_in_position_order(spark, data_root):
     assert lines[0] == "pos\tcity\tlatitude\tlongitude\tpopulation"
     positions = [int(line.split("\t")[0]) for line in lines[1:] if line]
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_landed_cities_decide_encoding_and_header_per_file(spark, tmp_folder):
+    """Made-up city files: the byte that makes a file Latin-1 and the header lie in other splits than most lines."""
+    record = "fr,orleans,Orléans,B2,{},47.9,1.9"
+    body = [record.format(i) for i in range(400)]
+    odd = ["", ",,", "aa,x"]
+    stored = {
+        "inbox/a/utf.txt": "\n".join([HEADER, *body]).encode(),
+        "inbox/a/latin.csv": "\r\n".join([*["fr,orleans,Orleans,B2,7,47.9,1.9"] * 400, *body]).encode("latin-1"),
+        "inbox/b/bare.txt": ("\n".join([*body, HEADER, *odd]) + "\n").encode(),
+        "inbox/b/spaced.csv": f"{HEADER} \n{HEADER}".encode(),
+        "inbox/b/other.dat": b"aa,x", "inbox/b/.hidden.txt": b"aa,x", "inbox/b/_a=1.txt": b"aa,x", "inbox/b/big.TXT": b"aa,x",
+    }
+    for name, data in stored.items():
+        _write(tmp_folder, name, data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = files.load_landed_cities(spark, tmp_folder, tmp_folder + "/table").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.path, r.line_no): (r.accent_city, r.population) for r in rows}
+    assert len(got) == len(rows) == 400 + 800 + 404 + 2
+    assert all(got["inbox/a/utf.txt", i + 2] == got["inbox/a/latin.csv", i + 401] == got["inbox/b/bare.txt", i + 1]
+               == ("Orléans", i) for i in range(400))
+    assert got["inbox/b/bare.txt", 401] == ("AccentCity", None) == got["inbox/b/spaced.csv", 2]
+    assert got["inbox/b/bare.txt", 404] == (None, None)

@@ -2,12 +2,13 @@
 
 import math
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citylens.functions import classes
-from citylens.operators import cluster, joins, quality, stats
+from citylens.operators import cluster, joins, medoids, quality, stats
 from citylens.plans import catalog
 
 
@@ -38,10 +39,10 @@ def test_converged_fit_is_a_fixed_point(spark, data_root):
     c = catalog.cities(spark, f"{data_root}/sf0.01")
     model = catalog.population_model(spark, f"{data_root}/sf0.01")
     assert model.converged
-    points = cluster.persisted_values(c, F.col("population").cast("double"))
-    again, sizes = cluster._round(points, model.pivots)
-    assert sorted(again) == model.pivots and sizes == model.sizes
-    values = {r.x for r in points.select("x").collect()}
+    cells = medoids.cells_of(cluster.reduce_values(c, F.col("population").cast("double")), ["x"])
+    again, sizes = cells.round(np.array(model.pivots)[:, None])
+    assert again.ravel().tolist() == model.pivots and sizes.tolist() == model.sizes
+    values = {r.x for r in cells.points.select("x").collect()}
     assert set(model.pivots) <= values
 
 
