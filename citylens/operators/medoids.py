@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from citylens.session import scratch_dir
 
 #: Cells hold at least this many positions, and more once there are MAX_CELLS of them.
-CELL_ROWS = 256
+CELL_ROWS = 64
 MAX_CELLS = 1 << 16
-#: Positions per partition of the table that the rounds read.
+#: Most positions in a partition of the table that the rounds read; less while cores are idle.
 ROWS_PER_PARTITION = 250_000
 
 
@@ -43,10 +43,10 @@ def with_nearest(df: DataFrame, names: list[str], centres: np.ndarray, tie: floa
     array, so rounds share their compiled code.  NULL where a column is NULL.
     """
     distances = f"transform({_centres_sql(centres)}, c -> {_distance_sql(names, 'c')})"
+    # Used twice each, both columns are computed once per row and not again for every centre.
     df = df.withColumn("_d", F.expr(distances)).withColumn("_near", F.array_min("_d") + F.lit(tie))
     first = F.expr("cast(array_position(transform(_d, d -> d <= _near), true) - 1 as int)")
-    whole = F.expr(" and ".join(f"{n} is not null" for n in names))
-    return df.withColumn("cluster", F.when(whole, first)).drop("_d", "_near")
+    return df.withColumn("cluster", F.when(F.col("_near").isNotNull(), first)).drop("_d", "_near")
 
 
 @dataclass
@@ -82,7 +82,8 @@ class Cells:
         return np.where(sure, owner, -1)
 
     def _rows_of(self, cells: np.ndarray) -> DataFrame:
-        return self.points.where(F.col("cell").isin(self.ids[cells].tolist()))
+        chosen = ", ".join(map(str, self.ids[cells].tolist())) or "null"
+        return self.points.where(f"cell in ({chosen})")
 
     def totals(self, centres: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per centre the number and sums of its members, and each cell's owner."""
@@ -129,23 +130,28 @@ class Cells:
         return new, sizes
 
 
-def cells_of(values: DataFrame, names: list[str], band: float = 1.0) -> Cells:
+def cells_of(values: DataFrame, names: list[str]) -> Cells:
     """Store distinct positions ``values(<names>, w)`` in cells for the rounds.
 
-    Two-dimensional positions are sorted in bands of the first number, ``band`` wide, and by the
-    second within one.
+    Two-dimensional positions are sorted in bands of the first number, and by the second within
+    one.  Bands are as wide as makes cells about square.
     """
     spark = values.sparkSession
     folder = scratch_dir(spark, "cluster_cells")
-    count = values.count()
+    count, *spans = values.agg(F.count("*"), *[F.max(n) - F.min(n) for n in names]).first()
     shift = int(np.ceil(np.log2(max(CELL_ROWS, count / MAX_CELLS))))
+    band = float(np.sqrt(np.prod(np.maximum(spans, 1e-9)) * (1 << shift) / max(count, 1))) if count else 1.0
     order = [F.floor(F.col(names[0]) / band)] * (len(names) > 1) + [F.col(n) for n in reversed(names)]
-    (values.select(*names, "w").repartitionByRange(-(-count // ROWS_PER_PARTITION) or 1, *order).sortWithinPartitions(*order)
+    parts = max(-(-count // ROWS_PER_PARTITION), min(count >> 14, spark.sparkContext.defaultParallelism), 1)
+    (values.select(*names, "w").repartitionByRange(parts, *order).sortWithinPartitions(*order)
      .withColumn("cell", F.shiftright(F.monotonically_increasing_id(), shift)).write.parquet(folder))
     # A session of its own: rounds are small jobs with nothing to plan anew, and other jobs keep their settings.
     own = spark.newSession()
     own.conf.set("spark.sql.adaptive.enabled", "false")
     own.conf.set("spark.sql.shuffle.partitions", "1")  # a round's groups are its few centres
+    # The chosen cells differ from round to round: kept out of the generated code, it is compiled once.
+    own.conf.set("spark.sql.optimizer.inSetConversionThreshold", "0")
+    own.conf.set("spark.sql.optimizer.inSetSwitchThreshold", "0")
     points = own.read.parquet(folder).persist()
     rows = points.groupBy("cell").agg(
         F.sum("w"), *[F.sum(F.col(n) * F.col("w")) for n in names],

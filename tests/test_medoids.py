@@ -47,7 +47,7 @@ def test_rounds_read_only_cells_at_a_boundary_or_mean(spark, monkeypatch):
     monkeypatch.setattr(medoids, "CELL_ROWS", 32)
     points = np.random.default_rng(1).uniform(-80, 80, (20_000, 2))
     values = spark.createDataFrame([(*map(float, p), 1) for p in points], "latitude double, longitude double, w int")
-    cells = medoids.cells_of(values, NAMES, band=10.0)
+    cells = medoids.cells_of(values, NAMES)
     read = []
     rows_of = medoids.Cells._rows_of
     monkeypatch.setattr(medoids.Cells, "_rows_of", lambda self, chosen: read.append(chosen.mean()) or rows_of(self, chosen))
