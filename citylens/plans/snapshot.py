@@ -6,11 +6,13 @@ a failed one leaves the table as it was.  Reading picks each file's latest deliv
 an older delivery arriving late changes nothing, one without rows empties its file, and applying
 a delivery twice, or in any batching, gives the same result.
 
-Layout (Parquet): ``<table>/data`` holds the rows, ``<table>/deliveries`` the log.
+Layout (Parquet): ``<table>/data/<batch>`` holds the rows of one call, ``<table>/deliveries`` the log,
+which says in which batch a delivery came.  A reader opens only batches with a latest delivery.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +37,16 @@ def merge_by_file(table: str, rows: DataFrame, deliveries: DataFrame) -> None:
     ``rows`` carry ``file_path`` and ``landed_at``; ``deliveries`` lists every such pair of this
     call, also those without rows.  The log comes last, as it makes the rows visible.
     """
-    rows.write.mode("append").parquet(f"{table}/data")
-    deliveries.distinct().write.mode("append").parquet(f"{table}/deliveries")
+    batch = uuid.uuid4().hex
+    rows.write.parquet(f"{table}/data/{batch}")
+    deliveries.distinct().withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{table}/deliveries")
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """Rows of each file's latest delivery, with the number of its ``deliveries``."""
-    log = spark.read.parquet(f"{table}/deliveries").distinct()
+    log = spark.read.parquet(f"{table}/deliveries")
     latest = log.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"),
-                                          F.count(F.lit(1)).alias("deliveries"))
-    rows = spark.read.parquet(f"{table}/data").dropDuplicates()
-    return rows.join(latest, ["file_path", "landed_at"])
+                                          F.count_distinct("landed_at").alias("deliveries"))
+    batches = log.join(latest, ["file_path", "landed_at"]).select("batch").distinct().collect()
+    rows = spark.read.parquet(*[f"{table}/data/{r.batch}" for r in batches])
+    return rows.join(latest, ["file_path", "landed_at"]).dropDuplicates()

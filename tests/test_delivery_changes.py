@@ -107,3 +107,16 @@ def test_lines_missing_from_a_redelivery_are_gone(spark, tmp_folder):
     city_jobs.clean_cities(spark, f"{data}/city_lines.parquet", tmp_folder + "/out", tmp_folder + "/ckpt",
                            available_now=True)
     assert [r.city for r in city_jobs.read_appended(spark, tmp_folder + "/out").collect()] == ["alpha"]
+
+
+def test_snapshot_opens_no_batch_of_replaced_deliveries(spark, tmp_folder):
+    """Three made-up calls; the second one's only delivery is replaced by the third."""
+    def landed(name, day):
+        return city_lines_df(spark, [f"aa,{name}{day},X,01,5,1.0,2.0"], f"cities/{name}.txt", T0 + dt.timedelta(days=day))
+
+    table = tmp_folder + "/snapshot"
+    for batch in (landed("a", 0), landed("b", 1), landed("b", 2)):
+        merge_deliveries(spark, table, batch)
+    found = read_snapshot(spark, table)
+    assert len({f.rsplit("/", 2)[-2] for f in found.inputFiles() if "/data/" in f}) == 2
+    assert {(r.line[3:5], r.deliveries) for r in found.where("line_no = 2").collect()} == {("a0", 1), ("b2", 2)}
