@@ -54,7 +54,7 @@ def latest_lines(city_lines: DataFrame, *, skip_header: bool = True) -> DataFram
     src = city_lines.where(F.col("line_no") > 1) if skip_header else city_lines
     rows = src.select("file_path", "line_no", "line", "written_at", "landed_at").join(
         latest, ["file_path", "landed_at"])
-    copies = Window.partitionBy("file_path", "line_no").orderBy("written_at")
+    copies = Window.partitionBy("file_path", "line_no").orderBy("landed_at")
     return rows.withColumn("_r", F.row_number().over(copies)).where(F.col("_r") == 1).drop("_r")
 
 

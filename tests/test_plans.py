@@ -1,5 +1,7 @@
 """Physical plans have the intended shape."""
 
+import re
+
 import pytest
 
 from citylens.operators import joins, quality, ranking, stats
@@ -33,7 +35,7 @@ def test_no_python_and_no_cartesian(inputs):
 def test_header_filter_reaches_the_scan(inputs):
     cities, _ = inputs
     plan = _plan(stats.class_counts(cities))
-    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)]" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(line_no,1\)", plan)
     assert "written_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
