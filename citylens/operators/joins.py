@@ -5,12 +5,12 @@ Three join flavours differ in case folding and duplicate handling:
 * lookup join   – city country upper-cased, lookup key as in the file; one name per
                   key (the smallest); inner or left.
 * sorted join   – both countries upper-cased, region code case-sensitive; one name per
-                  key; planned as a sort-merge join so no key's cities are held in memory.
+                  key.
 * enrichment    – both parts upper-cased on both sides, rows with an all-blank key
                   dropped, every matching (city, region line) pair kept.
 
-The region lookup is small and does not grow with the city files; it is broadcast only
-after a bounded row count confirms its size.
+The region lookup is small and does not grow with the city files; Spark broadcasts it while
+its measured size allows, and sorts and merges both sides otherwise.
 """
 
 from __future__ import annotations

@@ -9,6 +9,8 @@ from citylens.functions.hashing import uniform_double
 
 #: Points that one row stands for until they are drawn.
 POINTS_PER_BLOCK = 1 << 16
+#: Splits of a run that one row stands for until they are cut into blocks.
+SPLITS_PER_RANGE = 10_000
 
 
 def _r2():
@@ -68,11 +70,16 @@ def points_of_runs(runs: DataFrame) -> DataFrame:
 
     ``split`` counts from 0 and ``seq`` from 1.  A point depends on the seed, its split and its
     seq alone, so runs with equal arguments give equal points on any cluster.  Runs are cut into
-    blocks that are spread over all tasks before any point is drawn; runs without points give none.
+    ranges of splits, and these into blocks, that are spread over all tasks before any point is
+    drawn; runs without points give none.
     """
     size = F.lit(POINTS_PER_BLOCK)
+    start = F.col("range") * SPLITS_PER_RANGE
+    end = F.least(start + (SPLITS_PER_RANGE - 1), F.col("splits") - 1)
     blocks = (is_drawable(runs).where("accepted")
-              .select("run_id", "seed", "points_per_split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("splits") - 1) / SPLITS_PER_RANGE))).alias("range"))
+              .repartition("run_id", "range")
+              .select("run_id", "seed", "points_per_split", F.explode(F.sequence(start, end).cast("array<int>")).alias("split"))
               .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("points_per_split") - 1) / size))).alias("block"))
               .repartition("run_id", "split", "block"))
     first = F.col("block") * size + 1

@@ -319,7 +319,7 @@ def region_lookup_left_join(spark, data_dir):
 
 
 def sorted_region_join(spark, data_dir):
-    """Sort-merge join (both countries upper-cased); (region_name, city) written as TSV."""
+    """Region name per city, both countries upper-cased; (region_name, city) written as TSV."""
     joined = joins.sorted_join(cities(spark, data_dir), regions(spark, data_dir))
     out = scratch_dir(spark, "sorted_region_join")
     joined.write.parquet(out + "/rows")

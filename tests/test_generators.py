@@ -64,3 +64,13 @@ def test_disc_edge_points(spark):
     assert per == {0: (2, 1, 1), 1: (2, 1, 1)}
     empty = df.where("x > 5")
     assert points.pi_estimate(empty).collect()[0].pi is None
+
+
+def test_runs_of_many_splits_are_cut_into_ranges(spark, monkeypatch):
+    """Made-up runs: the ranges that splits are cut into do not change the points."""
+    runs = spark.createDataFrame([(1, 5, 7, 3), (2, 5, 6, 2), (3, 1, 0, 4)],
+                                 "run_id long, seed long, splits int, points_per_split int")
+    whole = sorted(map(tuple, points.points_of_runs(runs).collect()))
+    monkeypatch.setattr(points, "SPLITS_PER_RANGE", 3)
+    assert sorted(map(tuple, points.points_of_runs(runs).collect())) == whole
+    assert [r[:3] for r in whole] == [(1, a, b) for a in range(7) for b in (1, 2, 3)] + [(2, a, b) for a in range(6) for b in (1, 2)]
