@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from citylens.operators.quality import filter_valid
 
-#: Sub-groups a (possibly hot) group is split into before the per-group ranking.
-
 
 def _rank_order() -> list[Column]:
     return [F.col("population").desc(), F.col("city").desc()]
