@@ -29,13 +29,24 @@ SLOTS = 1 << 16
 MAX_EVIDENCE = 60
 #: Pages that a level of the prior weighs as much as the level above it.
 SMOOTHING = 5.0
-_TAG = regex.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-_DECLARED = regex.compile(r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]+)""")
+#: What is not text in a page.  Each part runs to the page's end if nothing closes it, as in
+#: browsers; so no part is searched twice, however many are left open.
+_TAG = regex.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*+(?:>|\Z)")
+_ROOT = regex.compile(r"(?i)<html\b[^>]*+")
+_DECLARED = regex.compile(r"""(?i)\blang\s*+=\s*+["']?\s*+([a-z]+)""")
+#: Character numbers too long for Python to read; none of them names a character.
+_ENDLESS_NUMBER = regex.compile(r"(?<=&#)[0-9]{4000,}+")
 
 
 def visible_text(page: str) -> str:
     """Text of a page without scripts, styles, comments and tags."""
-    return html.unescape(_TAG.sub(" ", page))
+    return html.unescape(_ENDLESS_NUMBER.sub("0", _TAG.sub(" ", page)))
+
+
+def declared_language(page: str) -> str | None:
+    """The language named in the page's root tag, in lower case."""
+    found = next(filter(None, (_DECLARED.search(tag[0]) for tag in _ROOT.finditer(page))), None)
+    return found[1].lower() if found else None
 
 
 def gram_slots(text: str) -> np.ndarray:
@@ -114,9 +125,8 @@ def _evidence_batches(batches: Iterator[pa.RecordBatch], model):
         data, offsets = text_bytes(batch.column("html"))
         for i, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
             page = data[a:b].tobytes().decode()
-            found = _DECLARED.search(page)
-            lang = found[1].lower() if found else "none"
-            declared.append(lang if lang in model.languages or not found else "other")
+            lang = declared_language(page)
+            declared.append("none" if lang is None else lang if lang in model.languages else "other")
             logs[i] = model.likelihoods(visible_text(page))
         yield pa.record_batch([batch.column("page_id").cast(pa.int64()), *(batch.column(n) for n in names[1:]),
                                pa.array(declared, pa.string()), *map(pa.array, logs.T)],
