@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylens.session import scratch_dir, ship_package
 
@@ -26,6 +27,20 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sample_by_hash(df: DataFrame, keys: list[str], rows: int, name: str) -> DataFrame:
+    """The ``rows`` rows of ``df`` whose keys have the smallest hashes, stored under ``name``.
+
+    A count per range of hashes tells where to cut, so every task sends on about its share of
+    the sample, however many tasks there are.  Rows of equal hash are taken in the order of their keys.
+    """
+    spark, code = df.sparkSession, F.xxhash64(*keys)
+    ranges = df.groupBy(F.shiftright(code, 48).cast("int").alias("range")).count().toPandas().sort_values("range")
+    cut = int(np.searchsorted(ranges["count"].cumsum().to_numpy(), rows))
+    if cut < len(ranges):
+        df = df.where(F.shiftright(code, 48) <= int(ranges["range"].iloc[cut]))
+    return saved(spark, df.orderBy(code, *keys).limit(rows), name)
+
+
 def python_ready(df: DataFrame) -> SparkSession:
     """The session of ``df``, after making this package importable in its Python workers."""
     ship_package(df.sparkSession)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylens.llm.frames import python_ready, saved, texts
+from citylens.llm.frames import python_ready, sample_by_hash, saved, texts
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -176,7 +176,7 @@ def fit_forest(stats: DataFrame, labels: DataFrame, min_words: int = 50,
         (F.col("n_words") >= min_words)
         & (100 * F.col("n_repeat_words") <= max_repeat_percent * F.col("n_words")))
         .select("doc_id", "quality", "features"), "labelled_statistics")
-    good = marked.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    good = sample_by_hash(marked.where("quality = 1"), ["doc_id"], fit_rows, "good_statistics")
     rows = np.array([r.features for r in good.select("features").collect()]).reshape(-1, len(FEATURES))
     forest = grow_forest(rows)
     top = float(forest.depth.max()) or 1.0

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylens.llm.frames import python_ready
+from citylens.llm.frames import python_ready, sample_by_hash
 
 #: Labelled addresses that training may use; bounds the work on the driver.
 FIT_ROWS = 4_000
@@ -68,8 +68,8 @@ def fit_url_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, rounds: int = 2
     Without rows of both kinds the model allows or blocks everything as the rows do, and
     allows everything when there are none.
     """
-    rows = (labelled.select("host", "path", "blocked").where("blocked is not null").distinct()
-            .orderBy(F.xxhash64("host", "path"), "host", "path", "blocked").limit(fit_rows).collect())
+    rows = sample_by_hash(labelled.select("host", "path", "blocked").where("blocked is not null").distinct(),
+                          ["host", "path", "blocked"], fit_rows, "labelled_addresses").collect()
     wanted = np.array([r.blocked for r in rows], float)
     if not len(rows) or wanted.min() == wanted.max():
         return UrlModel(np.zeros(SLOTS), 1.0 if len(rows) and wanted[0] else -1.0)
