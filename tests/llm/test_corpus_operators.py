@@ -3,17 +3,21 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from citylens.llm import (
     decontaminate, language_id, passage_dedup, quality, sentence_pieces, simhash, suffixes, token_files,
     toxicity, url_filter, warc,
 )
+from citylens.llm.frames import sample_by_hash
 
 WORDS = "the of stone river quiet lantern über café maple under seven glass harbor winter thread".split()
 
@@ -234,6 +238,59 @@ def test_toxic_sentences_are_located(spark):
     assert "grumblefitz" in texts[200][1].encode()[place.start:place.end].decode()
 
 
+def test_training_and_scoring_use_one_formula():
+    rng = np.random.default_rng(3)
+    telling = rng.random(toxicity.SLOTS) < 0.5
+    model = toxicity.SentenceModel(np.append(rng.normal(size=toxicity.SLOTS) * telling, -2.0), telling)
+    # Made up: four words that share their beginnings count these once a sentence.
+    text = "Flower flowers flowering flowered. One! \n\n.. two one one? " + "x" * 100
+    clean, count = 1.0, 0
+    for sentence in re.split(r"[.!?\n]", text.lower()):
+        features = {f for w in sentence.split() for f in [w, *(w[:n] + "-" for n in (4, 5, 6) if len(w) >= n)]}
+        slots = {crc32(f.encode()) % toxicity.SLOTS for f in features}
+        if any(telling[s] for s in slots):
+            clean, count = clean / (1 + np.exp(sum(model.weights[s] for s in slots) - 2)), count + 1
+    score, odds, places = model.judge(text.encode(), toxicity.WordSlots(telling))
+    assert score == pytest.approx(1 - clean) and len(odds) == len(places) == count > 1
+    every = np.ones(toxicity.SLOTS, bool)
+    batch = next(toxicity._slot_batches([pa.record_batch({"toxic": [0], "text": [text]})]))
+    found, sizes = (np.array(batch.column(c)[0].as_py()) for c in ("slots", "sizes"))
+    assert sizes.sum() == len(found) and len(toxicity.sentence_slots(text.encode(), toxicity.WordSlots(every))[2]) == len(sizes)
+
+    def loss(weights):
+        return np.logaddexp(0, toxicity.sentence_odds(weights, found, sizes)).sum()
+
+    slope = toxicity.noisy_or_slope(model.weights, found, sizes, np.zeros(len(sizes), int), np.array([False]))
+    for slot in (found[0], found[-1], -1):
+        step = np.zeros(len(slope))
+        step[slot] = 1e-6
+        assert slope[slot] == pytest.approx((loss(model.weights + step) - loss(model.weights - step)) / 2e-6, rel=1e-4)
+
+
+def test_sample_is_that_of_a_full_sort(spark):
+    df = spark.range(0, 30_000, 1, 40).select(F.expr("if(id % 3 = 0, 7, id)").alias("k"), F.lit("x").alias("range"))
+    plain = df.orderBy(F.xxhash64("k"), "k").limit(500)
+    for source, n in ((df, 500), (df.limit(20), 20), (df.limit(0), 0)):
+        got = sample_by_hash(source, ["k"], 500, "sample")
+        assert got.count() == n
+        if source is df:
+            assert sorted(r.k for r in got.collect()) == sorted(r.k for r in plain.collect())
+
+
+def test_tags_left_open_take_linear_time():
+    size = 4 << 20
+    start = time.monotonic()
+    for part in ("<x ", "<!--", "<script ", "<html ", "<html lang= ", "</style ", "<", "<script></script  "):
+        page = part * (size // len(part))
+        language_id.visible_text(page)
+        language_id.declared_language(page)
+    assert time.monotonic() - start < 60
+    assert language_id.visible_text("a < b<!-- c --> &eacute;<STYLE>d</style ><p\n>e</p>&#" + "9" * 5000 + ";").split() == \
+        ["a", "<", "b", "é", "e", "\ufffd"]
+    assert language_id.declared_language("<html><HTML class='x' Lang = 'DE-at'>") == "de"
+    assert language_id.declared_language("<p lang='de'>") is None
+
+
 def test_languages_fuse_evidence(spark):
     words = {"aa": "lorna vesti kuma".split(), "bb": "wix yotz quend".split()}
     docs = spark.createDataFrame([(i, k, " ".join(np.random.default_rng(i).choice(words[k], 40)))
