@@ -2,18 +2,21 @@
 
 Rows are written as ``sep``-joined fields, NULL as an empty field, numbers in plain
 decimal (no exponent where a decimal form fits), optionally after a header line.
-Output stays parallel (one ordered part file per partition) unless a single file is
-requested, which then costs one writer task by definition.
+Output stays parallel (one ordered part file per partition).  Where a single file is
+requested, one more task joins the finished parts.
 """
 
 from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylens.session import scratch_dir, ship_package
+from citylens.sources import filesystem
 from citylens.sources.text_files import read_lines
 
 
@@ -71,13 +74,17 @@ def write_delimited(df: DataFrame, path: str, *, sep: str = "\t", header: bool =
     Values are written unquoted (the layout has no quoting) and NULL as an empty field.
     With ``header`` every part file starts with the column names.  ``order_by`` sorts
     globally (range-partitioned, no single reducer), so reading the part files in name
-    order gives the rows in order; with ``single_file`` one task sorts and writes them all.  ``mode`` is the save mode; the default refuses to
+    order gives the rows in order.  With ``single_file`` the parts are stored first, and one task
+    appends their text in that order.  ``mode`` is the save mode; the default refuses to
     replace an existing target.
     """
     if single_file:
-        df = df.repartition(1)
+        parts = scratch_dir(df.sparkSession, "text_parts")
+        write_delimited(df, parts, sep=sep, order_by=order_by)
+        joined_text(df.sparkSession, parts, sep.join(df.columns) if header else None).write.mode(mode).text(path)
+        return
     if order_by:
-        df = df.sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
+        df = df.orderBy(*order_by)
     text = formatted(df, sep)
     (text.write.mode(mode)
          .option("sep", sep).option("header", header)
@@ -87,6 +94,20 @@ def write_delimited(df: DataFrame, path: str, *, sep: str = "\t", header: bool =
          .csv(path))
 
 
+def joined_text(spark: SparkSession, parts: str, first_line: str | None = None) -> DataFrame:
+    """The text of the part files under ``parts`` in one partition, a row per block of lines."""
+    ship_package(spark)
+
+    def blocks(batches):
+        for _ in batches:
+            if first_line is not None:
+                yield pa.record_batch([pa.array([first_line])], ["value"])
+            for block in filesystem.line_blocks(parts):
+                yield pa.record_batch([pa.array([block], pa.binary()).cast(pa.string())], ["value"])
+
+    return spark.range(0, 1, 1, 1).mapInArrow(blocks, "value string")
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep: str = "\t",
                    header: bool = False) -> DataFrame:
     """Read back what ``write_delimited`` wrote, with the same layout and types."""

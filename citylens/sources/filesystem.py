@@ -197,6 +197,28 @@ def list_files(folder: str, suffix: str) -> list[str]:
     return [i.path for i in infos if i.type == pafs.FileType.File and i.path.endswith(suffix)]
 
 
+def line_blocks(folder: str) -> Iterator[bytes]:
+    """The text of the part files in ``folder``, in the order of their numbers.
+
+    Every block holds about a chunk's worth of whole lines, without its last newline.
+    """
+    from pyarrow import fs as pafs
+
+    fs, p = open_fs(folder)
+    parts = [i.path for i in fs.get_file_info(pafs.FileSelector(p)) if i.base_name.startswith("part-")]
+    for part in sorted(parts, key=lambda name: (int(name.rsplit("/", 1)[1].split("-")[1]), name)):
+        pending = []
+        with fs.open_input_stream(part) as source:
+            while chunk := source.read(CHUNK):
+                lines, newline, rest = chunk.rpartition(b"\n")
+                if newline:
+                    yield b"".join([*pending, lines])
+                    pending = []
+                pending.append(rest)
+        if rest := b"".join(pending):
+            yield rest
+
+
 def remove_file(path: str) -> None:
     """Delete a file that the caller wrote."""
     fs, p = open_fs(path)

@@ -202,6 +202,26 @@ def test_delimited_multi_part_keeps_order(spark, tmp_folder):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
 
+def test_single_file_joins_ordered_parts(spark, tmp_folder):
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("pos"),
+                                     F.expr("if(id % 500 = 0, repeat('é', 800000), if(id % 7 = 0, null, 'a'))").alias("name"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_delimited(df.repartition(5), tmp_folder + "/one", header=True, order_by=[F.col("pos")], single_file=True)
+        write_delimited(df.limit(0), tmp_folder + "/none", header=True, order_by=[F.col("pos")], single_file=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+    def content(folder):
+        part, = (n for n in os.listdir(folder) if n.startswith("part-"))
+        with open(os.path.join(folder, part), encoding="utf-8") as f:
+            return f.read()
+
+    rows = sorted((r.pos, r.name) for r in df.collect())
+    assert content(tmp_folder + "/one") == "pos\tname\n" + "".join(f"{p}\t{n or ''}\n" for p, n in rows)
+    assert content(tmp_folder + "/none") == "pos\tname\n"
+
+
 def test_single_file_output_is_in_position_order(spark, data_root):
     import glob
 
