@@ -1,4 +1,4 @@
-"""A table of current file contents that deliveries are only ever appended to.
+"""A table of current file contents that deliveries are appended to.
 
 A delivery is every line sharing ``(file_path, landed_at)``.  Merging appends its rows, and an
 entry to the log of deliveries; nothing stored is rewritten, so a merge costs what it brings and
@@ -6,8 +6,12 @@ a failed one leaves the table as it was.  Reading picks each file's latest deliv
 an older delivery arriving late changes nothing, one without rows empties its file, and applying
 a delivery twice, or in any batching, gives the same result.
 
-Layout (Parquet): ``<table>/data/<batch>`` holds the rows of one call, ``<table>/deliveries`` the log,
-which says in which batch a delivery came.  A reader opens only batches with a latest delivery.
+Layout (Parquet): ``<table>/data/<batch>`` holds the rows of one call and ``<table>/deliveries/<batch>``
+its log, which says where a delivery's rows are.  A reader opens only data with a latest delivery.
+
+:func:`compact` gathers what many merges appended into few files without replaced deliveries, and
+one log.  A small file then names this version, so that readers see one version or the next, and
+merges may go on meanwhile.  Only one compaction of a table may run at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +22,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.sources import filesystem
+
+DELIVERY = ["file_path", "landed_at"]
+LOG = "file_path string, landed_at timestamp, batch string"
+#: Compaction rewrites data files smaller than this.
+SMALL_BYTES = 32 << 20
+
+#: Folders that this process wrote, and those of them that the last compaction of a table replaced.
+_made: set[str] = set()
+_replaced: dict[str, list[str]] = {}
+
 
 def merge_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, *,
                      transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -28,7 +43,7 @@ def merge_deliveries(spark: SparkSession, table: str, deliveries: DataFrame, *,
     """
     incoming = deliveries.dropDuplicates(["file_path", "landed_at", "line_no"])
     rows = transform(incoming) if transform is not None else incoming
-    merge_by_file(table, rows, deliveries.select("file_path", "landed_at"))
+    merge_by_file(table, rows, deliveries.select(*DELIVERY))
 
 
 def merge_by_file(table: str, rows: DataFrame, deliveries: DataFrame) -> None:
@@ -38,15 +53,90 @@ def merge_by_file(table: str, rows: DataFrame, deliveries: DataFrame) -> None:
     call, also those without rows.  The log comes last, as it makes the rows visible.
     """
     batch = uuid.uuid4().hex
-    rows.write.parquet(f"{table}/data/{batch}")
-    deliveries.distinct().withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{table}/deliveries")
+    _write(rows, f"{table}/data/{batch}")
+    _write(deliveries.distinct().withColumn("batch", F.lit(batch)), f"{table}/deliveries/{batch}")
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
+    _made.add(folder)
+
+
+def _log(spark: SparkSession, table: str) -> tuple[DataFrame, set[str], set[str]]:
+    """``(log, merged, stored)``: the log, and the merges in the current version and on disk."""
+    version = filesystem.published(f"{table}/current")
+    stored = {p.rsplit("/", 2)[-2] for p in filesystem.list_files(f"{table}/deliveries", "/_SUCCESS")}
+    merged = {r.batch for r in spark.read.parquet(f"{version}/merged").collect()} if version else set()
+    logs = [f"{version}/deliveries"] if version else []
+    logs += [f"{table}/deliveries/{batch}" for batch in sorted(stored - merged)]
+    return spark.read.schema(LOG).parquet(*logs), merged, stored
+
+
+def _rows(spark: SparkSession, table: str, batches: list[str]) -> DataFrame:
+    """Stored rows of some batches or data files; without any, an empty table of the same columns."""
+    if batches:
+        return spark.read.parquet(*[f"{table}/data/{b}" for b in batches])
+    version = filesystem.published(f"{table}/current").rsplit("/", 1)[1]
+    return spark.read.parquet(f"{table}/data/{version}").where("false")
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """Rows of each file's latest delivery, with the number of its ``deliveries``."""
-    log = spark.read.parquet(f"{table}/deliveries")
+    log, _, _ = _log(spark, table)
     latest = log.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"),
                                           F.count_distinct("landed_at").alias("deliveries"))
-    batches = log.join(latest, ["file_path", "landed_at"]).select("batch").distinct().collect()
-    rows = spark.read.parquet(*[f"{table}/data/{r.batch}" for r in batches])
-    return rows.join(latest, ["file_path", "landed_at"]).dropDuplicates()
+    batches = log.where("batch is not null").join(latest, DELIVERY).select("batch").distinct().collect()
+    return _rows(spark, table, [r.batch for r in batches]).join(latest, DELIVERY).dropDuplicates()
+
+
+def compact(spark: SparkSession, table: str, *, small_bytes: int = SMALL_BYTES) -> bool:
+    """Rewrite appended batches, small files and files with replaced deliveries; False if there is no need.
+
+    Other files of earlier compactions stay as they are.  What is replaced stays on disk until the
+    next compaction, so that readers finish on the version they opened.  Then it is deleted if this
+    process wrote it; the rest is listed by :func:`unused_files`, for the store's own clean-up.
+    """
+    log, merged, stored = _log(spark, table)
+    latest = log.groupBy("file_path").agg(F.max("landed_at").alias("latest"))
+    held = log.where("batch is not null")
+    current = held.join(latest, "file_path").groupBy("batch").agg(
+        F.bool_and(F.col("landed_at") == F.col("latest")).alias("current")).collect()
+    if all(r.current and "/" in r.batch for r in current) and stored <= merged:
+        return False
+    sizes = filesystem.file_sizes(f"{table}/data")
+    old = [r.batch for r in current if not r.current or "/" not in r.batch or sizes.get(r.batch, 0) < small_bytes]
+
+    run = uuid.uuid4().hex
+    data, version = f"{table}/data/{run}", f"{table}/versions/{run}"
+    rows = _rows(spark, table, old).join(latest.withColumnRenamed("latest", "landed_at"), DELIVERY, "left_semi")
+    _write(rows.dropDuplicates().hint("rebalance", "file_path"), data)
+    written = spark.read.parquet(data).select(
+        *DELIVERY, F.concat(F.lit(f"{run}/"), "_metadata.file_name").alias("batch")).distinct()
+    kept = held.join(spark.createDataFrame([(b,) for b in old], "batch string"), "batch", "left_anti")
+    placed = kept.select(*DELIVERY, "batch").union(written)
+    _write(log.select(*DELIVERY).distinct().join(placed, DELIVERY, "left"), f"{version}/deliveries")
+    _write(spark.createDataFrame([(b,) for b in stored], "batch string").coalesce(1), f"{version}/merged")
+    before = filesystem.published(f"{table}/current")
+    filesystem.publish(f"{table}/current", version)
+    _clear(table, [f"{table}/data/{b}" for b in old] + [f"{table}/deliveries/{b}" for b in stored - merged]
+           + ([f"{before}/deliveries", f"{before}/merged"] if before else []))
+    return True
+
+
+def _clear(table: str, replaced: list[str]) -> None:
+    """Delete what the compaction before replaced, as far as this process wrote it."""
+    for path in _replaced.get(table, []):
+        if path in _made:
+            filesystem.remove_folder(path)
+            _made.discard(path)
+        elif path.rsplit("/", 1)[0] in _made:
+            filesystem.remove_file(path)
+    _replaced[table] = replaced
+
+
+def unused_files(spark: SparkSession, table: str) -> list[str]:
+    """Data files, by their names under ``<table>/data``, that no current delivery needs."""
+    log, _, _ = _log(spark, table)
+    used = {r.batch for r in log.select("batch").distinct().collect()}
+    return sorted(name for name in filesystem.file_sizes(f"{table}/data")
+                  if name.endswith(".parquet") and not {name, name.split("/")[0]} & used)

@@ -197,6 +197,15 @@ def list_files(folder: str, suffix: str) -> list[str]:
     return [i.path for i in infos if i.type == pafs.FileType.File and i.path.endswith(suffix)]
 
 
+def file_sizes(folder: str) -> dict[str, int]:
+    """Bytes of every file under ``folder``, at any depth, by its name within it."""
+    from pyarrow import fs as pafs
+
+    fs, p = open_fs(folder)
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True))
+    return {i.path[len(p):].lstrip("/"): i.size for i in infos if i.type == pafs.FileType.File}
+
+
 def line_blocks(folder: str) -> Iterator[bytes]:
     """The text of the part files in ``folder``, in the order of their numbers.
 
@@ -223,3 +232,9 @@ def remove_file(path: str) -> None:
     """Delete a file that the caller wrote."""
     fs, p = open_fs(path)
     fs.delete_file(p)
+
+
+def remove_folder(path: str) -> None:
+    """Delete a folder that the caller wrote."""
+    fs, p = open_fs(path)
+    fs.delete_dir(p)

@@ -8,7 +8,8 @@
   its earlier contribution; results merge the partials.
 
 All outputs are append-only tables (``plans.snapshot``) whose readers take each file's latest
-delivery, so a redelivered file replaces its earlier one everywhere.
+delivery, so a redelivered file replaces its earlier one everywhere.  With ``compact_every``, a
+job compacts its table after every so many batches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylens.functions import classes
 from citylens.operators import joins, quality, ranking
-from citylens.plans.snapshot import merge_by_file, merge_deliveries, read_snapshot
+from citylens.plans.snapshot import compact, merge_by_file, merge_deliveries, read_snapshot
 from citylens.operators.joins import ENRICHED_COLUMNS
 from citylens.sources.city_lines import CITY_RECORD_COLUMNS, parse_fields
 from citylens.streaming.deliveries import delivery_stream, start
@@ -29,15 +30,26 @@ def _records(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parse_fields(rows.where(F.col("line_no") > 1), keep=keep)
 
 
+def _start(spark: SparkSession, landing: str, table: str, handle, checkpoint: str, max_files_per_trigger: int | None,
+           available_now: bool, compact_every: int | None) -> StreamingQuery:
+    """Run ``handle`` on what lands; it appends to ``table``, which is compacted after every so many batches."""
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, table)
+
+    return start(delivery_stream(spark, landing, max_files_per_trigger), handle_batch, checkpoint,
+                 available_now=available_now)
+
+
 def ingest_city_files(spark: SparkSession, landing: str, table: str, checkpoint: str, *,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Append parsed city records of every landing delivery to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_deliveries(spark, table, batch, transform=lambda rows: _records(rows, keep=["landed_at"]))
 
-    return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
-                 available_now=available_now)
+    return _start(spark, landing, table, handle, checkpoint, max_files_per_trigger, available_now, compact_every)
 
 
 def read_city_table(spark: SparkSession, table: str) -> DataFrame:
@@ -45,7 +57,8 @@ def read_city_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def clean_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 compact_every: int | None = None) -> StreamingQuery:
     """Append the cleaning job's kept records of landing files to ``out/rows``."""
     def kept(rows: DataFrame) -> DataFrame:
         return quality.filter_valid(_records(rows, keep=["landed_at"]), "clean").select(
@@ -54,8 +67,7 @@ def clean_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_deliveries(spark, out + "/rows", batch, transform=kept)
 
-    return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
-                 available_now=available_now)
+    return _start(spark, landing, out + "/rows", handle, checkpoint, max_files_per_trigger, available_now, compact_every)
 
 
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
@@ -66,7 +78,7 @@ def read_appended(spark: SparkSession, out: str) -> DataFrame:
 def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out: str,
                       checkpoint: str, *,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Landing records enriched with every matching line of the static lookup.
 
     Enriched rows are appended to the table ``out/rows``, of which readers take each file's
@@ -79,8 +91,7 @@ def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out
         enriched = joins.enrich_join(_records(rows, keep=["landed_at"]), regions, keep=["landed_at"])
         merge_by_file(table, enriched, batch.select("file_path", "landed_at"))
 
-    return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
-                 available_now=available_now)
+    return _start(spark, landing, table, handle, checkpoint, max_files_per_trigger, available_now, compact_every)
 
 
 def read_enriched(spark: SparkSession, out: str) -> DataFrame:
@@ -89,7 +100,7 @@ def read_enriched(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
-                        available_now):
+                        available_now, compact_every):
     """Running state as partial aggregates per file, for each file's latest delivery.
 
     Each batch appends ``partial`` per (file_path, landed_at) of its deliveries to the table
@@ -102,18 +113,18 @@ def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_
         current = partial(_records(rows, keep=["landed_at"]))
         merge_by_file(table, current, batch.select("file_path", "landed_at"))
 
-    return start(delivery_stream(spark, landing, max_files_per_trigger), handle, checkpoint,
-                 available_now=available_now)
+    return _start(spark, landing, table, handle, checkpoint, max_files_per_trigger, available_now, compact_every)
 
 
 def quality_counters(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                     compact_every: int | None = None) -> StreamingQuery:
     """Running nb_cities, nb_pop and total_pop (per-file partials; see :func:`read_counters`)."""
     def partial(records):
         return records.groupBy("file_path", "landed_at").agg(*quality.quality_counter_columns())
 
     return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
-                               available_now)
+                               available_now, compact_every)
 
 
 def read_counters(spark: SparkSession, out: str) -> DataFrame:
@@ -124,7 +135,7 @@ def read_counters(spark: SparkSession, out: str) -> DataFrame:
 
 def population_class_stats(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Running per-class count, 64-bit sum, max and min (base-10 classes), per file."""
     def partial(records):
         x = F.col("population")
@@ -134,7 +145,7 @@ def population_class_stats(spark: SparkSession, landing: str, out: str, checkpoi
                             F.max(x).alias("max"), F.min(x).alias("min")))
 
     return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
-                               available_now)
+                               available_now, compact_every)
 
 
 def read_class_stats(spark: SparkSession, out: str) -> DataFrame:
@@ -146,7 +157,8 @@ def read_class_stats(spark: SparkSession, out: str) -> DataFrame:
 
 
 def top_k_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *, k: int = 100,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 compact_every: int | None = None) -> StreamingQuery:
     """Running top k distinct (population, city) pairs; the state keeps each file's top k
     (the global top k is always among them)."""
     order = [F.col("population").desc(), F.col("city").desc()]
@@ -157,7 +169,7 @@ def top_k_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *
                       .drop("rank")
 
     return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
-                               available_now)
+                               available_now, compact_every)
 
 
 def read_top_k(spark: SparkSession, out: str, k: int = 100) -> DataFrame:
