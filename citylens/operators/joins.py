@@ -10,7 +10,8 @@ Three join flavours differ in case folding and duplicate handling:
                   dropped, every matching (city, region line) pair kept.
 
 The region lookup is small and does not grow with the city files; Spark broadcasts it while
-its measured size allows, and sorts and merges both sides otherwise.
+its measured size allows.  Otherwise it shuffles both sides by key, and adaptive execution splits
+the cities of a crowded key over several tasks.
 """
 
 from __future__ import annotations
@@ -33,11 +34,21 @@ def region_lookup(regions: DataFrame, *, upper_country: bool, upper_region: bool
         F.count_distinct("region_name").alias("distinct_names"))
 
 
+def _with_lookup(keyed: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Cities with the region name of their key, from a lookup with unique keys.
+
+    The key is compared as one value.  Otherwise Spark would join the lookup in the tasks that
+    aggregated it, and a crowded key is only split where both sides come straight from a shuffle.
+    """
+    key = F.struct(*KEY_COLUMNS).alias("_key")
+    return keyed.withColumn("_key", key).join(lookup.select(key, "region_name"), "_key", how)
+
+
 def lookup_join(cities: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     """Region name per city: city country upper-cased, lookup key used as written."""
     keyed = with_region_key(cities, upper_country=True, upper_region=False)
     lookup = region_lookup(regions, upper_country=False).select(*KEY_COLUMNS, "region_name")
-    joined = keyed.join(lookup, KEY_COLUMNS, how)
+    joined = _with_lookup(keyed, lookup, how)
     return joined.select("file_path", "line_no", "region_name", "city")
 
 
@@ -49,7 +60,7 @@ def sorted_join(cities: DataFrame, regions: DataFrame) -> DataFrame:
     """
     keyed = with_region_key(cities, upper_country=True, upper_region=False)
     lookup = region_lookup(regions, upper_country=True).select(*KEY_COLUMNS, "region_name")
-    joined = keyed.join(lookup, KEY_COLUMNS, "inner")
+    joined = _with_lookup(keyed, lookup, "inner")
     return joined.select("file_path", "line_no", "region_name", "city")
 
 
