@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citylens.operators import (
-    cluster, joins, lines, medoids, places, points, quality, ranking, redeliveries, stats, words,
+    cluster, joins, lines, medoids, places, points, quality, ranking, redeliveries, repair, stats, words,
 )
 from citylens.operators.partitions import rebalance_report
 from citylens.sources.city_table import CityTable, refresh_daily
@@ -157,6 +157,18 @@ def validate_city_lines(spark, data_dir):
     return spark.read.parquet(f"{out}/lines").select("file_path", "line_no", "reason", "line")
 
 
+def repair_quarantined_lines(spark, data_dir):
+    """Quarantined lines with the fields that could be recovered.
+
+    Stored by ``repaired``: ``out/lines/repaired=true`` is a typed table of city records, the
+    rest stays in quarantine with its text.
+    """
+    out = scratch_dir(spark, "repaired_lines")
+    repaired = repair.repair_lines(quality.validate_lines(stored_data_lines(spark, data_dir)))
+    repaired.write.partitionBy("repaired").parquet(f"{out}/lines")
+    return spark.read.schema(repaired.schema).parquet(f"{out}/lines").select(*repaired.columns).drop("line")
+
+
 def _city_table_versions(spark, data_dir) -> str:
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     return f"{checkpoint_root(spark)}/citylens/tables/cities-{hashlib.sha1(where.encode()).hexdigest()[:20]}"

@@ -347,3 +347,26 @@ SELECT file_path, landed_at, previous_landed_at,
        count(*) FILTER (WHERE o.line = n.line) AS same, count(*) FILTER (WHERE o.line <> n.line) AS changed,
        count(*) FILTER (WHERE o.line IS NULL) AS added, count(*) FILTER (WHERE n.line IS NULL) AS removed
 FROM new_lines n FULL JOIN old_lines o USING (file_path, landed_at, previous_landed_at, line_no) GROUP BY ALL"""
+_NUMBER = r"""CASE WHEN regexp_full_match({0}, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+      AND isfinite(TRY_CAST(trim({0}, E' \t\n\r\f') AS DOUBLE)) THEN TRY_CAST(trim({0}, E' \t\n\r\f') AS DOUBLE) END"""
+ORACLE_SQL["repair_quarantined_lines"] = f"""
+WITH bad AS (SELECT *, string_split(line, ',') AS p FROM ({ORACLE_SQL["validate_city_lines"]}) WHERE reason <> 'ok'),
+readings AS (
+  SELECT file_path, line_no, p[1:2] || [array_to_string(p[3:len(p) - 4], ',')] || p[len(p) - 3:] AS f
+  FROM bad WHERE len(p) >= 7
+  UNION ALL
+  SELECT file_path, line_no, p[1:7] FROM bad
+  WHERE len(p) > 7 AND len(list_filter(p[8:], lambda x: ({_NUMBER.format("x")}) IS NOT NULL)) = 0),
+typed AS (
+  SELECT file_path, line_no, trim(f[1], ' ') AS country, trim(f[2], ' ') AS city, trim(f[3], ' ') AS accent_city,
+         trim(f[4], ' ') AS region, trim(f[5], ' ') AS people,
+         CASE WHEN regexp_full_match(people, '-?[0-9]+') THEN TRY_CAST(people AS BIGINT) END AS population,
+         {_NUMBER.format("f[6]")} AS latitude, {_NUMBER.format("f[7]")} AS longitude
+  FROM readings),
+good AS (
+  SELECT * FROM typed
+  WHERE regexp_full_match(country, '[A-Za-z]{{2}}') AND city <> '' AND regexp_full_match(region, '([A-Za-z0-9]{{2}})?')
+    AND (people = '' OR population IS NOT NULL) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT b.file_path, b.line_no, reason, g.file_path IS NOT NULL AS repaired, country, city,
+       nullif(accent_city, '') AS accent_city, nullif(region, '') AS region, population, latitude, longitude
+FROM bad b LEFT JOIN good g ON b.file_path = g.file_path AND b.line_no = g.line_no"""
