@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citylens.operators import (
-    cluster, joins, lines, medoids, places, points, quality, ranking, redeliveries, repair, stats, words,
+    cluster, joins, lines, medoids, nearest, places, points, quality, ranking, redeliveries, repair, stats, words,
 )
 from citylens.operators.partitions import rebalance_report
 from citylens.sources.city_table import CityTable, refresh_daily
@@ -325,6 +325,17 @@ def region_lookup_join(spark, data_dir):
     return result
 
 
+def fill_missing_regions(spark, data_dir):
+    """City records that the lookup has no region for, with the region of the nearest named city.
+
+    All records are written with their ``status``: found, filled or unknown.
+    """
+    out = scratch_dir(spark, "filled_regions")
+    filled = nearest.fill_regions(cities(spark, data_dir), regions(spark, data_dir))
+    filled.write.partitionBy("status").parquet(out)
+    return spark.read.schema(filled.schema).parquet(out).where(F.col("status") != "found").drop("status")
+
+
 def region_lookup_left_join(spark, data_dir):
     """Region name for every city record (NULL when no lookup key matches)."""
     return joins.lookup_join(cities(spark, data_dir), regions(spark, data_dir), "left")

@@ -370,3 +370,22 @@ good AS (
 SELECT b.file_path, b.line_no, reason, g.file_path IS NOT NULL AS repaired, country, city,
        nullif(accent_city, '') AS accent_city, nullif(region, '') AS region, population, latitude, longitude
 FROM bad b LEFT JOIN good g ON b.file_path = g.file_path AND b.line_no = g.line_no"""
+ORACLE_SQL["fill_missing_regions"] = _with(CITIES, REGIONS).rstrip() + """,
+names AS (SELECT upper(coalesce(country, '')) AS c, upper(coalesce(region, '')) AS r, min(region_name) AS region_name
+          FROM regions GROUP BY ALL),
+named AS (SELECT file_path, line_no, upper(coalesce(country, '')) AS country, upper(coalesce(region, '')) AS region,
+                 CASE WHEN n.c || n.r <> '' THEN region_name END AS region_name,
+                 CASE WHEN latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 THEN radians(latitude) END AS lat,
+                 radians(longitude) AS lon
+          FROM cities LEFT JOIN names n ON upper(coalesce(country, '')) = n.c AND upper(coalesce(region, '')) = n.r),
+places AS (SELECT DISTINCT country, region, region_name, lat, lon FROM named WHERE region_name IS NOT NULL AND lat IS NOT NULL),
+points AS (SELECT DISTINCT country, lat, lon FROM named WHERE region_name IS NULL AND lat IS NOT NULL),
+pairs AS (SELECT q.*, p.region, p.region_name,
+                 12742 * asin(sqrt(least(1, pow(sin((p.lat - q.lat) / 2), 2)
+                                            + cos(p.lat) * cos(q.lat) * pow(sin((p.lon - q.lon) / 2), 2)))) AS km
+          FROM points q JOIN places p USING (country)),
+nearest AS (SELECT country, lat, lon, min({'r': region, 'n': region_name}) AS best, any_value(least_km) AS distance_km
+            FROM (SELECT *, min(km) OVER (PARTITION BY country, lat, lon) AS least_km FROM pairs)
+            WHERE km <= least_km + 0.001 GROUP BY ALL)
+SELECT file_path, line_no, country, best.r AS region, best.n AS region_name, distance_km
+FROM named LEFT JOIN nearest USING (country, lat, lon) WHERE named.region_name IS NULL"""
