@@ -18,8 +18,9 @@ RADIUS_KM = 6371.0
 #: Distances this close to the smallest are ties.
 TIE_KM = 0.001
 #: How often each level has halved the cube; the last cells are about 100 m wide.
-LEVELS = (2, 5, 8, 11, 14, 17)
+LEVELS = (2, 4, 6, 8, 10, 12, 14, 17)
 AXES = ["x", "y", "z"]
+BITS = 20
 POSITION = ["country", "latitude", "longitude"]
 
 
@@ -46,7 +47,16 @@ def _with_cells(positions: DataFrame, name: str) -> DataFrame:
 
 
 def _cell(level: int) -> Column:
-    return F.struct(*[F.shiftright(a, LEVELS[-1] - level).alias(a) for a in AXES])
+    """A cell's places on the three axes in one number."""
+    x, y, z = (F.shiftright(a, LEVELS[-1] - level).cast("long") for a in AXES)
+    return F.shiftleft(x, 2 * BITS) + F.shiftleft(y, BITS) + z
+
+
+def _squared_steps(own: str, other: str) -> Column:
+    """Squared distance between two cells, in cells."""
+    steps = [F.shiftright(own, n * BITS).bitwiseAND(F.lit((1 << BITS) - 1))
+             - F.shiftright(other, n * BITS).bitwiseAND(F.lit((1 << BITS) - 1)) for n in range(3)]
+    return steps[0] * steps[0] + steps[1] * steps[1] + steps[2] * steps[2]
 
 
 def _near_cells(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ def _near_cells(points: DataFrame, places: DataFrame) -> DataFrame:
             pairs = (pairs.withColumnsRenamed({"own": "own_above", "other": "other_above"})
                      .join(sides[0], ["country", "own_above"]).join(sides[1], ["country", "other_above"]))
         width = 2 * RADIUS_KM / (1 << level)
-        apart = F.sqrt(sum((F.pow(F.col(f"own.{a}") - F.col(f"other.{a}"), 2) for a in AXES), F.lit(0.0))) * width
+        apart = F.sqrt(_squared_steps("own", "other").cast("double")) * width
         # Points lie up to half a diagonal from the middle of their cell, on both sides of both distances.
         slack = 2 * 3 ** 0.5 * width + 2 * TIE_KM
         pairs = (pairs.select("country", "own", "other", apart.alias("apart"))
