@@ -2,16 +2,18 @@
 
 Distinct positions (one or two numbers) are stored once, sorted so that neighbours lie together,
 in cells of consecutive rows.  A cell's corners tell whether all of it is nearest to one centre:
-then its stored totals are enough.  A round reads only the cells that a boundary crosses, to add
+then its stored totals are enough.  A round needs only the cells that a boundary crosses, to add
 up their members, and the cells that may hold the member nearest to a mean.
 
 The number of cells is bounded, so their totals fit Spark's driver at every size; the positions
-themselves stay in the table.
+themselves stay in the table.  Centres move little from round to round, so the few positions that a
+round needed are held for the next one, which reads only cells that are new to it.  Where a round
+needs more than MAX_HELD positions, Spark adds them up where they are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ from citylens.session import scratch_dir
 #: Cells hold at least this many positions, and more once there are MAX_CELLS of them.
 CELL_ROWS = 64
 MAX_CELLS = 1 << 16
+#: Most positions that are held between rounds.
+MAX_HELD = 1 << 22
 #: Most positions in a partition of the table that the rounds read; less while cores are idle.
 ROWS_PER_PARTITION = 250_000
 
@@ -49,17 +53,35 @@ def with_nearest(df: DataFrame, names: list[str], centres: np.ndarray, tie: floa
     return df.withColumn("cluster", F.when(F.col("_near").isNotNull(), first)).drop("_d", "_near")
 
 
+def _distances(at: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Distances as :func:`_distance_sql` has them; ``centre`` is one position or one per row."""
+    steps = at - centre
+    return np.abs(steps[:, 0]) if steps.shape[1] == 1 else np.sqrt((steps * steps).sum(1))
+
+
+def _nearest(at: np.ndarray, centres: np.ndarray, tie: float) -> np.ndarray:
+    """The cluster of each position, as :func:`with_nearest` has it."""
+    away = np.array([_distances(at, c) for c in centres])
+    return np.argmax(away <= away.min(0) + tie, 0)
+
+
 @dataclass
 class Cells:
-    """Positions ``points(<names>, w, cell)`` and the totals and corners of their cells."""
+    """Positions ``points(<names>, w, cell)`` and the sizes, totals and corners of their cells.
+
+    ``ids`` ascend.  ``held`` has the cells, by their places in ``ids``, and weights of the positions ``held_at``.
+    """
 
     points: DataFrame
     names: list[str]
     ids: np.ndarray
+    count: np.ndarray
     weight: np.ndarray
     sums: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    held: np.ndarray = field(default_factory=lambda: np.zeros((0, 2), np.int64))
+    held_at: np.ndarray | None = None
 
     def _reach(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Smallest and largest distance from a position to each cell's box."""
@@ -85,6 +107,27 @@ class Cells:
         chosen = ", ".join(map(str, self.ids[cells].tolist())) or "null"
         return self.points.where(f"cell in ({chosen})")
 
+    def _read(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """Positions in the chosen cells, and their weights; None if they are too many to hold."""
+        if self.count[cells].sum() > MAX_HELD:
+            return None
+        known = np.zeros(len(self.ids), bool)
+        known[self.held[:, 0]] = True
+        new = cells & ~known
+        if new.any():
+            if self.count[new | known].sum() > MAX_HELD:
+                needed = cells[self.held[:, 0]]
+                self.held, self.held_at = self.held[needed], self.held_at[needed]
+            rows = self._rows_of(new).select("cell", "w", *self.names).toArrow()
+            cell, weight, *at = (c.to_numpy() for c in rows.columns)
+            at = np.column_stack(at)
+            self.held = np.vstack([self.held, np.column_stack([np.searchsorted(self.ids, cell), weight])])
+            self.held_at = at if self.held_at is None else np.vstack([self.held_at, at])
+        elif self.held_at is None:
+            return np.zeros((0, len(self.names))), np.zeros(0, np.int64)
+        needed = cells[self.held[:, 0]]
+        return self.held_at[needed], self.held[needed, 1]
+
     def totals(self, centres: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per centre the number and sums of its members, and each cell's owner."""
         owner = self._owners(centres, tie)
@@ -92,7 +135,13 @@ class Cells:
         sums = np.zeros(centres.shape)
         np.add.at(sizes, owner[owner >= 0], self.weight[owner >= 0])
         np.add.at(sums, owner[owner >= 0], self.sums[owner >= 0])
-        if (owner < 0).any():
+        crossed = self._read(owner < 0)
+        if crossed is not None:
+            at, weight = crossed
+            cluster = _nearest(at, centres, tie)
+            np.add.at(sizes, cluster, weight)
+            np.add.at(sums, cluster, at * weight[:, None])
+        else:
             members = with_nearest(self._rows_of(owner < 0), self.names, centres, tie)
             for row in members.groupBy("cluster").agg(
                     F.sum("w"), *[F.sum(F.col(n) * F.col("w")) for n in self.names]).collect():
@@ -113,6 +162,16 @@ class Cells:
             near, far = self._reach(mean)
             limit = far[owner == number].min(initial=np.inf) + tie
             wanted |= ((owner == number) | (owner < 0)) & (near <= limit * (1 + 1e-9) + 1e-9)
+        new = centres.copy()
+        close = self._read(wanted)
+        if close is not None:
+            at = close[0]
+            cluster = _nearest(at, centres, tie)
+            away = _distances(at, means[cluster])
+            for number in np.unique(cluster):
+                own = cluster == number
+                new[number] = min(map(tuple, at[own][away[own] <= away[own].min() + tie]))
+            return new, sizes
         members = with_nearest(self._rows_of(wanted), self.names, centres, tie)
         from_mean = _distance_sql(self.names, f"element_at({_centres_sql(means)}, cluster + 1)")
         members = members.withColumn("away", F.expr(from_mean)).select("cluster", "away", *self.names)
@@ -124,7 +183,6 @@ class Cells:
         else:
             best = members.groupBy("cluster").agg(F.min(F.struct("away", *self.names)).alias("b")).select(
                 "cluster", F.struct(*[F.col(f"b.{n}") for n in self.names]))
-        new = centres.copy()
         for number, member in best.collect():
             new[number] = member
         return new, sizes
@@ -153,13 +211,12 @@ def cells_of(values: DataFrame, names: list[str]) -> Cells:
     own.conf.set("spark.sql.optimizer.inSetConversionThreshold", "0")
     own.conf.set("spark.sql.optimizer.inSetSwitchThreshold", "0")
     points = own.read.parquet(folder).persist()
-    rows = points.groupBy("cell").agg(
-        F.sum("w"), *[F.sum(F.col(n) * F.col("w")) for n in names],
-        *[F.min(n) for n in names], *[F.max(n) for n in names]).collect()
-    table = np.array([r[2:] for r in rows], float).reshape(len(rows), 3 * len(names))
-    sums, low, high = np.split(table, 3, 1)
-    return Cells(points, names, np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64),
-                 sums, low, high)
+    figures = [f(n) for f in (lambda n: F.sum(F.col(n) * F.col("w")), F.min, F.max) for n in names]
+    rows = points.groupBy("cell").agg(F.count("*"), F.sum("w"), *figures).toArrow()
+    ids, held, weight, *table = (c.to_numpy() for c in rows.columns)
+    order = np.argsort(ids)
+    sums, low, high = np.split(np.column_stack(table)[order].astype(float), 3, 1)
+    return Cells(points, names, ids[order], held[order], weight[order], sums, low, high)
 
 
 @dataclass

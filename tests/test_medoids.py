@@ -55,6 +55,26 @@ def test_rounds_read_only_cells_at_a_boundary_or_mean(spark, monkeypatch):
     assert len(read) == 2 and read[0] < 0.5 and read[1] < 0.5
 
 
+def test_later_rounds_read_only_cells_new_to_them(spark, monkeypatch):
+    points = np.random.default_rng(2).uniform(-80, 80, (20_000, 2))
+    values = spark.createDataFrame([(*map(float, p), 1) for p in points], "latitude double, longitude double, w int")
+    cells = medoids.cells_of(values, NAMES)
+    centres = np.array([[-40.0, -40.0], [0.0, 40.0], [40.0, -10.0]])
+    new, sizes = cells.round(centres, 1e-6)
+    read = []
+    rows_of = medoids.Cells._rows_of
+    monkeypatch.setattr(medoids.Cells, "_rows_of", lambda self, chosen: read.append(chosen.sum()) or rows_of(self, chosen))
+    again, same_sizes = cells.round(centres, 1e-6)
+    assert not read and np.array_equal(new, again) and np.array_equal(sizes, same_sizes)
+    for most in (0, 3000):  # none fit, or earlier ones must make room
+        monkeypatch.setattr(medoids, "MAX_HELD", most)
+        moved = cells.round(centres + 3, 1e-6)
+        fresh = medoids.cells_of(values, NAMES).round(centres + 3, 1e-6)
+        assert all(np.array_equal(a, b) for a, b in zip(moved, fresh))
+    monkeypatch.setattr(medoids, "MAX_HELD", 1 << 22)
+    assert all(np.array_equal(a, b) for a, b in zip(moved, cells.round(centres + 3, 1e-6)))
+
+
 def test_no_positions(spark):
     df = spark.createDataFrame([], "i int, latitude double, longitude double")
     assert len(medoids.fit_positions(df, NAMES, 3, ["i"]).centres) == 0
