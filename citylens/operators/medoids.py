@@ -23,7 +23,7 @@ from citylens.session import scratch_dir
 
 #: Cells hold at least this many positions, and more once there are MAX_CELLS of them.
 CELL_ROWS = 64
-MAX_CELLS = 1 << 16
+MAX_CELLS = 1 << 18
 #: Most positions that are held between rounds.
 MAX_HELD = 1 << 22
 #: Most positions in a partition of the table that the rounds read; less while cores are idle.
