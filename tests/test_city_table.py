@@ -6,6 +6,7 @@ import os
 from citylens.plans import catalog
 from citylens.sources.city_table import CityTable, refresh_daily
 from citylens.sources.city_lines import parse_city_records
+from citylens.sources.typed_store import build_typed_lines
 from tests.fixtures import CITY_LINES, T0, city_lines_df
 
 
@@ -46,6 +47,16 @@ def test_only_new_deliveries_are_parsed_and_readers_finish(spark, tmp_folder):
         (9, 0, 9), (9, 0, 18), (0, 0, 11), (2, 9, 11)]
 
 
+def test_lines_are_shuffled_once_and_sorted_only_then(spark):
+    twice = city_lines_df(spark, CITY_LINES).union(city_lines_df(spark, CITY_LINES))
+    typed = build_typed_lines(twice)
+    assert typed.count() == 9
+    steps = typed._jdf.queryExecution().sparkPlan().toString()
+    plan = typed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange ") == 1 and "Join" not in steps
+    assert "Sort [" not in plan.split("Exchange ")[1]
+
+
 def test_jobs_parse_only_files_added_to_the_input(spark, tmp_folder):
     source = f"{tmp_folder}/data/city_lines.parquet"
     city_lines_df(spark, CITY_LINES).coalesce(1).write.parquet(source)
