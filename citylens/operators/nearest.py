@@ -17,8 +17,8 @@ from citylens.session import scratch_dir
 RADIUS_KM = 6371.0
 #: Distances this close to the smallest are ties.
 TIE_KM = 0.001
-#: How often each level has halved the cube; the last cells are about 100 m wide.
-LEVELS = (2, 4, 6, 8, 10, 12, 14, 17)
+#: How often each level has halved the cube, twice more than the one before; the last cells are about 200 m wide.
+LEVELS = (2, 4, 6, 8, 10, 12, 14, 16)
 AXES = ["x", "y", "z"]
 BITS = 20
 POSITION = ["country", "latitude", "longitude"]
@@ -59,25 +59,44 @@ def _squared_steps(own: str, other: str) -> Column:
     return steps[0] * steps[0] + steps[1] * steps[1] + steps[2] * steps[2]
 
 
+def _parts(places: DataFrame, above: int, level: int) -> DataFrame:
+    """``(country, other_above, parts)``: a bit for each of a cell's 64 parts, set if it has places."""
+    x, y, z = (F.shiftright(a, LEVELS[-1] - level).bitwiseAND(F.lit(3)) for a in AXES)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), x * 16 + y * 4 + z)
+    return places.groupBy("country", _cell(above).alias("other_above")).agg(F.bit_or(bit).alias("parts"))
+
+
+def _with_other(pairs: DataFrame) -> DataFrame:
+    """A row for each part of ``other_above`` that has places, with its cell as ``other``."""
+    rows = pairs.withColumn("_n", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(
+        F.call_function("shiftright", F.col("parts"), F.col("_n")).bitwiseAND(F.lit(1).cast("long")) == 1)
+    x, y, z = (F.shiftright("_n", bits).bitwiseAND(F.lit(3)).cast("long") for bits in (4, 2, 0))
+    return rows.withColumn("other", F.shiftleft("other_above", 2) + F.shiftleft(x, 2 * BITS) + F.shiftleft(y, BITS) + z)
+
+
 def _near_cells(points: DataFrame, places: DataFrame) -> DataFrame:
-    """``(country, own, other)``: for each last cell with points, those that may hold a nearest place."""
+    """``(country, own, other)``: for each last cell with points, those that may hold a nearest place.
+
+    The parts of the other cells travel as bits.  They become rows only where all pairs of an own cell
+    are, so that most of them are dropped without being sent anywhere.
+    """
     pairs, above = None, None
     for level in LEVELS:
-        sides = []
-        for df, name in ((points, "own"), (places, "other")):
-            parent = [_cell(above).alias(f"{name}_above")] if above else []
-            sides.append(df.select("country", _cell(level).alias(name), *parent).distinct())
+        own = points.select("country", _cell(level).alias("own"), *([_cell(above).alias("own_above")] if above else []))
         if pairs is None:
-            pairs = sides[0].join(sides[1], "country")
+            others = places.select("country", _cell(level).alias("other")).distinct()
+            pairs, together = own.distinct().join(others, "country"), ["country", "own"]
         else:
-            pairs = (pairs.withColumnsRenamed({"own": "own_above", "other": "other_above"})
-                     .join(sides[0], ["country", "own_above"]).join(sides[1], ["country", "other_above"]))
+            pairs = pairs.withColumnsRenamed({"own": "own_above", "other": "other_above"}).join(
+                _parts(places, above, level), ["country", "other_above"])
+            pairs = _with_other(pairs.repartition("country", "own_above").join(own.distinct(), ["country", "own_above"]))
+            together = ["country", "own_above", "own"]
         width = 2 * RADIUS_KM / (1 << level)
         apart = F.sqrt(_squared_steps("own", "other").cast("double")) * width
         # Points lie up to half a diagonal from the middle of their cell, on both sides of both distances.
         slack = 2 * 3 ** 0.5 * width + 2 * TIE_KM
-        pairs = (pairs.select("country", "own", "other", apart.alias("apart"))
-                 .withColumn("least", F.min("apart").over(Window.partitionBy("country", "own")))
+        pairs = (pairs.select(*together, "other", apart.alias("apart"))
+                 .withColumn("least", F.min("apart").over(Window.partitionBy(*together)))
                  .where(F.col("apart") <= F.col("least") + slack).select("country", "own", "other"))
         above = level
     return pairs

@@ -1,9 +1,11 @@
 """Nearest neighbours on the globe against a search over all pairs.  Positions are made up for the test."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from citylens.operators.nearest import TIE_KM, distance_km, nearest_places
+from citylens.operators.nearest import TIE_KM, _near_cells, _with_cells, distance_km, nearest_places
 
 SCHEMA = "country string, latitude double, longitude double"
 
@@ -30,3 +32,11 @@ def test_equals_a_search_over_all_pairs(spark):
     for point, found in want.items():
         least = min(found)[0]
         assert got[point] == (*min(f[1:] for f in found if f[0] <= least + TIE_KM), least)
+
+
+def test_cells_are_dropped_before_they_are_sent_on(spark):
+    cells = _with_cells(spark.createDataFrame(_positions(1, 40), SCHEMA), "cells")
+    plan = _near_cells(cells, cells)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan
+    # No window over the pairs of an own cell needs them dealt out anew.
+    assert not re.search(r"Window[^\n]*\n[^\n]*Sort[^\n]*\n[^\n]*Exchange", plan)
