@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citylens.operators.words import DEFAULT_SEED, random_word
-from citylens.sources.text_files import number_lines, relative_to, with_scan_position
+from citylens.sources.text_files import number_stored, relative_to, with_scan_position
 from citylens.streaming.deliveries import ANY_AGE, read_batches, start, write_batch
 
 POINTS_SCHEMA = T.StructType([
@@ -53,30 +53,43 @@ def read_pi(spark: SparkSession, out: str) -> DataFrame:
                     F.try_divide(F.col("inside") * F.lit(4.0), F.col("total")).alias("pi"))
 
 
+def _many_small_files(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for streams of very many small files."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    # Looking up a batch's files one by one takes less time than a Spark job for it.
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+    # Each compaction of the source's log writes the names of all files seen so far.
+    own.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "100")
+    return own
+
+
 def ingest_tree_files(spark: SparkSession, root: str, out: str, checkpoint: str, *,
                       folder: str = "inbox", max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Append the lines of every file that appears under ``root/folder``, once per file.
 
-    Names starting with '.' or '_' are skipped by the file source.  Line numbers are
-    recovered per micro-batch from the scan position, exactly as in the batch reader.
+    Names starting with '.' or '_' are skipped by the file source.  A batch stores its lines with
+    their scan position in one pass; :func:`read_tree_lines` makes line numbers of it for all
+    batches at once, exactly as the batch reader does.
     """
-    reader = (spark.readStream.format("text").option("lineSep", "\n")
+    reader = (_many_small_files(spark).readStream.format("text").option("lineSep", "\n")
                    .option("recursiveFileLookup", "true").options(**ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     scanned = with_scan_position(reader.load(f"{root.rstrip('/')}/{folder}"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).select(relative_to(F.col("_path"), root).alias("path"),
-                                           "line_no", "line")
-        write_batch(lines, out, batch_id)
+        write_batch(batch.select(relative_to(F.col("_path"), root).alias("_path"), "_block", "value",
+                                 F.monotonically_increasing_id().alias("_rid")), out, batch_id)
 
     return start(scanned, handle, checkpoint, available_now=available_now)
 
 
 def read_tree_lines(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out).drop("batch_id")
+    return number_stored(read_batches(spark, out)).select(F.col("_path").alias("path"), "line_no", "line")
 
 
 def random_words(spark: SparkSession, landing: str, out: str, checkpoint: str, *,

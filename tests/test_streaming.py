@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from citylens.operators import joins, quality, ranking, stats
 from citylens.sources.city_lines import parse_city_records
 from citylens.sources.regions import parse_region_records
-from citylens.streaming import city_jobs
+from citylens.streaming import city_jobs, other_jobs
 from tests.fixtures import CITY_LINES, HEADER, REGION_LINES, T0, region_lines_df
 
 UTC = dt.timezone.utc
@@ -123,3 +123,29 @@ def test_changed_redelivery_replaces_aggregates(spark, tmp_folder):
     assert bag(city_jobs.read_class_stats(spark, outs["hist"][0])) == bag(stats.class_stats(batch))
     assert bag(city_jobs.read_top_k(spark, outs["top"][0], 4)) == bag(ranking.top_k_cities(batch, 4))
     assert bag(city_jobs.read_enriched(spark, outs["enr"][0])) == bag(joins.enrich_join(batch, regions))
+
+
+def _jobs_per_batch(spark, run):
+    """Spark jobs that ``run`` started, for each batch of its stream."""
+    tracker = spark.sparkContext.statusTracker()
+    query = run()
+    batches = [p for p in query.recentProgress if p["numInputRows"]]
+    return len(tracker.getJobIdsForGroup(str(query.runId))) / len(batches)
+
+
+def test_a_batch_of_tree_files_is_one_job(spark, tmp_folder):
+    # Made-up files: without a last newline, with CRLF, empty and hidden ones.
+    texts = {"a/one.txt": b"x\ny", "b/two.txt": b"p\r\n\nq\n", "b/empty.txt": b"", "b/.hidden": b"no\n",
+             "c/d/three.log": b"z\n"}
+    for n, (name, text) in enumerate(texts.items()):
+        path = f"{tmp_folder}/tree/inbox/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(text)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    jobs = _jobs_per_batch(spark, lambda: other_jobs.ingest_tree_files(
+        spark, tmp_folder + "/tree", tmp_folder + "/lines", tmp_folder + "/ck", max_files_per_trigger=2))
+    assert jobs == 1
+    assert sorted(tuple(r) for r in other_jobs.read_tree_lines(spark, tmp_folder + "/lines").collect()) == [
+        ("inbox/a/one.txt", 1, "x"), ("inbox/a/one.txt", 2, "y"), ("inbox/b/two.txt", 1, "p"),
+        ("inbox/b/two.txt", 2, ""), ("inbox/b/two.txt", 3, "q"), ("inbox/c/d/three.log", 1, "z")]
