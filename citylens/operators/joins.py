@@ -16,6 +16,8 @@ the cities of a crowded key over several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +76,21 @@ def enrich_join(cities: DataFrame, regions: DataFrame, keep: list[str] | None =
 
     ``keep`` names extra city columns to carry through.
     """
+    return enricher(regions, keep)(cities)
+
+
+def enricher(regions: DataFrame, keep: list[str] | None = None) -> Callable[[DataFrame], DataFrame]:
+    """:func:`enrich_join` as a function to call on many small inputs: the lookup is prepared once."""
     not_blank = (F.col("country_key") != "") | (F.col("region_key") != "")
-    c = with_region_key(cities, upper_country=True, upper_region=True).where(not_blank)
     r = (with_region_key(regions, upper_country=True, upper_region=True).where(not_blank)
          .select(*KEY_COLUMNS, F.col("file_path").alias("region_file"),
                  F.col("line_no").alias("region_line_no"), "region_name"))
-    joined = c.join(r, KEY_COLUMNS, "inner")
-    return joined.select(*ENRICHED_COLUMNS, *(keep or []))
+
+    def enrich(cities: DataFrame) -> DataFrame:
+        c = with_region_key(cities, upper_country=True, upper_region=True).where(not_blank)
+        return c.join(r, KEY_COLUMNS, "inner").select(*ENRICHED_COLUMNS, *(keep or []))
+
+    return enrich
 
 
 def _city_keys(cities: DataFrame) -> DataFrame:

@@ -8,33 +8,36 @@
   its earlier contribution; results merge the partials.
 
 All outputs are append-only tables (``plans.snapshot``) whose readers take each file's latest
-delivery, so a redelivered file replaces its earlier one everywhere.  With ``compact_every``, a
+delivery, so a redelivered file replaces its earlier one everywhere.  They also take equal rows as
+one, so a batch writes the copies of a line that it brings as they are.  Columns are made once per
+job, as making them takes longer than a small batch's work.  With ``compact_every``, a
 job compacts its table after every so many batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylens.functions import classes
 from citylens.operators import joins, quality, ranking
-from citylens.plans.snapshot import compact, merge_by_file, merge_deliveries, read_snapshot
+from citylens.plans.snapshot import compact, merge_by_file, read_snapshot
 from citylens.operators.joins import ENRICHED_COLUMNS
-from citylens.sources.city_lines import CITY_RECORD_COLUMNS, parse_fields
+from citylens.sources.city_lines import CITY_RECORD_COLUMNS, field_parser
 from citylens.streaming.deliveries import delivery_stream, start
 
 
-def _records(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    return parse_fields(rows.where(F.col("line_no") > 1), keep=keep)
-
+def _start(spark: SparkSession, landing: str, table: str, transform: Callable[[DataFrame], DataFrame],
+           checkpoint: str, max_files_per_trigger: int | None, available_now: bool,
+           compact_every: int | None) -> StreamingQuery:
+    """Append ``transform`` of the landing city records to ``table``, and compact that after every so many batches."""
+    records = field_parser(keep=["landed_at"])
 
-def _start(spark: SparkSession, landing: str, table: str, handle, checkpoint: str, max_files_per_trigger: int | None,
-           available_now: bool, compact_every: int | None) -> StreamingQuery:
-    """Run ``handle`` on what lands; it appends to ``table``, which is compacted after every so many batches."""
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id)
+        merge_by_file(table, transform(records(batch.where("line_no > 1"))), batch.select("file_path", "landed_at"))
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table)
 
@@ -46,10 +49,7 @@ def ingest_city_files(spark: SparkSession, landing: str, table: str, checkpoint:
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Append parsed city records of every landing delivery to ``table``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(spark, table, batch, transform=lambda rows: _records(rows, keep=["landed_at"]))
-
-    return _start(spark, landing, table, handle, checkpoint, max_files_per_trigger, available_now, compact_every)
+    return _start(spark, landing, table, lambda records: records, checkpoint, max_files_per_trigger, available_now, compact_every)
 
 
 def read_city_table(spark: SparkSession, table: str) -> DataFrame:
@@ -60,14 +60,10 @@ def clean_cities(spark: SparkSession, landing: str, out: str, checkpoint: str, *
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  compact_every: int | None = None) -> StreamingQuery:
     """Append the cleaning job's kept records of landing files to ``out/rows``."""
-    def kept(rows: DataFrame) -> DataFrame:
-        return quality.filter_valid(_records(rows, keep=["landed_at"]), "clean").select(
-            *quality.CLEAN_COLUMNS, "landed_at")
+    def kept(records: DataFrame) -> DataFrame:
+        return quality.filter_valid(records, "clean").select(*quality.CLEAN_COLUMNS, "landed_at")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(spark, out + "/rows", batch, transform=kept)
-
-    return _start(spark, landing, out + "/rows", handle, checkpoint, max_files_per_trigger, available_now, compact_every)
+    return _start(spark, landing, out + "/rows", kept, checkpoint, max_files_per_trigger, available_now, compact_every)
 
 
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
@@ -84,14 +80,8 @@ def region_enrichment(spark: SparkSession, landing: str, regions: DataFrame, out
     Enriched rows are appended to the table ``out/rows``, of which readers take each file's
     latest delivery.
     """
-    table = out + "/rows"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
-        enriched = joins.enrich_join(_records(rows, keep=["landed_at"]), regions, keep=["landed_at"])
-        merge_by_file(table, enriched, batch.select("file_path", "landed_at"))
-
-    return _start(spark, landing, table, handle, checkpoint, max_files_per_trigger, available_now, compact_every)
+    return _start(spark, landing, out + "/rows", joins.enricher(regions, keep=["landed_at"]), checkpoint,
+                  max_files_per_trigger, available_now, compact_every)
 
 
 def read_enriched(spark: SparkSession, out: str) -> DataFrame:
@@ -104,24 +94,22 @@ def _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_
     """Running state as partial aggregates per file, for each file's latest delivery.
 
     Each batch appends ``partial`` per (file_path, landed_at) of its deliveries to the table
-    ``out/state``; readers merge the partials of the latest deliveries.
+    ``out/state``; readers merge the partials of the latest deliveries.  ``partial`` counts copies of
+    a line once: it drops them when only the columns that it needs are left.
     """
-    table = out + "/state"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["file_path", "landed_at", "line_no"])
-        current = partial(_records(rows, keep=["landed_at"]))
-        merge_by_file(table, current, batch.select("file_path", "landed_at"))
-
-    return _start(spark, landing, table, handle, checkpoint, max_files_per_trigger, available_now, compact_every)
+    return _start(spark, landing, out + "/state", partial, checkpoint, max_files_per_trigger, available_now,
+                  compact_every)
 
 
 def quality_counters(spark: SparkSession, landing: str, out: str, checkpoint: str, *,
                      max_files_per_trigger: int | None = None, available_now: bool = True,
                      compact_every: int | None = None) -> StreamingQuery:
     """Running nb_cities, nb_pop and total_pop (per-file partials; see :func:`read_counters`)."""
+    counters = quality.quality_counter_columns()
+
     def partial(records):
-        return records.groupBy("file_path", "landed_at").agg(*quality.quality_counter_columns())
+        lines = records.select("file_path", "landed_at", "line_no", "city", "population").distinct()
+        return lines.groupBy("file_path", "landed_at").agg(*counters)
 
     return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
                                available_now, compact_every)
@@ -137,12 +125,13 @@ def population_class_stats(spark: SparkSession, landing: str, out: str, checkpoi
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Running per-class count, 64-bit sum, max and min (base-10 classes), per file."""
+    x = F.col("population")
+    label = classes.class_upper_label(x, 10.0).alias("class")
+    figures = [F.count(F.lit(1)).alias("count"), F.sum(x).alias("sum"), F.max(x).alias("max"), F.min(x).alias("min")]
+
     def partial(records):
-        x = F.col("population")
-        return (records.where(x >= 1)
-                       .groupBy("file_path", "landed_at", classes.class_upper_label(x, 10.0).alias("class"))
-                       .agg(F.count(F.lit(1)).alias("count"), F.sum(x).alias("sum"),
-                            F.max(x).alias("max"), F.min(x).alias("min")))
+        lines = records.where(x >= 1).select("file_path", "landed_at", "line_no", "population").distinct()
+        return lines.groupBy("file_path", "landed_at", label).agg(*figures)
 
     return _per_file_state_job(spark, landing, out, checkpoint, partial, max_files_per_trigger,
                                available_now, compact_every)

@@ -149,3 +149,10 @@ def test_a_batch_of_tree_files_is_one_job(spark, tmp_folder):
     assert sorted(tuple(r) for r in other_jobs.read_tree_lines(spark, tmp_folder + "/lines").collect()) == [
         ("inbox/a/one.txt", 1, "x"), ("inbox/a/one.txt", 2, "y"), ("inbox/b/two.txt", 1, "p"),
         ("inbox/b/two.txt", 2, ""), ("inbox/b/two.txt", 3, "q"), ("inbox/c/d/three.log", 1, "z")]
+
+
+def test_a_batch_writes_records_in_one_job(spark, tmp_folder):
+    _land(tmp_folder + "/landing", _deliveries()[:2], 0)
+    jobs = _jobs_per_batch(spark, lambda: city_jobs.ingest_city_files(
+        spark, tmp_folder + "/landing", tmp_folder + "/table", tmp_folder + "/ck", max_files_per_trigger=1))
+    assert jobs <= 3  # two of them gather the log of deliveries
