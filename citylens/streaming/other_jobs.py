@@ -57,7 +57,8 @@ def _many_small_files(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` for streams of very many small files."""
     own = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        if own.conf.get(key, None) != value:
+        core = key.startswith("spark.") and not key.startswith("spark.sql.")  # all sessions share these
+        if not core and own.conf.get(key, None) != value:
             own.conf.set(key, value)
     # Looking up a batch's files one by one takes less time than a Spark job for it.
     own.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
