@@ -80,14 +80,16 @@ def enrich_join(cities: DataFrame, regions: DataFrame, keep: list[str] | None =
 
 
 def enricher(regions: DataFrame, keep: list[str] | None = None) -> Callable[[DataFrame], DataFrame]:
-    """:func:`enrich_join` as a function to call on many small inputs: the lookup is prepared once."""
+    """:func:`enrich_join` as a function to call on many small inputs: lookup and columns are prepared once."""
     not_blank = (F.col("country_key") != "") | (F.col("region_key") != "")
     r = (with_region_key(regions, upper_country=True, upper_region=True).where(not_blank)
          .select(*KEY_COLUMNS, F.col("file_path").alias("region_file"),
                  F.col("line_no").alias("region_line_no"), "region_name"))
 
+    keys = [key_part(F.col(name), True).alias(key) for name, key in zip(["country", "region"], KEY_COLUMNS)]
+
     def enrich(cities: DataFrame) -> DataFrame:
-        c = with_region_key(cities, upper_country=True, upper_region=True).where(not_blank)
+        c = cities.select("*", *keys).where(not_blank)
         return c.join(r, KEY_COLUMNS, "inner").select(*ENRICHED_COLUMNS, *(keep or []))
 
     return enrich

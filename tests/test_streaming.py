@@ -156,3 +156,23 @@ def test_a_batch_writes_records_in_one_job(spark, tmp_folder):
     jobs = _jobs_per_batch(spark, lambda: city_jobs.ingest_city_files(
         spark, tmp_folder + "/landing", tmp_folder + "/table", tmp_folder + "/ck", max_files_per_trigger=1))
     assert jobs <= 3  # two of them gather the log of deliveries
+
+
+def test_a_batch_logs_its_deliveries_while_it_writes(spark, tmp_folder):
+    # Made-up deliveries; the second has only a header, so it empties its file.
+    first = _deliveries()[0]
+    _land(tmp_folder + "/landing", [first, (first[0], T0 + dt.timedelta(days=1), [HEADER])], 0)
+    jobs = _jobs_per_batch(spark, lambda: city_jobs.ingest_city_files(
+        spark, tmp_folder + "/landing", tmp_folder + "/table", tmp_folder + "/ck", max_files_per_trigger=1))
+    assert jobs == 1
+    assert city_jobs.read_city_table(spark, tmp_folder + "/table").count() == 0
+
+
+def test_enrichment_without_any_region_still_logs_deliveries(spark, tmp_folder):
+    _land(tmp_folder + "/landing", _deliveries()[:2], 0)
+    regions = parse_region_records(region_lines_df(spark, REGION_LINES))
+    regions.where("false").write.parquet(tmp_folder + "/regions")
+    city_jobs.region_enrichment(spark, tmp_folder + "/landing", spark.read.parquet(tmp_folder + "/regions"),
+                                tmp_folder + "/out", tmp_folder + "/ck")
+    assert spark.read.parquet(tmp_folder + "/out/rows/deliveries/*").select("file_path").distinct().count() == 2
+    assert city_jobs.read_enriched(spark, tmp_folder + "/out").count() == 0
